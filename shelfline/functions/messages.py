@@ -20,9 +20,9 @@ from shelfline.schema import FEED_COLUMNS
 # Semicolon bodies write a NULL field as this text.
 NULL_TEXT = "null"
 
-# A body that holds a number token outside a string: a colon, comma or
+# A body that may hold a number token outside a string: a colon, comma or
 # bracket followed by an unquoted digit or minus sign.
-_HAS_NUMBER_TOKEN = r"[:\[,]\s*-?[0-9]"
+HAS_NUMBER_TOKEN = r"[:\[,]\s*-?[0-9]"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,8 @@ def encode_delimited(columns: Sequence[str] = FEED_COLUMNS, sep: str = ";") -> C
     return F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit(NULL_TEXT)) for c in columns])
 
 
-def _literal_pattern(field: str) -> str:
+def literal_pattern(field: str) -> str:
+    """Regex whose group 1 is the unquoted number value of member ``field``."""
     # The field as an object member whose value is an unquoted number. The
     # member must follow '{' or ',' directly (white space aside), which an
     # escaped quote inside a JSON string never does.
@@ -62,15 +63,22 @@ def json_fields_as_text(value: Column | str, fields: Sequence[str] = FEED_COLUMN
     value = _col(value)
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     parsed = F.from_json(value, schema)
-    has_number = value.rlike(_HAS_NUMBER_TOKEN)
-    out = []
-    for f in fields:
-        p = parsed.getField(f)
-        lit = F.regexp_extract(value, _literal_pattern(f), 1)
-        same = lit.try_cast("double") == p.try_cast("double")
-        restore = has_number & p.rlike(r"^-?[0-9]") & (lit != F.lit("")) & F.coalesce(same, F.lit(False))
-        out.append(F.when(restore, lit).otherwise(p).alias(f))
-    return out
+    return [restore_number_literal(value, parsed.getField(f), f).alias(f) for f in fields]
+
+
+def restore_number_literal(body: Column, parsed: Column, field: str) -> Column:
+    """``parsed`` (a field's text as a JSON parser gives it) with a number
+    replaced by its literal source text from ``body``.
+
+    The source text is searched only when the body holds an unquoted number
+    and the parsed text looks numeric, and used only when it has the same
+    value, so strings, nested values and repeated members keep the parser's
+    result.
+    """
+    lit = F.regexp_extract(body, literal_pattern(field), 1)
+    same = F.coalesce(lit.try_cast("double") == parsed.try_cast("double"), F.lit(False))
+    restore = body.rlike(HAS_NUMBER_TOKEN) & parsed.rlike(r"^-?[0-9]") & (lit != F.lit("")) & same
+    return F.when(restore, lit).otherwise(parsed)
 
 
 def split_delimited(value: Column | str, fields: Sequence[str] = FEED_COLUMNS, sep: str = ";") -> list[Column]:
