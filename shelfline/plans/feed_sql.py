@@ -10,105 +10,107 @@ from __future__ import annotations
 
 from shelfline.functions.convert import NUMBER_BODY, PLAIN_DECIMAL_BODY
 
-_COLS = ("product_id, location_id, selling_channel, prod_description, retail_price, "
+COLS = ("product_id, location_id, selling_channel, prod_description, retail_price, "
          "onhand_quantity, create_date, promotion_eligibility")
 
 
-def _num(x: str) -> str:
-    # A decimal text as DOUBLE, NULL unless plain or exponent form.
+def num_sql(x: str) -> str:
+    """A decimal text as DOUBLE, NULL unless plain or exponent form."""
     return (f"(CASE WHEN regexp_full_match({x}, '{NUMBER_BODY}') "
             f"THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END)")
 
 
-_CHANNEL_OK = "coalesce(selling_channel IN ('Online Only', 'Store Only', 'Cross Over'), false)"
-_PRICE_OK = f"coalesce({_num('retail_price')} <> 0 AND isfinite({_num('retail_price')}), false)"
-_ID_OK = "coalesce(regexp_full_match(product_id, '[0-9]{8}'), false)"
-_DECIMAL_ID_OK = (f"coalesce(regexp_full_match(product_id, '{PLAIN_DECIMAL_BODY}') AND "
+CHANNEL_OK = "coalesce(selling_channel IN ('Online Only', 'Store Only', 'Cross Over'), false)"
+PRICE_OK = f"coalesce({num_sql('retail_price')} <> 0 AND isfinite({num_sql('retail_price')}), false)"
+ID_OK = "coalesce(regexp_full_match(product_id, '[0-9]{8}'), false)"
+DECIMAL_ID_OK = (f"coalesce(regexp_full_match(product_id, '{PLAIN_DECIMAL_BODY}') AND "
                   f"abs(round(TRY_CAST(trim(product_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) "
                   f"AS DECIMAL(38, 10)), 0)) < 100000000, false)")
-_VALID = f"({_CHANNEL_OK} AND {_PRICE_OK} AND {_ID_OK})"
-_REASON = (f"(CASE WHEN NOT {_CHANNEL_OK} THEN 'selling_channel' WHEN NOT {_PRICE_OK} THEN 'retail_price' "
-           f"WHEN NOT {_ID_OK} THEN 'product_id' END)")
+VALID = f"({CHANNEL_OK} AND {PRICE_OK} AND {ID_OK})"
+REASON = (f"(CASE WHEN NOT {CHANNEL_OK} THEN 'selling_channel' WHEN NOT {PRICE_OK} THEN 'retail_price' "
+           f"WHEN NOT {ID_OK} THEN 'product_id' END)")
 
 
-def _int(x: str) -> str:
-    d = _num(x)
+def int_sql(x: str) -> str:
+    """A decimal text truncated to INTEGER, NULL if unreadable or out of range."""
+    d = num_sql(x)
     return f"(CASE WHEN {d} > -2147483649 AND {d} < 2147483648 THEN CAST(trunc({d}) AS INTEGER) END)"
 
 
-def _flag(x: str) -> str:
-    d = _num(x)
+def flag_sql(x: str) -> str:
+    """True iff the text is a number that truncates to one."""
+    d = num_sql(x)
     return f"coalesce({d} >= 1 AND {d} < 2, false)"
 
 
-_LATEST_ORDER = ("create_date DESC NULLS LAST, selling_channel DESC NULLS LAST, prod_description DESC NULLS LAST, "
+LATEST_ORDER = ("create_date DESC NULLS LAST, selling_channel DESC NULLS LAST, prod_description DESC NULLS LAST, "
                  "retail_price DESC NULLS LAST, onhand_quantity DESC NULLS LAST, "
                  "promotion_eligibility DESC NULLS LAST")
-_DEDUP_ORDER = ("selling_channel DESC NULLS LAST, prod_description DESC NULLS LAST, retail_price DESC NULLS LAST, "
+DEDUP_ORDER = ("selling_channel DESC NULLS LAST, prod_description DESC NULLS LAST, retail_price DESC NULLS LAST, "
                 "onhand_quantity DESC NULLS LAST, create_date DESC NULLS LAST, "
                 "promotion_eligibility DESC NULLS LAST")
 
 CURRENT_VALID_LISTING_SQL = f"""
 SELECT product_id, location_id, selling_channel, prod_description, retail_price,
-       {_int('onhand_quantity')} AS onhand_quantity,
+       {int_sql('onhand_quantity')} AS onhand_quantity,
        substr(create_date, 1, 10) AS create_date,
-       {_flag('promotion_eligibility')} AS promotion_eligibility,
+       {flag_sql('promotion_eligibility')} AS promotion_eligibility,
        substr(create_date, 1, 10) AS update_date
 FROM (
-  SELECT * FROM feed_rows WHERE {_VALID}
-  QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {_LATEST_ORDER}) = 1
+  SELECT * FROM feed_rows WHERE {VALID}
+  QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {LATEST_ORDER}) = 1
 )
 """
 
-QUARANTINE_WITH_REASON_SQL = f"SELECT {_COLS}, {_REASON} AS reason FROM feed_rows"
+QUARANTINE_WITH_REASON_SQL = f"SELECT {COLS}, {REASON} AS reason FROM feed_rows"
 
 ANNOTATE_ERRORS_SQL = f"""
-SELECT {_COLS},
-  CASE WHEN {_CHANNEL_OK} THEN '' ELSE selling_channel END AS error_selling_channel,
-  CASE WHEN {_PRICE_OK} THEN '' ELSE retail_price END AS error_retail_price,
-  CASE WHEN {_ID_OK} THEN '' ELSE product_id END AS error_product_id
+SELECT {COLS},
+  CASE WHEN {CHANNEL_OK} THEN '' ELSE selling_channel END AS error_selling_channel,
+  CASE WHEN {PRICE_OK} THEN '' ELSE retail_price END AS error_retail_price,
+  CASE WHEN {ID_OK} THEN '' ELSE product_id END AS error_product_id
 FROM feed_rows
 """
 
-RULE_ALLOWED_CHANNEL_SQL = f"SELECT {_COLS}, {_CHANNEL_OK} AS channel_ok FROM feed_rows"
-RULE_NONZERO_PRICE_SQL = f"SELECT {_COLS}, {_PRICE_OK} AS price_ok FROM feed_rows"
-RULE_FIXED_DIGIT_ID_SQL = f"SELECT {_COLS}, {_ID_OK} AS id_ok FROM feed_rows"
-RULE_DECIMAL_FIT_ID_SQL = f"SELECT {_COLS}, {_DECIMAL_ID_OK} AS id_ok FROM feed_rows"
-SQL_VIEW_FILTER_SQL = f"SELECT {_COLS} FROM feed_rows WHERE {_ID_OK}"
+RULE_ALLOWED_CHANNEL_SQL = f"SELECT {COLS}, {CHANNEL_OK} AS channel_ok FROM feed_rows"
+RULE_NONZERO_PRICE_SQL = f"SELECT {COLS}, {PRICE_OK} AS price_ok FROM feed_rows"
+RULE_FIXED_DIGIT_ID_SQL = f"SELECT {COLS}, {ID_OK} AS id_ok FROM feed_rows"
+RULE_DECIMAL_FIT_ID_SQL = f"SELECT {COLS}, {DECIMAL_ID_OK} AS id_ok FROM feed_rows"
+SQL_VIEW_FILTER_SQL = f"SELECT {COLS} FROM feed_rows WHERE {ID_OK}"
 
 UNION_ID_REJECTS_SQL = f"""
-SELECT {_COLS}, 'length' AS "check" FROM feed_rows
+SELECT {COLS}, 'length' AS "check" FROM feed_rows
 WHERE product_id IS NOT NULL AND length(product_id) <> 8
 UNION ALL
-SELECT {_COLS}, 'numeric' AS "check" FROM feed_rows
+SELECT {COLS}, 'numeric' AS "check" FROM feed_rows
 WHERE product_id IS NULL OR product_id = '' OR regexp_matches(product_id, '[^0-9]')
 """
 
 DEDUP_BY_KEY_SQL = f"""
-SELECT {_COLS} FROM feed_rows
-QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {_DEDUP_ORDER}) = 1
+SELECT {COLS} FROM feed_rows
+QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {DEDUP_ORDER}) = 1
 """
 
 LATEST_PER_KEY_SQL = f"""
-SELECT {_COLS} FROM feed_rows
-QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {_LATEST_ORDER}) = 1
+SELECT {COLS} FROM feed_rows
+QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY {LATEST_ORDER}) = 1
 """
 
 FLAG_TO_BOOLEAN_SQL = f"""
 SELECT product_id, location_id, selling_channel, prod_description, retail_price, onhand_quantity, create_date,
-       {_flag('promotion_eligibility')} AS promotion_eligibility
+       {flag_sql('promotion_eligibility')} AS promotion_eligibility
 FROM feed_rows
 """
 
 FLAG_TO_LABEL_SQL = f"""
 SELECT product_id, location_id, selling_channel, prod_description, retail_price, onhand_quantity, create_date,
-       CASE WHEN {_flag('promotion_eligibility')} THEN 'yes' ELSE 'no' END AS promotion_eligibility
+       CASE WHEN {flag_sql('promotion_eligibility')} THEN 'yes' ELSE 'no' END AS promotion_eligibility
 FROM feed_rows
 """
 
 TRUNCATE_QUANTITY_TO_INT_SQL = f"""
 SELECT product_id, location_id, selling_channel, prod_description, retail_price,
-       {_int('onhand_quantity')} AS onhand_quantity, create_date, promotion_eligibility
+       {int_sql('onhand_quantity')} AS onhand_quantity, create_date, promotion_eligibility
 FROM feed_rows
 """
 
@@ -129,7 +131,7 @@ FROM feed_rows
 """
 
 STAGE_ROW_COUNTS_SQL = f"""
-WITH c AS (SELECT product_id, location_id, {_REASON} AS reason FROM feed_rows)
+WITH c AS (SELECT product_id, location_id, {REASON} AS reason FROM feed_rows)
 SELECT 'loaded' AS stage, CAST(count(*) AS BIGINT) AS row_count FROM c
 UNION ALL SELECT 'rejected_selling_channel', CAST(count(*) AS BIGINT) FROM c WHERE reason = 'selling_channel'
 UNION ALL SELECT 'rejected_retail_price', CAST(count(*) AS BIGINT) FROM c WHERE reason = 'retail_price'
@@ -141,7 +143,7 @@ UNION ALL SELECT 'deduplicated', CAST(count(*) AS BIGINT)
 
 TOP_REJECT_VALUES_SQL = f"""
 WITH r AS (
-  SELECT {_REASON} AS reason, {_COLS} FROM feed_rows
+  SELECT {REASON} AS reason, {COLS} FROM feed_rows
 ), v AS (
   SELECT reason, CASE reason WHEN 'selling_channel' THEN selling_channel WHEN 'retail_price' THEN retail_price
                   ELSE product_id END AS bad_value
@@ -157,9 +159,9 @@ SELECT reason, CAST(rank AS INTEGER) AS rank, bad_value, row_count FROM (
 
 DUPLICATE_KEY_REPORT_SQL = f"""
 SELECT product_id, location_id, CAST(count(*) AS BIGINT) AS row_count,
-       CAST(count(DISTINCT ({_COLS})) AS BIGINT) AS distinct_rows,
+       CAST(count(DISTINCT ({COLS})) AS BIGINT) AS distinct_rows,
        min(create_date) AS min_create_date, max(create_date) AS max_create_date
-FROM feed_rows WHERE {_VALID}
+FROM feed_rows WHERE {VALID}
 GROUP BY product_id, location_id
 HAVING count(*) >= 2
 """
@@ -176,19 +178,19 @@ CHANNEL_INVENTORY_SUMMARY_SQL = f"""
 WITH listing AS ({CURRENT_VALID_LISTING_SQL})
 SELECT l.selling_channel, CAST(count(*) AS BIGINT) AS listings,
        CAST(coalesce(sum(l.onhand_quantity), 0) AS BIGINT) AS total_onhand,
-       avg({_num('l.retail_price')}) AS avg_price,
+       avg({num_sql('l.retail_price')}) AS avg_price,
        CAST(count(*) FILTER (WHERE l.promotion_eligibility) AS BIGINT) AS promo_listings
 FROM listing l GROUP BY l.selling_channel
 """
 
 CAST_COLUMNS_TYPED_SQL = f"""
-SELECT {_int('product_id')} AS product_id, {_int('location_id')} AS location_id, selling_channel,
+SELECT {int_sql('product_id')} AS product_id, {int_sql('location_id')} AS location_id, selling_channel,
        prod_description,
-       CASE WHEN isfinite({_num('retail_price')}) AND abs({_num('retail_price')}) <= 3.4028234663852886e38
-            THEN CAST({_num('retail_price')} AS FLOAT) END AS retail_price,
-       CASE WHEN isfinite({_num('onhand_quantity')}) AND abs({_num('onhand_quantity')}) <= 3.4028234663852886e38
-            THEN CAST({_num('onhand_quantity')} AS FLOAT) END AS onhand_quantity,
+       CASE WHEN isfinite({num_sql('retail_price')}) AND abs({num_sql('retail_price')}) <= 3.4028234663852886e38
+            THEN CAST({num_sql('retail_price')} AS FLOAT) END AS retail_price,
+       CASE WHEN isfinite({num_sql('onhand_quantity')}) AND abs({num_sql('onhand_quantity')}) <= 3.4028234663852886e38
+            THEN CAST({num_sql('onhand_quantity')} AS FLOAT) END AS onhand_quantity,
        TRY_CAST(TRY_STRPTIME(substr(create_date, 1, 10), '%Y-%m-%d') AS DATE) AS create_date,
-       {_flag('promotion_eligibility')} AS promotion_eligibility
+       {flag_sql('promotion_eligibility')} AS promotion_eligibility
 FROM feed_rows
 """

@@ -57,20 +57,31 @@ def rows_of(df) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
 
-def duck_rows(sql: str, folder: str, tables=("feed_rows",)) -> tuple[list[str], Counter]:
-    """DuckDB's result of ``sql`` over the named Parquet tables in ``folder``."""
+FEED = ["product_id", "location_id", "selling_channel", "prod_description", "retail_price",
+        "onhand_quantity", "create_date", "promotion_eligibility"]
+
+
+def duck_rows(sql: str, folder: str, tables=("feed_rows",), feed_views=None) -> tuple[list[str], Counter]:
+    """DuckDB's result of ``sql`` over the named Parquet tables in ``folder``
+    and over ``feed_views``: name -> rows of the eight feed columns."""
     import duckdb
+    import pandas as pd
 
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, rows in (feed_views or {}).items():
+        frame = pd.DataFrame(list(rows), columns=FEED, dtype="object")
+        con.register(f"{name}_frame", frame)
+        cols = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in FEED)
+        con.execute(f"CREATE VIEW {name} AS SELECT {cols} FROM {name}_frame")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
 
 
-def assert_same_rows(df, sql: str, folder: str, tables=("feed_rows",)):
-    names, expected = duck_rows(sql, folder, tables)
+def assert_same_rows(df, sql: str, folder: str, tables=("feed_rows",), feed_views=None):
+    names, expected = duck_rows(sql, folder, tables, feed_views)
     assert df.columns == names, (df.columns, names)
     got = rows_of(df)
     missing = expected - got
