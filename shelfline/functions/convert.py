@@ -31,10 +31,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_number(c: Column | str) -> Column:
+    """True when the text is a decimal number in plain or exponent form."""
+    return _col(c).rlike(NUMBER_PATTERN)
+
+
 def number(c: Column | str) -> Column:
     """The value of a decimal text as a double, or NULL if it is not one."""
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(is_number(c), c.try_cast("double"))
 
 
 def finite(d: Column) -> Column:
@@ -42,25 +47,33 @@ def finite(d: Column) -> Column:
     return F.abs(d) < F.lit(float("inf"))
 
 
+# Each conversion below tests the pattern once and then reads the text
+# with try_cast, so the regular expression runs once per value.
+
+
 def truncate_to_int(c: Column | str) -> Column:
     """The number truncated toward zero as INT; NULL if unreadable,
     not finite or outside the 32-bit range."""
-    d = number(c)
-    in_range = (d > F.lit(_INT_MIN - 1.0)) & (d < F.lit(_INT_MAX + 1.0))
-    return F.when(in_range, d.cast("int"))
+    c = _col(c)
+    d = c.try_cast("double")
+    fits = is_number(c) & (d > F.lit(_INT_MIN - 1.0)) & (d < F.lit(_INT_MAX + 1.0))
+    return F.when(fits, d.cast("int"))
 
 
 def to_float(c: Column | str) -> Column:
     """The number as FLOAT; NULL if unreadable or beyond the float range."""
-    d = number(c)
-    return F.when(finite(d) & (F.abs(d) <= F.lit(3.4028234663852886e38)), d.cast("float"))
+    c = _col(c)
+    d = c.try_cast("double")
+    fits = is_number(c) & (F.abs(d) <= F.lit(3.4028234663852886e38))
+    return F.when(fits, d.cast("float"))
 
 
 def flag_is_one(c: Column | str) -> Column:
     """True iff the value reads as a number that truncates toward zero to 1;
     false otherwise, NULL included."""
-    d = number(c)
-    return F.coalesce((d >= F.lit(1.0)) & (d < F.lit(2.0)), F.lit(False))
+    c = _col(c)
+    d = c.try_cast("double")
+    return F.coalesce(is_number(c) & (d >= F.lit(1.0)) & (d < F.lit(2.0)), F.lit(False))
 
 
 def flag_label(c: Column | str, yes: str = "yes", no: str = "no") -> Column:
@@ -91,8 +104,8 @@ def cast_by_name(c: Column | str, type_name: str) -> Column:
     if t == "float":
         return to_float(c)
     if t == "double":
-        d = number(c)
-        return F.when(finite(d), d)
+        d = _col(c).try_cast("double")
+        return F.when(is_number(c) & finite(d), d)
     if t == "date":
         return to_date_strict(c)
     if t in ("boolean", "bool"):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.convert import PLAIN_DECIMAL_PATTERN, finite, number
+from shelfline.functions.convert import PLAIN_DECIMAL_PATTERN, finite, is_number
 from shelfline.schema import CHANNELS
 
 
@@ -31,8 +31,8 @@ def channel_ok(c: Column | str = "selling_channel", allowed: Sequence[str] = CHA
 
 def price_ok(c: Column | str = "retail_price") -> Column:
     """The price reads as a finite, non-zero decimal number; negatives pass."""
-    d = number(c)
-    return _ok((d != F.lit(0.0)) & finite(d))
+    d = _col(c).try_cast("double")
+    return _ok(is_number(c) & (d != F.lit(0.0)) & finite(d))
 
 
 def fixed_digit_id_ok(c: Column | str = "product_id", width: int = 8) -> Column:

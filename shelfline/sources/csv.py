@@ -45,9 +45,12 @@ def decode_csv_records(lines: DataFrame, line_column: str = "line", columns: Seq
 
 
 def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Person CSV files with a header: types inferred, malformed lines
-    dropped, rows bound to the person record."""
-    df = spark.read.options(header="true", inferSchema="true", mode="DROPMALFORMED").csv(paths)
+    """Person CSV files with a header, read against the person record's
+    types (no inference pass over the data); a line whose age is not an
+    integer or whose field count is wrong is dropped."""
+    df = (spark.read.schema(PERSON_SCHEMA)
+          .options(header="true", mode="DROPMALFORMED", quote='"', escape='"')
+          .csv(paths))
     return bind_record(df, PERSON_SCHEMA)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.messages import (
@@ -85,3 +85,9 @@ def decode_csv_lines(lines: DataFrame, line_column: str = "line", columns: Seque
     Empty lines give nothing; a quoted field may span a line break.
     """
     return lines.where(F.col(line_column) != F.lit("")).select(*csv_record_fields(F.col(line_column), columns))
+
+
+def read_landed_envelopes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Landed JSON-lines files (a file, a folder or a glob, or a list of
+    them) as the envelope key and the feed columns of its value."""
+    return decode_envelope_lines(spark.read.text(paths if isinstance(paths, str) else list(paths)), "value")
