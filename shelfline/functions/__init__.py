@@ -14,8 +14,8 @@ from shelfline.functions.messages import (
     csv_record_fields,
     encode_delimited,
     encode_json,
-    json_fields_as_text,
     message_key,
+    restore_number_literal,
     split_delimited,
 )
 from shelfline.functions.rules import (
@@ -42,10 +42,10 @@ __all__ = [
     "fixed_digit_id_ok",
     "flag_is_one",
     "flag_label",
-    "json_fields_as_text",
     "message_key",
     "number",
     "price_ok",
+    "restore_number_literal",
     "split_delimited",
     "to_date_strict",
     "to_float",

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfline.schema import FEED_COLUMNS
 
@@ -52,21 +51,7 @@ def literal_pattern(field: str) -> str:
     return r'[{,]\s*"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}]'
 
 
-def json_fields_as_text(value: Column | str, fields: Sequence[str] = FEED_COLUMNS) -> list[Column]:
-    """One text column per top-level JSON field of ``value``.
-
-    ``from_json`` parses the body; a number field comes back from it in
-    canonical form (``10000000000.0`` as ``1.0E10``), so when the body holds
-    an unquoted number the literal is taken from the source text instead,
-    provided it has the same value as the parsed field.
-    """
-    value = _col(value)
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-    parsed = F.from_json(value, schema)
-    return [restore_number_literal(value, parsed.getField(f), f).alias(f) for f in fields]
-
-
-def restore_number_literal(body: Column, parsed: Column, field: str) -> Column:
+def restore_number_literal(body: Column, parsed: Column, field: str, has_number: Column | None = None) -> Column:
     """``parsed`` (a field's text as a JSON parser gives it) with a number
     replaced by its literal source text from ``body``.
 
@@ -75,9 +60,10 @@ def restore_number_literal(body: Column, parsed: Column, field: str) -> Column:
     value, so strings, nested values and repeated members keep the parser's
     result.
     """
+    has_number = has_number if has_number is not None else body.rlike(HAS_NUMBER_TOKEN)
     lit = F.regexp_extract(body, literal_pattern(field), 1)
     same = F.coalesce(lit.try_cast("double") == parsed.try_cast("double"), F.lit(False))
-    restore = body.rlike(HAS_NUMBER_TOKEN) & parsed.rlike(r"^-?[0-9]") & (lit != F.lit("")) & same
+    restore = has_number & parsed.rlike(r"^-?[0-9]") & (lit != F.lit("")) & same
     return F.when(restore, lit).otherwise(parsed)
 
 

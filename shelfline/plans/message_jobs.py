@@ -20,7 +20,7 @@ from shelfline.schema import FEED_COLUMNS
 from shelfline.session import run_folder
 from shelfline.sources import messages as msg
 from shelfline.sources.csv import decode_csv_records, decode_people_records, default_names
-from shelfline.sources.tables import read_feed, read_table
+from shelfline.sources.tables import read_feed, read_table, spread
 from shelfline.sources.topic import Topic, file_topic, publish, read_topic
 
 JSON_TOPIC = "retail_feed_json"
@@ -33,25 +33,35 @@ def topic_of(folder: str, name: str) -> Topic:
     return file_topic(name, f"{folder.rstrip('/')}/topic_messages.parquet")
 
 
+def topic_records(spark: SparkSession, folder: str, name: str = JSON_TOPIC) -> DataFrame:
+    """Every record of topic ``name``, spread over the cores for decoding."""
+    return spread(read_topic(spark, topic_of(folder, name)))
+
+
+def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lines, spread over the cores for decoding."""
+    return spread(read_table(spark, folder, "landed_lines", ["line"]))
+
+
 def decoded_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The eight feed columns of every JSON topic message."""
-    return msg.decode_json_messages(read_topic(spark, topic_of(folder, JSON_TOPIC))).select(*FEED_COLUMNS)
+    return msg.decode_json_messages(topic_records(spark, folder)).select(*FEED_COLUMNS)
 
 
 def decoded_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The eight feed columns of every non-empty landed line."""
-    return msg.decode_envelope_lines(read_table(spark, folder, "landed_lines", ["line"])).select(*FEED_COLUMNS)
+    return msg.decode_envelope_lines(landed_lines(spark, folder)).select(*FEED_COLUMNS)
 
 
 def topic_batch_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON topic message as its key text and eight feed columns."""
-    return msg.decode_json_messages(read_topic(spark, topic_of(folder, JSON_TOPIC)))
+    return msg.decode_json_messages(topic_records(spark, folder))
 
 
 def decode_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Named top-level fields of JSON topic bodies, read without a schema,
     including ``source_system`` from outside the feed schema."""
-    return msg.decode_json_paths(read_topic(spark, topic_of(folder, JSON_TOPIC)), [*FEED_COLUMNS, "source_system"])
+    return msg.decode_json_paths(topic_records(spark, folder), [*FEED_COLUMNS, "source_system"])
 
 
 def decode_delimited_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +71,7 @@ def decode_delimited_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Landed envelopes as their key and the eight feed columns."""
-    return msg.decode_envelope_lines(read_table(spark, folder, "landed_lines", ["line"]))
+    return msg.decode_envelope_lines(landed_lines(spark, folder))
 
 
 def csv_scan_positional(spark: SparkSession, folder: str) -> DataFrame:

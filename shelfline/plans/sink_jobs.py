@@ -37,7 +37,7 @@ from shelfline.operators.validate import (
     rule_target,
     valid_rows,
 )
-from shelfline.plans.message_jobs import JSON_TOPIC, topic_of
+from shelfline.plans.message_jobs import landed_lines, topic_records
 from shelfline.schema import AUDIT_TABLE, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA, KEY_COLUMNS
 from shelfline.session import jdbc_url, run_folder
 from shelfline.sources import jdbc
@@ -45,7 +45,6 @@ from shelfline.sources.csv import decode_csv_records, default_names
 from shelfline.sources.messages import decode_envelope_lines, decode_json_messages
 from shelfline.sources.sinks import read_targets, write_table, write_targets
 from shelfline.sources.tables import read_feed, read_table
-from shelfline.sources.topic import read_topic
 
 _ERROR_COLS = ["error_selling_channel", "error_retail_price", "error_product_id"]
 
@@ -65,7 +64,7 @@ def _table_name(prefix: str) -> str:
 
 def topic_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The feed rows of a whole JSON topic, read once."""
-    return decode_json_messages(read_topic(spark, topic_of(folder, JSON_TOPIC))).select(*FEED_COLUMNS)
+    return decode_json_messages(topic_records(spark, folder)).select(*FEED_COLUMNS)
 
 
 # -- validation and routing ---------------------------------------------------
@@ -256,7 +255,7 @@ def landed_json_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Landed envelopes cleaned into one table: per-rule error tables,
     dedup by key, flag as yes/no; the clean table read back."""
     root = run_folder(spark, "landed-clean")
-    landed = decode_envelope_lines(read_table(spark, folder, "landed_lines", ["line"]))
+    landed = decode_envelope_lines(landed_lines(spark, folder))
     rejects, clean = landed_clean_rows(landed)
     write_targets(rejects, f"{root}/errors")
     write_table(clean, f"{root}/clean_listing", mode="overwrite")

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.functions.messages import json_fields_as_text
 from shelfline.plans.message_jobs import JSON_TOPIC, LINES_TOPIC, topic_of
 from shelfline.schema import FEED_COLUMNS
 from shelfline.session import run_folder
-from shelfline.sources.messages import as_text, json_messages
+from shelfline.sources.messages import as_text, json_messages, with_json_fields
 from shelfline.sources.tables import read_feed
 from shelfline.sources.topic import Topic, file_topic, publish, read_topic_stream
 from shelfline.streaming import jobs
@@ -38,7 +37,8 @@ def run_and_restart(start: Callable[[], StreamingQuery | list[StreamingQuery]],
 def decoded_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     """The feed columns of each streamed JSON message, with its timestamp."""
     messages = read_topic_stream(spark, topic)
-    return messages.select("timestamp", *json_fields_as_text(F.col("value").cast("string"), FEED_COLUMNS))
+    texts = messages.select("timestamp", F.col("value").cast("string").alias("__value"))
+    return with_json_fields(texts, "__value", FEED_COLUMNS, keep=["timestamp"])
 
 
 def publish_and_land_stream(spark: SparkSession, folder: str) -> DataFrame:

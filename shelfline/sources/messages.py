@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from shelfline.functions.messages import (
+    HAS_NUMBER_TOKEN,
     csv_record_fields,
     encode_delimited,
     encode_json,
-    json_fields_as_text,
     message_key,
     restore_number_literal,
     split_delimited,
@@ -45,11 +47,39 @@ def line_messages(lines: DataFrame, line_column: str = "line", key: str = "key")
     return lines.select(F.lit(key).alias("key"), F.col(line_column).alias("value"))
 
 
+def with_json_fields(
+    df: DataFrame, value: str, fields: Sequence[str] = FEED_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Columns ``keep`` plus one text column per top-level JSON field of
+    the text column ``value``.
+
+    The body is parsed once, in its own projection (Catalyst does not
+    inline an expensive expression used several times). A number field
+    comes back from the parser in canonical form (``10000000000.0`` as
+    ``1.0E10``), so when the body holds an unquoted number the literal is
+    taken from the source text instead. Absent fields, JSON nulls and
+    empty, null or malformed bodies give NULL.
+    """
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    body = F.col(value)
+    staged = df.select(
+        *keep,
+        body.alias("__body"),
+        F.from_json(body, schema).alias("__json"),
+        body.rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
+    )
+    return staged.select(
+        *keep,
+        *[restore_number_literal(F.col("__body"), F.col(f"__json.{f}"), f, F.col("__has_number")).alias(f)
+          for f in fields],
+    )
+
+
 def decode_json_messages(messages: DataFrame, fields: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Message key as text plus one text column per feed field of the
     JSON body; absent fields and empty, null or malformed bodies give NULL."""
-    value = F.col("value").cast("string")
-    return messages.select(F.col("key").cast("string").alias("key"), *json_fields_as_text(value, fields))
+    texts = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("__value"))
+    return with_json_fields(texts, "__value", fields, keep=["key"])
 
 
 def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -57,8 +87,14 @@ def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
     schema, so fields outside the feed's schema come out as well."""
     paths = list(paths)
     raw = messages.select(F.col("value").cast("string").alias("__v"))
-    extracted = raw.select("__v", F.json_tuple("__v", *paths).alias(*[f"__{p}" for p in paths]))
-    return extracted.select(*[restore_number_literal(F.col("__v"), F.col(f"__{p}"), p).alias(p) for p in paths])
+    extracted = raw.select(
+        "__v",
+        F.col("__v").rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
+        F.json_tuple("__v", *paths).alias(*[f"__{p}" for p in paths]),
+    )
+    return extracted.select(
+        *[restore_number_literal(F.col("__v"), F.col(f"__{p}"), p, F.col("__has_number")).alias(p) for p in paths]
+    )
 
 
 def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
@@ -73,10 +109,8 @@ def decode_envelope_lines(lines: DataFrame, line_column: str = "line") -> DataFr
     malformed line or a missing value gives NULLs."""
     envelope = F.from_json(F.col(line_column), ENVELOPE_SCHEMA)
     staged = lines.where(F.col(line_column) != F.lit("")).select(envelope.alias("__e"))
-    return staged.select(
-        F.col("__e.key").alias("key"),
-        *json_fields_as_text(F.col("__e.value"), FEED_COLUMNS),
-    )
+    envelopes = staged.select(F.col("__e.key").alias("key"), F.col("__e.value").alias("__value"))
+    return with_json_fields(envelopes, "__value", FEED_COLUMNS, keep=["key"])
 
 
 def decode_csv_lines(lines: DataFrame, line_column: str = "line", columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:

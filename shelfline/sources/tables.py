@@ -19,3 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 def read_feed(spark: SparkSession, folder: str, name: str = "feed_rows") -> DataFrame:
     """The feed as eight text columns."""
     return read_table(spark, folder, name, FEED_COLUMNS)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over ``partitions`` tasks (default: the
+    session's default parallelism) when its scan yields fewer splits than
+    that, so CPU-heavy row work such as JSON decoding uses every core. A
+    large input already has more splits than cores and is returned as it is,
+    with no shuffle."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
