@@ -18,10 +18,23 @@ from pyspark.sql import functions as F
 REPEAT_CHUNK = 1 << 16
 
 
+def _side_counts(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Per distinct row, its count on each side: one aggregation over both
+    # inputs, combined map-side, so a row repeated a billion times costs one
+    # partial row per input partition.
+    tagged = a.select(*columns, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        b.select(*columns, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
+    )
+    return tagged.groupBy(*columns).agg(F.sum("__a").alias("__na"), F.sum("__b").alias("__nb"))
+
+
 def except_distinct(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``left`` that occur nowhere in ``right``."""
+    """Distinct rows of ``left`` that occur nowhere in ``right`` (SQL
+    ``EXCEPT DISTINCT``), as one aggregation instead of an anti join whose
+    right side would reach the join unreduced."""
     columns = list(columns) if columns is not None else left.columns
-    return left.select(*columns).subtract(right.select(*columns))
+    counts = _side_counts(left, right, columns)
+    return counts.where((F.col("__na") > F.lit(0)) & (F.col("__nb") == F.lit(0))).select(*columns)
 
 
 def repeat_rows(df: DataFrame, count: Column, chunk: int = REPEAT_CHUNK) -> DataFrame:
@@ -54,10 +67,7 @@ def multiset_diff(
     tagged ``sides[1]``. Empty output means the two agree as multisets.
     """
     columns = list(columns) if columns is not None else a.columns
-    tagged = a.select(*columns, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
-        b.select(*columns, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
-    )
-    counts = tagged.groupBy(*columns).agg(F.sum("__a").alias("__na"), F.sum("__b").alias("__nb"))
+    counts = _side_counts(a, b, columns)
     differ = counts.where(F.col("__na") != F.col("__nb")).select(
         *columns,
         F.when(F.col("__na") > F.col("__nb"), F.lit(sides[0])).otherwise(F.lit(sides[1])).alias(side_col),

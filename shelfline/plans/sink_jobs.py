@@ -43,7 +43,7 @@ from shelfline.session import jdbc_url, run_folder
 from shelfline.sources import jdbc
 from shelfline.sources.csv import decode_csv_records, default_names
 from shelfline.sources.messages import decode_envelope_lines, decode_json_messages
-from shelfline.sources.sinks import read_targets, write_table, write_targets
+from shelfline.sources.sinks import read_targets, stage, write_table, write_targets
 from shelfline.sources.tables import read_feed, read_table
 
 _ERROR_COLS = ["error_selling_channel", "error_retail_price", "error_product_id"]
@@ -179,7 +179,7 @@ def dedup_then_validate_normalise(spark: SparkSession, folder: str) -> DataFrame
     """Topic snapshot, dedup first, then validate, quarantine (appended to
     the error table), normalise and route (channel tables overwritten)."""
     root = run_folder(spark, "dedup-first")
-    rejects, valid = dedup_then_validate_rows(topic_snapshot(spark, folder))
+    rejects, valid = dedup_then_validate_rows(stage(topic_snapshot(spark, folder), f"{root}/snapshot"))
     write_table(rejects, f"{root}/{ERROR_TABLE}", mode="append")
     return _write_and_read(spark, valid, f"{root}/channels")
 
@@ -197,7 +197,7 @@ def validate_flag_route(spark: SparkSession, folder: str) -> DataFrame:
     """Topic snapshot validated, rejects quarantined, flag as boolean,
     valid rows routed by channel without dedup."""
     root = run_folder(spark, "flag-route")
-    rejects, valid = validate_flag_rows(topic_snapshot(spark, folder))
+    rejects, valid = validate_flag_rows(stage(topic_snapshot(spark, folder), f"{root}/snapshot"))
     write_table(rejects, f"{root}/{ERROR_TABLE}", mode="overwrite")
     return _write_and_read(spark, valid, f"{root}/channels")
 
@@ -215,7 +215,7 @@ def typed_wide_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Topic snapshot validated and written as one typed table with date
     fields and channel indicators; read back."""
     root = run_folder(spark, "typed-wide")
-    rejects, typed = typed_wide_rows(topic_snapshot(spark, folder))
+    rejects, typed = typed_wide_rows(stage(topic_snapshot(spark, folder), f"{root}/snapshot"))
     write_table(rejects, f"{root}/{ERROR_TABLE}")
     write_table(typed, f"{root}/typed_listing")
     return spark.read.schema(typed.schema).parquet(f"{root}/typed_listing")
@@ -234,7 +234,9 @@ def audit_latest_rows(snapshot: DataFrame) -> DataFrame:
 def audit_latest_route(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of every consumed row, then the latest valid row per key
     routed by channel; all tables read back."""
-    return _write_and_read(spark, audit_latest_rows(topic_snapshot(spark, folder)), run_folder(spark, "audit"))
+    root = run_folder(spark, "audit")
+    snapshot = stage(topic_snapshot(spark, folder), f"{root}/snapshot")
+    return _write_and_read(spark, audit_latest_rows(snapshot), f"{root}/tables")
 
 
 # -- landed files -------------------------------------------------------------------
@@ -255,7 +257,7 @@ def landed_json_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Landed envelopes cleaned into one table: per-rule error tables,
     dedup by key, flag as yes/no; the clean table read back."""
     root = run_folder(spark, "landed-clean")
-    landed = decode_envelope_lines(landed_lines(spark, folder))
+    landed = stage(decode_envelope_lines(landed_lines(spark, folder)), f"{root}/decoded")
     rejects, clean = landed_clean_rows(landed)
     write_targets(rejects, f"{root}/errors")
     write_table(clean, f"{root}/clean_listing", mode="overwrite")

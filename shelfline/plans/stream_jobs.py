@@ -35,8 +35,9 @@ def run_and_restart(start: Callable[[], StreamingQuery | list[StreamingQuery]],
 
 
 def decoded_stream(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The feed columns of each streamed JSON message, with its timestamp."""
-    messages = read_topic_stream(spark, topic)
+    """The feed columns of each streamed JSON message, with its timestamp;
+    micro-batches are spread over the cores for decoding."""
+    messages = read_topic_stream(spark, topic, min_partitions=spark.sparkContext.defaultParallelism)
     texts = messages.select("timestamp", F.col("value").cast("string").alias("__value"))
     return with_json_fields(texts, "__value", FEED_COLUMNS, keep=["timestamp"])
 

@@ -48,3 +48,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``path`` and read it back.
+
+    Jobs that branch one expensive input (decoded JSON, say) into several
+    outputs stage it first: it is computed once, later stages scan a
+    columnar table, and a lost executor costs a re-read of the staged files
+    rather than a re-decode of the source.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

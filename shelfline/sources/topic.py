@@ -112,6 +112,7 @@ def read_topic_stream(
     max_messages_per_batch: int | None = None,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = True,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as an unbounded stream of messages.
 
@@ -119,6 +120,9 @@ def read_topic_stream(
     published before it subscribed. ``max_messages_per_batch`` caps the
     messages a micro-batch reads (``maxOffsetsPerTrigger`` on Kafka; whole
     files on a file topic, which needs ``records_per_file``).
+    ``min_partitions`` spreads each micro-batch over at least that many
+    tasks: Kafka splits offset ranges (no shuffle), a file topic is
+    repartitioned round-robin.
     """
     if not topic.is_file:
         reader = (
@@ -129,6 +133,8 @@ def read_topic_stream(
         )
         if max_messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", max_messages_per_batch)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load()
     path, opts = _file_reader_path(topic.path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
@@ -138,4 +144,5 @@ def read_topic_stream(
                 "a file topic caps messages per batch only when each file holds at most that many records"
             )
         reader = reader.option("maxFilesPerTrigger", max(1, max_messages_per_batch // topic.records_per_file))
-    return reader.parquet(path).where(F.col("topic") == F.lit(topic.name))
+    stream = reader.parquet(path).where(F.col("topic") == F.lit(topic.name))
+    return stream.repartition(min_partitions) if min_partitions else stream
