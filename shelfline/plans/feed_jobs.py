@@ -7,7 +7,6 @@ and so on). Each job returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.functions.rules import channel_ok, decimal_fit_id_ok, fixed_digit_id_ok, price_ok
 from shelfline.operators import reports
@@ -172,10 +171,3 @@ def sample_feed_rows(spark: SparkSession, folder: str, fraction: float = 0.01, s
 def limit_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Any ``n`` feed rows, to publish or preview a stage."""
     return read_feed(spark, folder).limit(n)
-
-
-def route_by_channel_rows(feed: DataFrame) -> DataFrame:
-    """Valid rows, repeats kept, with the channel table each belongs to."""
-    from shelfline.operators.validate import channel_target
-
-    return valid_rows(feed).withColumn("target", channel_target(F.col("selling_channel")))

@@ -19,7 +19,7 @@ from shelfline.operators.validate import require_rows_and_columns as _require
 from shelfline.schema import FEED_COLUMNS
 from shelfline.session import run_folder
 from shelfline.sources import messages as msg
-from shelfline.sources.csv import decode_csv_records, decode_people_records, default_names
+from shelfline.sources.csv import decode_csv_records, decode_people_records
 from shelfline.sources.tables import read_feed, read_table, spread
 from shelfline.sources.topic import Topic, file_topic, publish, read_topic
 
@@ -141,8 +141,3 @@ def publish_consume_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     publish(msg.json_messages(feed), topic)
     consumed = msg.decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)
     return multiset_diff(feed, consumed, ("only_source", "only_consumed"))
-
-
-def csv_records_default_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed CSV records under Spark's positional names ``_c0.._c7``."""
-    return decode_csv_records(read_table(spark, folder, "feed_lines", ["line"]), columns=default_names(8))

@@ -38,7 +38,7 @@ from shelfline.operators.validate import (
     valid_rows,
 )
 from shelfline.plans.message_jobs import landed_lines, topic_records
-from shelfline.schema import AUDIT_TABLE, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA, KEY_COLUMNS
+from shelfline.schema import AUDIT_TABLE, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA
 from shelfline.session import jdbc_url, run_folder
 from shelfline.sources import jdbc
 from shelfline.sources.csv import decode_csv_records, default_names
