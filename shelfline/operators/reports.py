@@ -173,3 +173,30 @@ def topic_partition_coverage(messages: DataFrame, block: int = 1 << 20) -> DataF
 def valid_feed(feed: DataFrame) -> DataFrame:
     """Feed rows passing all three rules."""
     return feed.where(all_pass(feed_rules()))
+
+
+def rejects_by_file(decoded: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Per landed file: its decoded rows, the valid ones and the rejects
+    per first failed rule. A file holding a large share of the rows costs
+    one partial row per input partition."""
+    reason = first_failed(feed_rules())
+    counts = {
+        "row_count": F.count(F.lit(1)),
+        "valid_rows": F.count(F.when(reason.isNull(), F.lit(1))),
+    }
+    for rule in RULE_COLUMNS:
+        counts[f"rejected_{rule}"] = F.count(F.when(reason == F.lit(rule), F.lit(1)))
+    return decoded.groupBy(file_col).agg(*[e.alias(k) for k, e in counts.items()])
+
+
+def conflicting_channel_keys(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Keys whose valid rows name more than one selling channel, with the
+    channels (sorted) and the row count. Before dedup such a key would be
+    routed to several channel tables. A key gathers at most as many
+    channel values as there are allowed channels."""
+    keys = list(keys)
+    return (
+        valid.groupBy(*keys)
+        .agg(F.array_sort(F.collect_set("selling_channel")).alias("channels"), F.count(F.lit(1)).alias("row_count"))
+        .where(F.size("channels") > F.lit(1))
+    )

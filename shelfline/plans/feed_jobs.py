@@ -171,3 +171,8 @@ def sample_feed_rows(spark: SparkSession, folder: str, fraction: float = 0.01, s
 def limit_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Any ``n`` feed rows, to publish or preview a stage."""
     return read_feed(spark, folder).limit(n)
+
+
+def conflicting_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys whose valid feed rows disagree on the selling channel."""
+    return reports.conflicting_channel_keys(valid_rows(read_feed(spark, folder)))

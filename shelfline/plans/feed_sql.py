@@ -194,3 +194,11 @@ SELECT {int_sql('product_id')} AS product_id, {int_sql('location_id')} AS locati
        {flag_sql('promotion_eligibility')} AS promotion_eligibility
 FROM feed_rows
 """
+
+CONFLICTING_CHANNEL_KEYS_SQL = f"""
+SELECT product_id, location_id, list_sort(list(DISTINCT selling_channel)) AS channels,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM feed_rows WHERE {VALID}
+GROUP BY product_id, location_id
+HAVING count(DISTINCT selling_channel) > 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.compare import except_distinct, multiset_diff
 from shelfline.operators.landing import replayed_files
+from shelfline.operators.reports import rejects_by_file
 from shelfline.operators.reports import topic_partition_coverage as _partition_coverage
 from shelfline.operators.validate import require_rows_and_columns as _require
 from shelfline.schema import FEED_COLUMNS
@@ -141,3 +142,14 @@ def publish_consume_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     publish(msg.json_messages(feed), topic)
     consumed = msg.decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)
     return multiset_diff(feed, consumed, ("only_source", "only_consumed"))
+
+
+def reject_counts_by_landed_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: decoded rows, valid rows and rejects per rule, to
+    find the producer runs that emit bad rows."""
+    lines = spread(read_table(spark, folder, "landed_lines", ["file_name", "line"]))
+    decoded = msg.with_json_fields(
+        lines.where(F.col("line") != F.lit("")).select(
+            "file_name", F.from_json("line", "key STRING, value STRING").getField("value").alias("__value")),
+        "__value", FEED_COLUMNS, keep=["file_name"])
+    return rejects_by_file(decoded)

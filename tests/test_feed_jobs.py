@@ -31,6 +31,7 @@ CASES = [
     (feed_jobs.top_products_by_rows, feed_sql.TOP_PRODUCTS_BY_ROWS_SQL),
     (feed_jobs.channel_inventory_summary, feed_sql.CHANNEL_INVENTORY_SUMMARY_SQL),
     (feed_jobs.cast_columns_typed, feed_sql.CAST_COLUMNS_TYPED_SQL),
+    (feed_jobs.conflicting_channel_keys, feed_sql.CONFLICTING_CHANNEL_KEYS_SQL),
 ]
 
 
@@ -38,3 +39,4 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder))
+

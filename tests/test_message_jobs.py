@@ -3,6 +3,7 @@ Python decoder, on a scale folder and on the odd-rows folder."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -94,3 +95,30 @@ def test_require_rows_and_columns(spark):
         require_rows_and_columns(df.limit(0))
     with pytest.raises(FeedCheckError, match="retail_price"):
         require_rows_and_columns(df.drop("retail_price"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reject_counts_by_landed_file(spark, folder):
+    import duckdb
+    import pandas as pd
+
+    from shelfline.plans.feed_sql import REASON
+
+    lines = [r for r in brute.table(data_dir(folder), "landed_lines") if r["line"] != ""]
+    rows = []
+    for r in lines:
+        try:
+            env = json.loads(r["line"])
+        except ValueError:
+            env = None
+        value = env.get("value") if isinstance(env, dict) else None
+        rows.append((r["file_name"],) + brute.json_fields(value if isinstance(value, str) else None))
+    con = duckdb.connect()
+    con.register("d", pd.DataFrame(rows, columns=["file_name", *brute.FEED], dtype="object"))
+    expected = {}
+    for name, reason in con.execute(f"SELECT file_name, {REASON} FROM d").fetchall():
+        e = expected.setdefault(name, [0, 0, 0, 0, 0])
+        e[0] += 1
+        e[{None: 1, "selling_channel": 2, "retail_price": 3, "product_id": 4}[reason]] += 1
+    got = {r["file_name"]: list(r)[1:] for r in message_jobs.reject_counts_by_landed_file(spark, data_dir(folder)).collect()}
+    assert got == expected
