@@ -48,7 +48,7 @@ def literal_pattern(field: str) -> str:
     # The field as an object member whose value is an unquoted number. The
     # member must follow '{' or ',' directly (white space aside), which an
     # escaped quote inside a JSON string never does.
-    return r'[{,]\s*"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}]'
+    return r'[{,]\s*"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)(?=\s*[,}])'
 
 
 def restore_number_literal(body: Column, parsed: Column, field: str, has_number: Column | None = None) -> Column:
@@ -56,14 +56,19 @@ def restore_number_literal(body: Column, parsed: Column, field: str, has_number:
     replaced by its literal source text from ``body``.
 
     The source text is searched only when the body holds an unquoted number
-    and the parsed text looks numeric, and used only when it has the same
-    value, so strings, nested values and repeated members keep the parser's
-    result.
+    and the parsed text looks numeric. Of the literals written for members
+    named ``field``, the last one equal in value to the parsed field is
+    used, as the parser keeps the last of repeated members; otherwise the
+    parser's text stays.
     """
     has_number = has_number if has_number is not None else body.rlike(HAS_NUMBER_TOKEN)
-    lit = F.regexp_extract(body, literal_pattern(field), 1)
-    same = F.coalesce(lit.try_cast("double") == parsed.try_cast("double"), F.lit(False))
-    restore = has_number & parsed.rlike(r"^-?[0-9]") & (lit != F.lit("")) & same
+    value = parsed.try_cast("double")
+    candidates = F.filter(
+        F.regexp_extract_all(body, F.lit(literal_pattern(field)), 1),
+        lambda lit: lit.try_cast("double") == value,
+    )
+    lit = F.try_element_at(candidates, F.lit(-1))
+    restore = has_number & parsed.rlike(r"^-?[0-9]") & lit.isNotNull()
     return F.when(restore, lit).otherwise(parsed)
 
 
