@@ -45,14 +45,17 @@ def replayed_files(
     wrong pair; files that fail the check are grouped again among
     themselves.
     """
-    prints = _fingerprints(lines, file_col, line_no_col, line_col)
+    # Both tables kept in memory hold one row per file or per replayed
+    # file, so the check below and the caller's action share one pass over
+    # the lines; a lost block is recomputed from its lineage.
+    prints = _fingerprints(lines, file_col, line_no_col, line_col).persist()
     fp = ["__n", "__x1", "__x2"]
     result = None
     candidates = prints
     while True:
         reps = candidates.groupBy(*fp).agg(F.min(file_col).alias("same_as"))
         members = candidates.join(reps, fp).where(F.col(file_col) != F.col("same_as"))
-        verified = _verified(lines, members, file_col, line_no_col, line_col)
+        verified = _verified(lines, members, file_col, line_no_col, line_col).persist()
         result = verified if result is None else result.unionByName(verified)
         failed = members.join(verified.select(file_col), file_col, "left_anti")
         if failed.isEmpty():

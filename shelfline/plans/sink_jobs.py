@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from shelfline.functions.rules import feed_rules
 from shelfline.operators.dedup import dedup_by_key, latest_per_key
-from shelfline.operators.merge import ListingStore, listing_changes as _listing_changes, merge_listing
+from shelfline.operators.merge import ListingStore, listing_changes as _listing_changes
 from shelfline.operators.transform import (
     add_update_date,
     cast_columns,
@@ -285,5 +285,4 @@ def upsert_listing_by_key(spark: SparkSession, folder: str, buckets: int = 16) -
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per key of the merged listing: insert, update or unchanged."""
     before = read_table(spark, folder, "listing_snapshot", FEED_COLUMNS)
-    after = merge_listing(before, labelled_valid_feed(read_feed(spark, folder)))
-    return _listing_changes(before, after)
+    return _listing_changes(before, labelled_valid_feed(read_feed(spark, folder)))
