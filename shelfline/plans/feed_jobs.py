@@ -6,6 +6,8 @@ and so on). Each job returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.rules import channel_ok, decimal_fit_id_ok, fixed_digit_id_ok, price_ok
@@ -73,8 +75,9 @@ def rule_decimal_fit_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_view_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows with a valid id, kept through SQL text over a view."""
-    return _sql_view_filter(spark, read_feed(spark, folder), view="feed_rows_view")
+    """Feed rows with a valid id, kept through SQL text over a view. The
+    view name is unique to the call, so concurrent jobs never share one."""
+    return _sql_view_filter(spark, read_feed(spark, folder), view=f"feed_rows_{uuid.uuid4().hex[:12]}")
 
 
 def union_id_rejects(spark: SparkSession, folder: str) -> DataFrame:

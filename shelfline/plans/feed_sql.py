@@ -1,4 +1,4 @@
-"""Reference SQL for the feed jobs, in DuckDB's dialect.
+"""SQL stating the expected results of the feed jobs, in DuckDB's dialect.
 
 Each constant states in plain SQL what one job of ``feed_jobs`` returns,
 over views named after the feed tables (``feed_rows``). Tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL for the topic, landing and raw-file jobs, in DuckDB's
+"""SQL stating the expected results of the topic, landing and raw-file jobs, in DuckDB's
 dialect, over views named after the tables. JSON decoding is checked
 against a brute-force decoder in the tests instead, since SQL engines
 re-format JSON numbers."""

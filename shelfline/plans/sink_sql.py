@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs of ``sink_jobs``, in DuckDB's dialect.
+"""SQL stating the expected results of the jobs of ``sink_jobs``, in DuckDB's dialect.
 
 Constants over the feed tables state what a job reads back from its sinks.
 Jobs that consume the JSON topic or the landed files are stated over the

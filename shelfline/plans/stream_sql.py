@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming jobs whose sinks hold message text, in
+"""SQL stating the expected results of the streaming jobs whose sinks hold message text, in
 DuckDB's dialect over the ``topic_messages`` table."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Feed jobs compared row for row with their reference SQL, on a scale
+"""Feed jobs compared row for row with SQL stating their expected results, on a scale
 folder and on the small folder with nulls, repeated rows and keys."""
 
 from __future__ import annotations
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_expected_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder))
 

@@ -45,33 +45,33 @@ def reasons(spark, rows) -> list:
     return [r["reason"] for r in classify(frame(spark, rows)).collect()]
 
 
-def test_f1_topic_and_database_round_trips(spark, tmp_path):
+def test_topic_and_database_round_trips(spark, tmp_path):
     rows = [row(location_id="1194"), row(location_id="1479"), row(location_id="1777", promotion_eligibility="0"),
             row(location_id="2747")]
     topic = file_topic("retail_feed_json", str(tmp_path / "topic"))
     publish(json_messages(frame(spark, rows)), topic)
     assert rows_of(decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)) == Counter(rows)
-    jdbc.overwrite_table(frame(spark, rows), jdbc_url(spark), "F1_LISTING")
-    assert rows_of(jdbc.read_table(spark, jdbc_url(spark), "F1_LISTING")) == Counter(rows)
+    jdbc.overwrite_table(frame(spark, rows), jdbc_url(spark), "SMALL_LISTING")
+    assert rows_of(jdbc.read_table(spark, jdbc_url(spark), "SMALL_LISTING")) == Counter(rows)
 
 
-def test_f2_channels(spark):
+def test_channel_values(spark):
     channels = ["null", "Others", "Cross", "Online Only", "Store Only", "Cross Over"]
     got = reasons(spark, [row(selling_channel=c) for c in channels])
     assert got == ["selling_channel"] * 3 + [None] * 3
 
 
-def test_f3_prices(spark):
+def test_price_values(spark):
     prices = ["0", "0.0", "", None, "1.0", "1.1686449"]
     assert reasons(spark, [row(retail_price=p) for p in prices]) == ["retail_price"] * 4 + [None] * 2
 
 
-def test_f4_ids(spark):
+def test_id_values(spark):
     ids = ["8591", "ABCD", "8545ABCD", "87374073", "84679328"]
     assert reasons(spark, [row(product_id=i) for i in ids]) == ["product_id"] * 3 + [None] * 2
 
 
-def test_f5_dedup_keeps_one_row_per_key(spark):
+def test_dedup_keeps_one_row_per_key(spark):
     rows = [row(selling_channel="Online Only"), row(selling_channel="Cross Over"),
             row(location_id="1479"), row(location_id="1479"), row(location_id="1777"), row(location_id="2747")]
     got = dedup_by_key(frame(spark, rows)).collect()
@@ -79,7 +79,7 @@ def test_f5_dedup_keeps_one_row_per_key(spark):
     assert {r["selling_channel"] for r in got if r["location_id"] == "1194"} == {"Online Only"}
 
 
-def test_f6_rule_chain(spark):
+def test_rule_chain(spark):
     rows = [
         row(location_id="1194", selling_channel="XYZ"),
         row(location_id="1479"),
@@ -96,14 +96,14 @@ def test_f6_rule_chain(spark):
                                     "retail_price", "retail_price", "product_id", "product_id", None]
 
 
-def test_f7_latest_row_per_key(spark):
+def test_latest_row_per_key(spark):
     rows = [row(location_id="1479", create_date="2023-07-16-03"), row(location_id="1479", create_date="2023-07-17-03"),
             row(location_id="2747", create_date="2023-07-16-03"), row(location_id="2747", create_date="2023-07-16-09")]
     got = {r["location_id"]: r["create_date"] for r in latest_per_key(frame(spark, rows)).collect()}
     assert got == {"1479": "2023-07-17-03", "2747": "2023-07-16-09"}
 
 
-def test_f8_audit_keeps_every_row(spark):
+def test_audit_keeps_every_row(spark):
     rows = [row(selling_channel="Something Else"), row(product_id="ABCS"), row(product_id="1026"),
             row(retail_price=""), row(retail_price=None), row()]
     got = [tuple(r)[8:] for r in annotate_errors(frame(spark, rows)).collect()]
@@ -111,7 +111,7 @@ def test_f8_audit_keeps_every_row(spark):
                    ("", None, ""), ("", "", "")]
 
 
-def test_f9_envelopes_over_three_files(spark, tmp_path):
+def test_envelopes_over_three_files(spark, tmp_path):
     rows = [row(location_id=str(1000 + i)) for i in range(5)]
     envelopes = json_messages(frame(spark, rows)).collect()
     lines = [json.dumps({"key": e["key"], "value": e["value"]}) for e in envelopes]
@@ -121,7 +121,7 @@ def test_f9_envelopes_over_three_files(spark, tmp_path):
     assert rows_of(got) == Counter(rows)
 
 
-def test_f10_dates(spark):
+def test_dates(spark):
     dates = ["2020-05-22-12", "1345-05-22-12", "2020-34-22-12", "2020-05-22-45", "11"]
     df = frame(spark, [row(create_date=d) for d in dates])
     typed = [r["create_date"] for r in cast_columns(df).collect()]
@@ -130,7 +130,7 @@ def test_f10_dates(spark):
     assert cut == ["2020-05-22", "1345-05-22", "2020-34-22", "2020-05-22", "11"]
 
 
-def test_f11_people_mean_age(spark, tmp_path):
+def test_people_mean_age(spark, tmp_path):
     ages = [24, 23, 22, 23, 23, 22, 25]
     text = "firstName,lastName,country,age\n" + "".join(f'"P{i}","L{i}","C{i}",{a}\n' for i, a in enumerate(ages))
     (tmp_path / "people.csv").write_text(text)
@@ -138,7 +138,7 @@ def test_f11_people_mean_age(spark, tmp_path):
     assert people.agg(F.avg("age")).first()[0] == pytest.approx(162 / 7)
 
 
-def test_every_value_of_the_disagreement_tables(spark):
+def test_price_and_id_edge_values(spark):
     prices = {None: "retail_price", "0": "retail_price", "0.0": "retail_price", "0.75": None, "": "retail_price",
               "n/a": "retail_price", "-5.00": None}
     assert reasons(spark, [row(retail_price=p) for p in prices]) == list(prices.values())

@@ -115,7 +115,18 @@ def test_plan_shapes(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Exchange" not in validation
     assert listing.count("Exchange") == 1
+    # The survivor is chosen partly before the shuffle, so a hot key sends
+    # one row per input partition.
+    assert listing.index("partial_max") > listing.index("Exchange")
     for plan in (validation, listing):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters" in pruned
     assert "onhand_quantity" not in pruned.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_spread_leaves_wide_scans_alone(spark, tmp_path):
+    from shelfline.sources.tables import spread
+
+    df = spark.range(100).repartition(9)
+    assert spread(df, 4) is df
+    assert spread(df.coalesce(1), 4).rdd.getNumPartitions() == 4

@@ -1,4 +1,4 @@
-"""Topic, landing and raw-file jobs against reference SQL or a brute-force
+"""Topic, landing and raw-file jobs against SQL stating their expected results or a brute-force
 Python decoder, on a scale folder and on the odd-rows folder."""
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql,tables", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_job_matches_reference_sql(spark, job, sql, tables, folder):
+def test_job_matches_expected_sql(spark, job, sql, tables, folder):
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder), tables)
 
 

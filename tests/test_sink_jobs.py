@@ -1,5 +1,5 @@
 """Jobs that write tables, files or database rows, checked on what they
-read back against reference SQL."""
+read back against SQL stating their expected results."""
 
 from __future__ import annotations
 
@@ -38,13 +38,13 @@ TOPIC_CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql,tables", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
-def test_table_job_matches_reference_sql(spark, job, sql, tables, folder):
+def test_table_job_matches_expected_sql(spark, job, sql, tables, folder):
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder), tables)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", TOPIC_CASES, ids=[c[0].__name__ for c in TOPIC_CASES])
-def test_topic_job_matches_reference_sql(spark, job, sql, folder):
+def test_topic_job_matches_expected_sql(spark, job, sql, folder):
     rows = brute.topic_rows(data_dir(folder), with_key=False)
     assert_same_rows(job(spark, data_dir(folder)), sql, data_dir(folder), (), {"topic_feed_rows": rows})
 

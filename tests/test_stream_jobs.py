@@ -1,4 +1,4 @@
-"""Streaming jobs: their sinks against reference SQL or a brute-force
+"""Streaming jobs: their sinks against SQL stating their expected results or a brute-force
 decoder, and restarts that must neither lose nor repeat input."""
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_stream_sinks_match_reference_sql(spark, job, sql):
+def test_stream_sinks_match_expected_sql(spark, job, sql):
     assert_same_rows(job(spark, data_dir(FOLDER)), sql, data_dir(FOLDER), ("topic_messages",))
 
 
