@@ -81,9 +81,11 @@ def quarantine_per_rule(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, quarantine_rows(read_feed(spark, folder)), run_folder(spark, "quarantine"))
 
 
-def route_rows(feed: DataFrame) -> DataFrame:
-    """Valid rows, repeats kept, tagged with their channel's table."""
-    return valid_rows(feed).withColumn("target", channel_target())
+def route_rows(feed: DataFrame, drop_channel: bool = False) -> DataFrame:
+    """Valid rows, repeats kept, tagged with their channel's table; the
+    channel column itself can be dropped, as the table names it."""
+    routed = valid_rows(feed).withColumn("target", channel_target())
+    return routed.drop("selling_channel") if drop_channel else routed
 
 
 def route_by_channel(spark: SparkSession, folder: str) -> DataFrame:

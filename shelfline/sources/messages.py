@@ -42,9 +42,11 @@ def delimited_messages(feed: DataFrame, sep: str = ";") -> DataFrame:
     return feed.select(F.lit(None).cast("string").alias("key"), encode_delimited(feed.columns, sep).alias("value"))
 
 
-def line_messages(lines: DataFrame, line_column: str = "line", key: str = "key") -> DataFrame:
-    """One message per text line, unchanged, under a constant key."""
-    return lines.select(F.lit(key).alias("key"), F.col(line_column).alias("value"))
+def line_messages(lines: DataFrame, line_column: str = "line", key: str | None = "key") -> DataFrame:
+    """One message per text line, unchanged, under a constant key. A
+    constant key sends every message to one topic partition; ``key=None``
+    publishes keyless messages that spread over all partitions."""
+    return lines.select(F.lit(key).cast("string").alias("key"), F.col(line_column).alias("value"))
 
 
 def with_json_fields(

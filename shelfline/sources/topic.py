@@ -113,6 +113,7 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = True,
     min_partitions: int | None = None,
+    include_headers: bool = False,
 ) -> DataFrame:
     """The topic as an unbounded stream of messages.
 
@@ -122,7 +123,7 @@ def read_topic_stream(
     files on a file topic, which needs ``records_per_file``).
     ``min_partitions`` spreads each micro-batch over at least that many
     tasks: Kafka splits offset ranges (no shuffle), a file topic is
-    repartitioned round-robin.
+    repartitioned round-robin. ``include_headers`` adds Kafka record headers.
     """
     if not topic.is_file:
         reader = (
@@ -130,6 +131,7 @@ def read_topic_stream(
             .option("subscribe", topic.name)
             .option("startingOffsets", starting_offsets)
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
+            .option("includeHeaders", str(include_headers).lower())
         )
         if max_messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", max_messages_per_batch)

@@ -74,3 +74,21 @@ def test_counts_sums_and_generated_tables(spark):
     assert min(values) >= 1 and max(values) <= 100
     assert rows_of(table) == rows_of(synthetic_int_table(spark, 1000, 3, seed=7, partitions=2))
     assert row_count(table).first()["row_count"] == 1000
+
+
+def test_routing_can_drop_the_channel(spark):
+    from shelfline.plans.sink_jobs import route_rows
+    from shelfline.schema import FEED_SCHEMA
+
+    # A made-up valid row.
+    df = spark.createDataFrame([("10266320", "1", "Store Only", "d", "1.0", "2", "2023-07-16-03", "1")], FEED_SCHEMA)
+    out = route_rows(df, drop_channel=True)
+    assert "selling_channel" not in out.columns and out.first()["target"] == "store_products"
+
+
+def test_keyless_line_messages(spark):
+    from shelfline.sources.messages import line_messages
+
+    df = spark.createDataFrame([("a,b",)], "line string")
+    assert line_messages(df, key=None).first()["key"] is None
+    assert line_messages(df).first()["key"] == "key"
