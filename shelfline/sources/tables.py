@@ -27,7 +27,10 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     that, so CPU-heavy row work such as JSON decoding uses every core. A
     large input already has more splits than cores and is returned as it is,
     with no shuffle."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
