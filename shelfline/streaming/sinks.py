@@ -40,12 +40,13 @@ def batch_partitions_writer(
     root: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch under
-    ``root/batch_id=<n>/...``, replacing that batch's earlier output."""
+    ``root/<partition_by...>/batch_id=<n>``, replacing that batch's earlier
+    output; with ``partition_by=["sink"]`` every sink is its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partition_by).format(fmt).save(root))
+         .partitionBy(*partition_by, "batch_id").format(fmt).save(root))
 
     return write
 
