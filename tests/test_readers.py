@@ -92,3 +92,11 @@ def test_keyless_line_messages(spark):
     df = spark.createDataFrame([("a,b",)], "line string")
     assert line_messages(df, key=None).first()["key"] is None
     assert line_messages(df).first()["key"] == "key"
+
+
+def test_scale_settings_grow_with_the_input():
+    from shelfline.session import scale_settings
+
+    small, large = scale_settings(10 << 20), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 409600
