@@ -41,16 +41,17 @@ def jdbc_url(spark: SparkSession) -> str:
     return url
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, state_partitions: int = 2000) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
-    Shuffles start with one partition per ``partition_bytes`` of input and
-    adaptive execution coalesces them to that size after each stage, so a
-    100 TB feed gets about 400,000 initial partitions and a small one stays
-    small; skewed partitions are split; scans read splits of the same size;
-    streaming state is kept in RocksDB on disk. The state store's partition
-    count is fixed when a stream first starts, from
-    ``spark.sql.shuffle.partitions``.
+    Batch shuffles start with one partition per ``partition_bytes`` of
+    input and adaptive execution coalesces them to that size after each
+    stage, so a 100 TB feed gets about 400,000 initial partitions and a
+    small one stays small; skewed partitions are split; scans read splits of
+    the same size. Streams do not use adaptive execution: their shuffles,
+    and the number of state stores, come from ``spark.sql.shuffle.partitions``
+    when a stream first starts, set here to ``state_partitions``, with the
+    state kept in RocksDB on disk.
     """
     partitions = max(200, -(-input_bytes // partition_bytes))
     return {
@@ -59,7 +60,7 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(state_partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -98,5 +98,6 @@ def test_scale_settings_grow_with_the_input():
     from shelfline.session import scale_settings
 
     small, large = scale_settings(10 << 20), scale_settings(100 << 40)
-    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert small["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
     assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 409600
+    assert large["spark.sql.shuffle.partitions"] == "2000"
