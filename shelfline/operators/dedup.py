@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.compare import repeat_rows
 from shelfline.schema import KEY_COLUMNS
 
 _BEST = "__best"
@@ -42,3 +43,30 @@ def latest_per_key(
     """One row per key: the greatest ``date_col`` text, hour part included;
     ties go to the greatest other columns in schema order."""
     return keep_greatest(df, keys, [date_col])
+
+
+def dedup_valid_keep_rejects(classified: DataFrame, reason_col: str = "reason",
+                             keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """From classified rows in one pass: every reject with its repeats, and
+    one surviving valid row per key (the greatest by the other columns).
+
+    Valid rows group by their key; each distinct reject groups by its whole
+    content and is regenerated as often as it occurred. Both come out of
+    one aggregation, so the input is scanned and validated once, and
+    repeated rejects are combined before the shuffle like everything else.
+    """
+    keys = list(keys)
+    cols = [c for c in classified.columns if c != reason_col]
+    others = [c for c in cols if c not in keys]
+    rejected = F.col(reason_col).isNotNull()
+    grouping = [*[F.col(k) for k in keys], *[F.when(rejected, F.col(c)).alias(f"__g_{c}") for c in others],
+                F.col(reason_col)]
+    grouped = classified.groupBy(*grouping).agg(
+        F.max(F.struct(*others)).alias(_BEST), F.count(F.lit(1)).alias("__copies")
+    )
+    rows = grouped.select(
+        *[F.col(c) if c in keys else F.col(_BEST).getField(c).alias(c) for c in cols],
+        F.col(reason_col),
+        F.when(F.col(reason_col).isNull(), F.lit(1)).otherwise(F.col("__copies")).alias("__copies"),
+    )
+    return repeat_rows(rows, F.col("__copies")).drop("__copies")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.rules import feed_rules
-from shelfline.operators.dedup import dedup_by_key, latest_per_key
+from shelfline.operators.dedup import dedup_by_key, dedup_valid_keep_rejects, latest_per_key
 from shelfline.operators.merge import ListingStore, listing_changes as _listing_changes
 from shelfline.operators.transform import (
     add_update_date,
@@ -95,15 +95,10 @@ def route_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_route_rows(feed: DataFrame) -> DataFrame:
     """Rejects with their reason for the error table, plus one surviving
-    valid row per key for its channel's table."""
-    classified = classify(feed)
-    rejects = classified.where(F.col("reason").isNotNull()).withColumn("target", F.lit(ERROR_TABLE))
-    survivors = (
-        dedup_by_key(classified.where(F.col("reason").isNull()).select(*FEED_COLUMNS))
-        .withColumn("reason", F.lit(None).cast("string"))
-        .withColumn("target", channel_target())
-    )
-    return rejects.unionByName(survivors)
+    valid row per key for its channel's table, from a single scan."""
+    rows = dedup_valid_keep_rejects(classify(feed))
+    target = F.when(F.col("reason").isNotNull(), F.lit(ERROR_TABLE)).otherwise(channel_target())
+    return rows.withColumn("target", target)
 
 
 def validate_route_channels(spark: SparkSession, folder: str) -> DataFrame:
