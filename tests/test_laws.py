@@ -130,3 +130,16 @@ def test_spread_leaves_wide_scans_alone(spark, tmp_path):
     df = spark.range(100).repartition(9)
     assert spread(df, 4) is df
     assert spread(df.coalesce(1), 4).rdd.getNumPartitions() == 4
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_single_pass_routing_equals_two_branches(spark, rows):
+    from shelfline.operators.dedup import dedup_valid_keep_rejects
+
+    classified = classify(spark.createDataFrame(rows, FEED_SCHEMA))
+    one_pass = rows_of(dedup_valid_keep_rejects(classified))
+    rejects = rows_of(classified.where("reason IS NOT NULL"))
+    survivors = rows_of(dedup_by_key(classified.where("reason IS NULL").drop("reason")))
+    expected = rejects + Counter({r + (None,): n for r, n in survivors.items()})
+    assert one_pass == expected
