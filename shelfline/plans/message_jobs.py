@@ -35,8 +35,11 @@ def topic_of(folder: str, name: str) -> Topic:
 
 
 def topic_records(spark: SparkSession, folder: str, name: str = JSON_TOPIC) -> DataFrame:
-    """Every record of topic ``name``, spread over the cores for decoding."""
-    return spread(read_topic(spark, topic_of(folder, name)))
+    """Every record of topic ``name``, spread over the cores for decoding
+    (Kafka splits its offset ranges; a file topic with fewer splits than
+    cores is spread round-robin)."""
+    cores = spark.sparkContext.defaultParallelism
+    return spread(read_topic(spark, topic_of(folder, name), min_partitions=cores), cores)
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:

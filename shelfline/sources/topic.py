@@ -91,16 +91,19 @@ def _file_reader_path(path: str) -> tuple[str, dict[str, str]]:
     return os.path.join(folder, base[:-1] + "[" + base[-1] + "]"), {"basePath": folder}
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+def read_topic(spark: SparkSession, topic: Topic, min_partitions: int | None = None) -> DataFrame:
     """Every message of the topic, read once as a batch; no offsets are
-    kept, so a rerun reads all of them again."""
+    kept, so a rerun reads all of them again. On Kafka, ``min_partitions``
+    splits offset ranges over at least that many tasks, with no shuffle."""
     if not topic.is_file:
-        return (
+        reader = (
             spark.read.format("kafka").options(**topic.options)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest").option("endingOffsets", "latest")
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        return reader.load()
     path, opts = _file_reader_path(topic.path)
     df = spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(path)
     return df.where(F.col("topic") == F.lit(topic.name))
