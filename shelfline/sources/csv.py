@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -31,11 +30,18 @@ def default_names(n: int) -> list[str]:
     return [f"_c{i}" for i in range(n)]
 
 
-def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = FEED_COLUMNS, multi_line: bool = True
+) -> DataFrame:
     """Headerless CSV files as text columns named by position; a header
-    line is an ordinary row."""
+    line is an ordinary row.
+
+    ``multi_line`` lets a quoted field span line breaks, at the price of
+    reading each file in one task; files known to have one record per line
+    can turn it off and be split across tasks.
+    """
     schema = FEED_SCHEMA if list(columns) == FEED_COLUMNS else ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
 
 
 def decode_csv_records(lines: DataFrame, line_column: str = "line", columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
