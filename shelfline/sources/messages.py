@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from shelfline.functions.messages import (
     HAS_NUMBER_TOKEN,
-    csv_record_fields,
     encode_delimited,
     encode_json,
     message_key,
@@ -115,14 +114,6 @@ def decode_envelope_lines(lines: DataFrame, line_column: str = "line") -> DataFr
     return with_json_fields(envelopes, "__value", FEED_COLUMNS, keep=["key"])
 
 
-def decode_csv_lines(lines: DataFrame, line_column: str = "line", columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """CSV records held one per row into text columns by position.
-
-    Empty lines give nothing; a quoted field may span a line break.
-    """
-    return lines.where(F.col(line_column) != F.lit("")).select(*csv_record_fields(F.col(line_column), columns))
-
-
 def read_landed_envelopes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Landed JSON-lines files (a file, a folder or a glob, or a list of
     them) as the envelope key and the feed columns of its value."""
