@@ -195,3 +195,22 @@ def conflicting_channel_keys(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS
         .agg(F.array_sort(F.collect_set("selling_channel")).alias("channels"), F.count(F.lit(1)).alias("row_count"))
         .where(F.size("channels") > F.lit(1))
     )
+
+
+def price_changes(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Per key, each valid row whose price differs from the key's previous
+    valid row, ordered by create date text and then the other columns,
+    with the previous price and the change. The window is partitioned by
+    the full business key, so a task holds one listing's history, never a
+    whole product's."""
+    keys = list(keys)
+    order = [F.col("create_date").asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in FEED_COLUMNS if c not in keys and c != "create_date"]]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    price = number("retail_price")
+    history = valid.select(*keys, "create_date", "retail_price", F.lag("retail_price").over(w).alias("previous_price"))
+    return (
+        history.where(F.col("previous_price").isNotNull() & (number("retail_price") != number("previous_price")))
+        .select(*keys, "create_date", "previous_price", "retail_price",
+                (price - number("previous_price")).alias("price_change"))
+    )

@@ -179,3 +179,8 @@ def limit_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def conflicting_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys whose valid feed rows disagree on the selling channel."""
     return reports.conflicting_channel_keys(valid_rows(read_feed(spark, folder)))
+
+
+def price_changes_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes of each listing over its valid feed rows."""
+    return reports.price_changes(valid_rows(read_feed(spark, folder)))

@@ -202,3 +202,18 @@ FROM feed_rows WHERE {VALID}
 GROUP BY product_id, location_id
 HAVING count(DISTINCT selling_channel) > 1
 """
+
+PRICE_CHANGES_BY_KEY_SQL = f"""
+WITH h AS (
+  SELECT product_id, location_id, create_date, retail_price,
+         lag(retail_price) OVER (PARTITION BY product_id, location_id
+           ORDER BY create_date ASC NULLS FIRST, selling_channel ASC NULLS FIRST, prod_description ASC NULLS FIRST,
+                    retail_price ASC NULLS FIRST, onhand_quantity ASC NULLS FIRST,
+                    promotion_eligibility ASC NULLS FIRST) AS previous_price
+  FROM feed_rows WHERE {VALID}
+)
+SELECT product_id, location_id, create_date, previous_price, retail_price,
+       {num_sql('retail_price')} - {num_sql('previous_price')} AS price_change
+FROM h
+WHERE previous_price IS NOT NULL AND {num_sql('retail_price')} <> {num_sql('previous_price')}
+"""

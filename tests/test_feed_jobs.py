@@ -32,6 +32,7 @@ CASES = [
     (feed_jobs.channel_inventory_summary, feed_sql.CHANNEL_INVENTORY_SUMMARY_SQL),
     (feed_jobs.cast_columns_typed, feed_sql.CAST_COLUMNS_TYPED_SQL),
     (feed_jobs.conflicting_channel_keys, feed_sql.CONFLICTING_CHANNEL_KEYS_SQL),
+    (feed_jobs.price_changes_by_key, feed_sql.PRICE_CHANGES_BY_KEY_SQL),
 ]
 
 
