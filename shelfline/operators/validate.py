@@ -35,8 +35,10 @@ def classify(
 
 
 def valid_rows(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
-    """Rows that pass every rule, repeats kept."""
-    rules = rules if rules is not None else feed_rules()
+    """Rows that pass every rule, repeats kept. The default rules are used
+    in their bare form, so the channel test and the not-null tests reach
+    the scan as pushed filters."""
+    rules = rules if rules is not None else feed_rules(total=False)
     return df.where(all_pass(rules))
 
 
