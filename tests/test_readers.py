@@ -101,3 +101,15 @@ def test_scale_settings_grow_with_the_input():
     assert small["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
     assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 409600
     assert large["spark.sql.shuffle.partitions"] == "2000"
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from shelfline.__main__ import find_job, main
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["stage_row_counts", folder, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
