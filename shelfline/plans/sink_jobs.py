@@ -131,23 +131,26 @@ def channel_partitioned_files(spark: SparkSession, folder: str, runs: int = 2) -
 # -- databases ----------------------------------------------------------------
 
 
-def jdbc_roundtrip(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+def jdbc_roundtrip(spark: SparkSession, folder: str, runs: int = 2, predicates: list[str] | None = None) -> DataFrame:
     """The listing table overwritten into the database ``runs`` times and
-    read back whole."""
+    read back whole (in parallel with ``predicates``, such as
+    ``jdbc.text_range_predicates("product_id", jdbc.PRODUCT_ID_BOUNDARIES)``)."""
     url = jdbc_url(spark)
     table = _table_name("LISTING")
     listing = read_table(spark, folder, "listing_snapshot", FEED_COLUMNS)
     for _ in range(runs):
         jdbc.overwrite_table(listing, url, table)
-    return jdbc.read_table(spark, url, table).select(*FEED_COLUMNS)
+    return jdbc.read_table(spark, url, table, predicates=predicates).select(*FEED_COLUMNS)
 
 
-def backfill_update_date(spark: SparkSession, url: str, source_table: str, target_table: str) -> DataFrame:
+def backfill_update_date(
+    spark: SparkSession, url: str, source_table: str, target_table: str, predicates: list[str] | None = None
+) -> DataFrame:
     """Copy a listing table into a new table with ``update_date`` added,
-    then read the new table back."""
-    listing = jdbc.read_table(spark, url, source_table)
+    then read the new table back; ``predicates`` read both in parallel."""
+    listing = jdbc.read_table(spark, url, source_table, predicates=predicates)
     jdbc.overwrite_table(add_update_date(listing.select(*FEED_COLUMNS)), url, target_table)
-    return jdbc.read_table(spark, url, target_table).select(*FEED_COLUMNS, "update_date")
+    return jdbc.read_table(spark, url, target_table, predicates=predicates).select(*FEED_COLUMNS, "update_date")
 
 
 def csv_to_table_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,25 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_text_range_predicates_cover_every_row_once():
+    import duckdb
+
+    from shelfline.sources import jdbc
+
+    # Made-up keys, a NULL and an empty one included.
+    keys = ["10266320", "01234567", "97310452", "", None, "ABCS", "9", "1", "１０２６", "-1", "zz"]
+    con = duckdb.connect()
+    con.execute('CREATE TABLE t ("product_id" VARCHAR)')
+    con.executemany("INSERT INTO t VALUES (?)", [(k,) for k in keys])
+    predicates = jdbc.text_range_predicates("product_id", jdbc.PRODUCT_ID_BOUNDARIES)
+    assert len(predicates) == 11
+    hits = [con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchone()[0] for p in predicates]
+    assert sum(hits) == len(keys)
+    for k in keys:
+        cond = '"product_id" IS NULL' if k is None else '"product_id" = ?'
+        args = [] if k is None else [k]
+        matched = [p for p in predicates
+                   if con.execute(f"SELECT count(*) FROM t WHERE ({p}) AND {cond}", args).fetchone()[0]]
+        assert len(matched) == 1, (k, matched)
