@@ -119,6 +119,14 @@ def test_latest_listing_state_survives_restart_and_late_rows(spark, tmp_path):
     await_finished(jobs.maintain_latest_listing(decoded(), root, cp))
     rows = jobs.read_latest_listing(spark, root).collect()
     assert [(r["product_id"], r["retail_price"], r["create_date"]) for r in rows] == [("10000001", "9.00", "2024-01-05")]
+    # Compacting, then streaming more rows: the snapshot plus later batches
+    # give the same listing as all batches.
+    folder, upto = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
+    newer = [("[10000003]", _feed_row("10000003", "3", "2024-02-01-01", "4.00"))]
+    append_records(_records(spark, newer, 4), topic)
+    await_finished(jobs.maintain_latest_listing(decoded(), root, cp))
+    assert rows_of(jobs.read_latest_listing(spark, root, folder, upto)) == rows_of(jobs.read_latest_listing(spark, root))
+    assert jobs.read_latest_listing(spark, root, folder, upto).count() == 2
 
 
 def test_dedup_drops_copies_published_after_restart(spark, tmp_path):
