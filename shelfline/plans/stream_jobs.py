@@ -25,13 +25,15 @@ from shelfline.streaming import jobs
 from shelfline.streaming.sinks import await_finished
 
 
-def run_and_restart(start: Callable[[], StreamingQuery | list[StreamingQuery]], runs: int = 2) -> None:
+def run_and_restart(
+    start: Callable[[], StreamingQuery | list[StreamingQuery]], runs: int = 2, timeout_seconds: float | None = None
+) -> None:
     """Run a stream to the end of its input ``runs`` times from the same
-    checkpoint."""
+    checkpoint; each run may be bounded by ``timeout_seconds``."""
     for _ in range(runs):
         started = start()
         for q in started if isinstance(started, list) else [started]:
-            await_finished(q)
+            await_finished(q, timeout_seconds)
 
 
 def decoded_stream(spark: SparkSession, topic: Topic) -> DataFrame:

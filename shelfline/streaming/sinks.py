@@ -25,11 +25,13 @@ def with_trigger(writer: DataStreamWriter, available_now: bool = True, interval:
 
 def await_finished(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a query to stop; raise its error if it failed. A query still
-    running after ``timeout_seconds`` is stopped."""
+    running after ``timeout_seconds`` is stopped and reported, so a bounded
+    run never passes off partial output as complete."""
     if timeout_seconds is None:
         query.awaitTermination()
     elif not query.awaitTermination(timeout_seconds):
         query.stop()
+        raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_seconds} s")
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")

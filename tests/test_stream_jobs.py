@@ -166,3 +166,12 @@ def test_json_messages_leave_out_null_columns(spark):
     df = spark.createDataFrame([("1", None, "a\"b,\nc")], "product_id string, location_id string, prod_description string")
     row = json_messages(df).first()
     assert row["key"] == "[1]" and json.loads(row["value"]) == {"product_id": "1", "prod_description": "a\"b,\nc"}
+
+
+def test_bounded_wait_reports_a_stream_still_running(spark, tmp_path):
+    # A made-up rate stream that never ends on its own.
+    stream = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    query = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "cp")).start()
+    with pytest.raises(TimeoutError):
+        await_finished(query, timeout_seconds=2)
+    assert not query.isActive
