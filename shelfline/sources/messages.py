@@ -84,18 +84,28 @@ def decode_json_messages(messages: DataFrame, fields: Sequence[str] = FEED_COLUM
 
 
 def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Named top-level fields of the JSON body as text, read without a
-    schema, so fields outside the feed's schema come out as well."""
+    """Named JSON fields of the body as text, read without a schema, so
+    fields outside the feed's schema come out as well.
+
+    Top-level names are read together with one ``json_tuple`` per row
+    (numbers keep their literal text); a dotted path such as ``meta.source``
+    is read with ``get_json_object``. Columns are named after the paths.
+    """
     paths = list(paths)
+    top = [p for p in paths if "." not in p]
     raw = messages.select(F.col("value").cast("string").alias("__v"))
     extracted = raw.select(
         "__v",
         F.col("__v").rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
-        F.json_tuple("__v", *paths).alias(*[f"__{p}" for p in paths]),
-    )
-    return extracted.select(
-        *[restore_number_literal(F.col("__v"), F.col(f"__{p}"), p, F.col("__has_number")).alias(p) for p in paths]
+        *([F.json_tuple("__v", *top).alias(*[f"__{p}" for p in top])] if top else []),
     )
+    cols = []
+    for p in paths:
+        if p in top:
+            cols.append(restore_number_literal(F.col("__v"), F.col(f"__{p}"), p, F.col("__has_number")).alias(p))
+        else:
+            cols.append(F.get_json_object("__v", f"$.{p}").alias(p))
+    return extracted.select(*cols)
 
 
 def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
