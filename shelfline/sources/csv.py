@@ -50,17 +50,20 @@ def decode_csv_records(lines: DataFrame, line_column: str = "line", columns: Seq
     return lines.where(F.col(line_column) != F.lit("")).select(*csv_record_fields(F.col(line_column), columns))
 
 
-def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Person CSV files with a header, read against the person record's
-    types (no inference pass over the data); a line whose age is not an
-    integer or whose field count is wrong is dropped."""
-    df = (spark.read.schema(PERSON_SCHEMA)
-          .options(header="true", mode="DROPMALFORMED", quote='"', escape='"')
-          .csv(paths))
-    return bind_record(df, PERSON_SCHEMA)
+_INT_TEXT = r"\A[+-]?[0-9]{1,10}\z"
 
 
-_INT_TEXT = r"\A[+-]?[0-9]{1,10}\z"
+def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Person CSV files with a header, bound to the person record.
+
+    Each line is parsed whole with the same rules as ``decode_people_records``
+    (a header line, recognised by its field names, is skipped), so the rows
+    kept do not depend on which columns a later query reads. The CSV source's
+    DROPMALFORMED mode does depend on them: with column pruning a count or a
+    one-column aggregate would keep lines a full read drops.
+    """
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    return _people_from_lines(lines, "value", skip_header_names=True)
 
 
 def decode_people_records(
@@ -72,6 +75,10 @@ def decode_people_records(
     A record with other than four fields, or whose age is neither empty nor
     an integer, is dropped. Empty text fields and an empty age are NULL.
     """
+    return _people_from_lines(lines.where(F.col(line_no_column) > F.lit(1)), line_column)
+
+
+def _people_from_lines(lines: DataFrame, line_column: str, skip_header_names: bool = False) -> DataFrame:
     # A sentinel field appended to the record lands right after its last
     # field, so a record has exactly four fields iff the sentinel is fifth.
     # Empty fields come back as NULL or empty text; both mean empty.
@@ -83,9 +90,12 @@ def decode_people_records(
         {"sep": ",", "quote": '"', "escape": '"',
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     )
-    staged = lines.where((F.col(line_no_column) > F.lit(1)) & (F.col(line_column) != F.lit(""))).select(
-        rec.alias("r")
-    )
+    staged = lines.where(F.col(line_column) != F.lit("")).select(rec.alias("r"))
+    if skip_header_names:
+        header = F.lit(True)
+        for c in PERSON_COLUMNS:
+            header = header & (F.col(f"r.{c}") == F.lit(c))
+        staged = staged.where(~F.coalesce(header, F.lit(False)))
     age = F.col("r.age")
     age_int = F.when(age.rlike(_INT_TEXT), age.try_cast("long"))
     empty = age.isNull() | (age == F.lit(""))

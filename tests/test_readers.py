@@ -135,3 +135,14 @@ def test_text_range_predicates_cover_every_row_once():
         matched = [p for p in predicates
                    if con.execute(f"SELECT count(*) FROM t WHERE ({p}) AND {cond}", args).fetchone()[0]]
         assert len(matched) == 1, (k, matched)
+
+
+def test_person_rows_do_not_depend_on_the_columns_read(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up person lines: a bad age, a short line, a long line, an empty age.
+    (tmp_path / "p.csv").write_text('firstName,lastName,country,age\n"A","B","C",20\n"D","E","F",old\n'
+                                    '"G","H"\n"I","J","K",30,extra\n"L","M","N",\n')
+    people = read_people_csv(spark, str(tmp_path / "p.csv"))
+    assert len(people.collect()) == people.count() == people.select("firstName").count() == 2
+    assert people.agg(F.avg("age")).first()[0] == 20.0
