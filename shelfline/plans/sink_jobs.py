@@ -166,10 +166,14 @@ def csv_to_table_load(spark: SparkSession, folder: str) -> DataFrame:
 # -- topic snapshot jobs ----------------------------------------------------------
 
 
-def dedup_then_validate_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dedup_then_validate_rows(snapshot: DataFrame, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(rejects with reason, normalised valid survivors with target) when
-    dedup runs before validation."""
+    dedup runs before validation. With ``staging``, the deduplicated and
+    classified rows are written there once, so both outputs share one
+    decode and one dedup shuffle."""
     classified = classify(dedup_by_key(require_rows_and_columns(snapshot)))
+    if staging is not None:
+        classified = stage(classified, staging)
     rejects = classified.where(F.col("reason").isNotNull())
     valid = normalise_listing(classified.where(F.col("reason").isNull()).select(*FEED_COLUMNS))
     return rejects, valid.withColumn("target", channel_target())
@@ -179,7 +183,7 @@ def dedup_then_validate_normalise(spark: SparkSession, folder: str) -> DataFrame
     """Topic snapshot, dedup first, then validate, quarantine (appended to
     the error table), normalise and route (channel tables overwritten)."""
     root = run_folder(spark, "dedup-first")
-    rejects, valid = dedup_then_validate_rows(stage(topic_snapshot(spark, folder), f"{root}/snapshot"))
+    rejects, valid = dedup_then_validate_rows(topic_snapshot(spark, folder), f"{root}/deduplicated")
     write_table(rejects, f"{root}/{ERROR_TABLE}", mode="append")
     return _write_and_read(spark, valid, f"{root}/channels")
 
