@@ -5,6 +5,7 @@ from shelfline.functions.convert import (
     date_prefix,
     flag_is_one,
     flag_label,
+    is_number,
     number,
     to_date_strict,
     to_float,
@@ -42,6 +43,7 @@ __all__ = [
     "fixed_digit_id_ok",
     "flag_is_one",
     "flag_label",
+    "is_number",
     "message_key",
     "number",
     "price_ok",
