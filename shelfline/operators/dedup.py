@@ -6,6 +6,10 @@ map side before the shuffle, so a key that holds a large share of the feed
 sends at most one row per input partition across the network, and the
 choice does not depend on row order or partitioning. Struct ordering
 compares fields left to right, strings by code point, with NULL lowest.
+
+``dedup_valid_keep_rejects`` uses the same aggregation to give, from one
+pass over classified rows, the deduplicated valid rows and every reject
+with its repeats.
 """
 
 from __future__ import annotations
