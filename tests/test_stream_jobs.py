@@ -175,3 +175,17 @@ def test_bounded_wait_reports_a_stream_still_running(spark, tmp_path):
     with pytest.raises(TimeoutError):
         await_finished(query, timeout_seconds=2)
     assert not query.isActive
+
+
+def test_compaction_is_repeatable(spark, tmp_path):
+    topic = file_topic("retail_feed_json", str(tmp_path / "topic"), records_per_file=1)
+    rows = [("[10000001]", _feed_row("10000001", "1", "2024-01-05-01", "5.00")),
+            ("[10000002]", _feed_row("10000002", "2", "2024-01-05-01", "6.00"))]
+    append_records(_records(spark, rows, 0), topic)
+    root, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+    await_finished(jobs.maintain_latest_listing(stream_jobs.decoded_stream(spark, topic), root, cp))
+    first = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
+    second = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
+    assert first == second
+    full = rows_of(jobs.read_latest_listing(spark, root))
+    assert rows_of(jobs.read_latest_listing(spark, root, *second)) == full and sum(full.values()) == 2
