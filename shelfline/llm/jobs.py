@@ -5,7 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.llm import bpe, quality, secret_scan, sharding, token_files
+from shelfline.llm import (
+    bpe,
+    decontaminate,
+    license_scan,
+    near_dedup,
+    quality,
+    secret_scan,
+    sharding,
+    substring_dedup,
+    token_files,
+)
 from shelfline.sources.tables import read_table
 
 
@@ -19,6 +29,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.token_digests(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of earlier ones."""
+    return substring_dedup.repeat_report(read_table(spark, folder, "documents"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its place in 40 shards of near equal bytes."""
     return sharding.shard_documents(read_table(spark, folder, "documents"))
@@ -29,6 +44,21 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(read_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.license_report(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the ``benchmark`` table."""
+    return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written to binary token files and found again there."""
     return token_files.token_file_report(read_table(spark, folder, "documents"))
