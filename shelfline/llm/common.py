@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ ARROW_TYPES = {
 }
 
 
+ID_BITS = 1 << 26
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the cluster's shared folder and
     read back, so later steps neither repeat its work nor lose it with an
@@ -55,3 +59,28 @@ def per_text(make: Callable[[], Callable[[str | bytes], tuple]], fields: Sequenc
 def with_fields(df: DataFrame, made: Column, keep: Sequence[str]) -> DataFrame:
     """Columns ``keep`` of ``df`` followed by the fields of struct ``made``."""
     return df.select(*keep, made.alias("made_fields")).select(*keep, "made_fields.*")
+
+
+def split_by_ids(docs: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows whose ``key`` may be among ``ids`` (a table
+    of one long column), and rows for which it is not. Only the first part
+    needs a join with what belongs to ``ids``, so most texts stay in place.
+
+    The ids set bits in a table of fixed size, 8 MB, which every task gets. No
+    id is missed; the more there are, the more other rows join them."""
+    def bit(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("long")), F.lit(ID_BITS))
+
+    words = ids.select(bit(F.col(ids.columns[0])).alias("at")).groupBy(F.expr("at DIV 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(at % 64 AS INT)))").alias("bits"))
+    found = words.toArrow()
+    table = np.zeros(ID_BITS // 64, np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def among(places: pa.Array) -> pa.Array:
+        where = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[where >> 6] >> (where & 63)) & 1 == 1, pa.bool_())
+
+    may = F.arrow_udf(among, "boolean")(bit(F.col(key)))
+    return docs.where(may), docs.where(~may)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import words
-from shelfline.llm.common import stage
+from shelfline.llm.common import split_by_ids, stage
 
 WINDOW_WORDS = 50
 RUN_WORDS = 25
@@ -134,9 +134,11 @@ def kept_words(data: bytes, places: list[int] | None) -> tuple[list[bytes], int]
 def _with_places(docs: DataFrame, key: str, text: str) -> DataFrame:
     data = F.col(text).cast("binary")
     plain = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(data).alias("text_id"), data.alias("data"))
-    places = repeated_windows(plain).withColumnRenamed("doc", "repeat_doc").withColumnRenamed("text_id", "repeat_text")
-    same = (docs[key] == places["repeat_doc"]) & (F.xxhash64(docs[text].cast("binary")) == places["repeat_text"])
-    return docs.join(places, same, "left")
+    places = stage(repeated_windows(plain).withColumnsRenamed({"doc": "repeat_doc", "text_id": "repeat_text"}), "repeats")
+    may, rest = split_by_ids(docs, key, places.select("repeat_doc"))
+    same = (may[key] == places["repeat_doc"]) & (F.xxhash64(may[text].cast("binary")) == places["repeat_text"])
+    none = F.lit(None).cast("array<int>").alias("places")
+    return rest.select(*docs.columns, none).union(may.join(places, same, "left").select(*docs.columns, "places"))
 
 
 def repeat_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,4 +170,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     made = F.arrow_udf(cut, "string")
     found = _with_places(docs, key, text)
-    return found.withColumn(text, made(docs[text].cast("binary"), "places")).select(*docs.columns)
+    return found.withColumn(text, made(F.col(text).cast("binary"), "places")).select(*docs.columns)
