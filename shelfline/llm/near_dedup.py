@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import words
-from shelfline.llm.common import per_text, stage, with_fields
+from shelfline.llm.common import per_text, split_by_ids, stage, with_fields
 from shelfline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
     pairs = placed.select("node", "component", "block", other.alias("other")).select(
         "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = data.join(pairs, data["doc"] == pairs["node"]).select("component", "low", "high", "node", "data")
+    members, _ = split_by_ids(data, "doc", nodes.select("node"))
+    texts = members.join(pairs, members["doc"] == pairs["node"]).select("component", "low", "high", "node", "data")
     links = texts.groupBy("component", "low", "high").applyInArrow(linked_in_block, "a long, b long")
     groups = components(links).withColumnRenamed("component", "least")
 
@@ -176,5 +177,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates of an earlier document:
     of each group the one with the least key stays, unchanged."""
-    dropped = near_duplicates(docs, key, text).where("NOT kept").select(F.col(key).alias("dropped_key")).distinct()
-    return docs.join(dropped, docs[key].eqNullSafe(F.col("dropped_key")), "left_anti")
+    found = near_duplicates(docs, key, text).where("NOT kept").select(F.col(key).alias("dropped_key")).distinct()
+    dropped = stage(found, "near-duplicates")
+    may, rest = split_by_ids(docs, key, dropped)
+    return rest.union(may.join(dropped, may[key].eqNullSafe(F.col("dropped_key")), "left_anti"))
