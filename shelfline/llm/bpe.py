@@ -17,6 +17,8 @@ import hashlib
 import json
 import os
 import re
+import string
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -37,6 +39,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+# Letters, perhaps with a mark after them.
+PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+
+
+def splits_plainly(parts: Tokenizer) -> bool:
+    """Whether the tokenizer lowers A-Z, keeps letters together and cuts off
+    a mark after them. Plain words then need no further look at its rules."""
+    letters = string.ascii_lowercase
+    return all([piece for piece, _ in parts.pre_tokenizer.pre_tokenize_str(
+        parts.normalizer.normalize_str(letters.upper() + letters + mark))] == [letters * 2, mark] for mark in ".,")
+
+
 class Remembered(dict):
     """A dictionary that works missing values out and keeps the recent ones.
 
@@ -72,9 +86,10 @@ class BytePairs:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         strings = self.ids | self.special
         self.strings = [""] * (max(strings.values(), default=-1) + 1)
-        for string, i in strings.items():
-            self.strings[i] = string
+        for token, i in strings.items():
+            self.strings[i] = token
         self.parts = Tokenizer.from_str(source)
+        self.plain = splits_plainly(self.parts)
         self.pieces = Remembered(self.merge)
         self.words = Remembered(self.word)
 
@@ -103,10 +118,13 @@ class BytePairs:
             h = before[i]
             if h >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
                 heappush(heap, rank * size + h)
-        return np.array([self.ids[s] for s in symbols if s in self.ids], "<u4").tobytes()
+        return array("I", [self.ids[s] for s in symbols if s in self.ids]).tobytes()
 
     def word(self, word: bytes) -> bytes:
         """The ids of a run without ASCII white space."""
+        if self.plain and (m := PLAIN_WORD.fullmatch(word)):
+            letters = self.pieces[m[1].lower().decode()]
+            return letters + self.pieces[m[2].decode()] if m[2] else letters
         text, out = word.decode("utf-8", "replace"), []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
