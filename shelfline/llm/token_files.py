@@ -21,6 +21,7 @@ import io
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -33,13 +34,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm import perfect_hash
-from shelfline.llm.bpe import REMEMBERED_WORDS, default_tokenizer
+from shelfline.llm.bpe import PLAIN_WORD, default_tokenizer, splits_plainly
 from shelfline.llm.common import stage
 from shelfline.session import run_folder
 
 FOOTER = struct.Struct("<4sHHIQ")  # mark, bytes of an id, unused, shard number, bytes of the index
 MARK = b"ids1"
 TEXT_SLICE = 1 << 20
+REMEMBERED_WORDS = 700_000
 
 
 class WordEncoder:
@@ -53,17 +55,27 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.words: dict[bytes, bytes] = {}
+        self.plain = splits_plainly(self.tokenizer)
+        self.words: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width`` bytes."""
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        if len(self.words) + len(new) > 2 * REMEMBERED_WORDS:
-            self.words, new = {}, list(set().union(*split))
-        made = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        kind = f"<u{self.width}"
-        self.words.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, made, strict=True))
+        if len(self.words) > REMEMBERED_WORDS:  # words still in use come back from the older half
+            self.words, self.older = {b"": b""}, self.words
+        new = set().union(*split).difference(self.words)
+        known = {w for w in new if w in self.older}
+        self.words.update((w, self.older[w]) for w in known)
+        # A plain word has the ids of its letters in lower case, then of the mark.
+        new -= known
+        plain = {w: (m[1].lower(), m[2]) for w in new if (m := PLAIN_WORD.fullmatch(w))} if self.plain else {}
+        parts = new.difference(plain).union(*plain.values()).difference(self.words) if plain else new
+        parts = list(parts)
+        made = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in parts], add_special_tokens=False)
+        kind = {2: "H", 4: "I"}[self.width]
+        self.words.update((w, array(kind, e.ids).tobytes()) for w, e in zip(parts, made, strict=True))
+        self.words.update((w, self.words[letters] + self.words[mark]) for w, (letters, mark) in plain.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
