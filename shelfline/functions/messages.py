@@ -65,7 +65,9 @@ def restore_number_literal(body: Column, parsed: Column, field: str, has_number:
     value = parsed.try_cast("double")
     candidates = F.filter(
         F.regexp_extract_all(body, F.lit(literal_pattern(field)), 1),
-        lambda lit: lit.try_cast("double") == value,
+        # The parser writes 1.0 for 1.00: a field that reads "1" is no such
+        # number, whatever a nested member of the same name holds.
+        lambda lit: (lit == parsed) | ((lit.try_cast("double") == value) & (lit.try_cast("double").cast("string") == parsed)),
     )
     lit = F.try_element_at(candidates, F.lit(-1))
     restore = has_number & parsed.rlike(r"^-?[0-9]") & lit.isNotNull()

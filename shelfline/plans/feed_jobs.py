@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.functions.rules import channel_ok, decimal_fit_id_ok, fixed_digit_id_ok, price_ok
 from shelfline.operators import reports
@@ -27,7 +28,8 @@ from shelfline.operators.validate import annotate_errors as _annotate_errors
 from shelfline.operators.validate import classify, sql_view_filter as _sql_view_filter
 from shelfline.operators.validate import union_id_rejects as _union_id_rejects
 from shelfline.operators.validate import valid_rows
-from shelfline.sources.tables import read_feed
+from shelfline.schema import FEED_COLUMNS
+from shelfline.sources.tables import read_feed, read_table
 
 
 def current_listing(feed: DataFrame) -> DataFrame:
@@ -167,8 +169,11 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_feed_rows(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of feed rows."""
-    return read_feed(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A seeded sample of feed rows: those whose file, place in it and seed
+    hash into ``fraction`` of the range, however the files are split."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    feed = read_table(spark, folder, "feed_rows")
+    return feed.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*FEED_COLUMNS)
 
 
 def limit_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -35,15 +35,14 @@ def topic_of(folder: str, name: str) -> Topic:
 
 
 def topic_records(spark: SparkSession, folder: str, name: str = JSON_TOPIC) -> DataFrame:
-    """Every record of topic ``name``, spread over the cores for decoding
-    (Kafka splits its offset ranges; a file topic with fewer splits than
-    cores is spread round-robin)."""
+    """Every record of topic ``name``; Kafka splits its offset ranges over the
+    cores for decoding."""
     cores = spark.sparkContext.defaultParallelism
-    return spread(read_topic(spark, topic_of(folder, name), min_partitions=cores), cores)
+    return spread(read_topic(spark, topic_of(folder, name), min_partitions=cores))
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed lines, spread over the cores for decoding."""
+    """The landed lines."""
     return spread(read_table(spark, folder, "landed_lines", ["line"]))
 
 

@@ -50,7 +50,7 @@ def decode_csv_records(lines: DataFrame, line_column: str = "line", columns: Seq
     return lines.where(F.col(line_column) != F.lit("")).select(*csv_record_fields(F.col(line_column), columns))
 
 
-_INT_TEXT = r"\A[+-]?[0-9]{1,10}\z"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -62,7 +62,9 @@ def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     DROPMALFORMED mode does depend on them: with column pruning a count or a
     one-column aggregate would keep lines a full read drops.
     """
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    paths = paths if isinstance(paths, str) else list(paths)
+    bind_record(spark.read.options(**CSV_OPTIONS, header="true").csv(paths), PERSON_SCHEMA)  # fails without its columns
+    lines = spark.read.text(paths)
     return _people_from_lines(lines, "value", skip_header_names=True)
 
 

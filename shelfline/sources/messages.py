@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from shelfline.functions.messages import (
@@ -48,6 +47,18 @@ def line_messages(lines: DataFrame, line_column: str = "line", key: str | None =
     return lines.select(F.lit(key).cast("string").alias("key"), F.col(line_column).alias("value"))
 
 
+def strict_json(body: Column, schema: T.StructType) -> Column:
+    """``body`` parsed as the items of a list, so that text after an object
+    or a second object shows. Only a list of one item is a valid body."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def only_item(items: str) -> Column:
+    """The object of a column made by ``strict_json``, else NULL."""
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def with_json_fields(
     df: DataFrame, value: str, fields: Sequence[str] = FEED_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -66,12 +77,12 @@ def with_json_fields(
     staged = df.select(
         *keep,
         body.alias("__body"),
-        F.from_json(body, schema).alias("__json"),
+        strict_json(body, schema).alias("__json"),
         body.rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
     )
     return staged.select(
         *keep,
-        *[restore_number_literal(F.col("__body"), F.col(f"__json.{f}"), f, F.col("__has_number")).alias(f)
+        *[restore_number_literal(F.col("__body"), only_item("__json")[f], f, F.col("__has_number")).alias(f)
           for f in fields],
     )
 
@@ -97,6 +108,7 @@ def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
     extracted = raw.select(
         "__v",
         F.col("__v").rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
+        strict_json(F.col("__v"), T.StructType([T.StructField(p, T.StringType()) for p in top or ["_"]])).alias("__json"),
         *([F.json_tuple("__v", *top).alias(*[f"__{p}" for p in top])] if top else []),
     )
     cols = []
@@ -105,7 +117,8 @@ def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
             cols.append(restore_number_literal(F.col("__v"), F.col(f"__{p}"), p, F.col("__has_number")).alias(p))
         else:
             cols.append(F.get_json_object("__v", f"$.{p}").alias(p))
-    return extracted.select(*cols)
+    valid = only_item("__json").isNotNull()
+    return extracted.select(*(F.when(valid, c).alias(p) for c, p in zip(cols, paths, strict=True)))
 
 
 def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
@@ -118,9 +131,9 @@ def decode_envelope_lines(lines: DataFrame, line_column: str = "line") -> DataFr
     """Landed JSON-lines envelopes ``{key, value}`` into the key and the
     feed columns of the value's JSON text. Empty lines give nothing; a
     malformed line or a missing value gives NULLs."""
-    envelope = F.from_json(F.col(line_column), ENVELOPE_SCHEMA)
+    envelope = strict_json(F.col(line_column), ENVELOPE_SCHEMA)
     staged = lines.where(F.col(line_column) != F.lit("")).select(envelope.alias("__e"))
-    envelopes = staged.select(F.col("__e.key").alias("key"), F.col("__e.value").alias("__value"))
+    envelopes = staged.select(only_item("__e")["key"].alias("key"), only_item("__e")["value"].alias("__value"))
     return with_json_fields(envelopes, "__value", FEED_COLUMNS, keep=["key"])
 
 

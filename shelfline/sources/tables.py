@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schema import FEED_COLUMNS
 
+DECODE_CONF = "spark.shelfline.decode.partitions"
+
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Table ``name`` from ``folder/name.parquet``; selecting ``columns``
@@ -21,16 +23,9 @@ def read_feed(spark: SparkSession, folder: str, name: str = "feed_rows") -> Data
     return read_table(spark, folder, name, FEED_COLUMNS)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over ``partitions`` tasks (default: the
-    session's default parallelism) when its scan yields fewer splits than
-    that, so CPU-heavy row work such as JSON decoding uses every core. A
-    large input already has more splits than cores and is returned as it is,
-    with no shuffle."""
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    return df if splits >= target else df.repartition(target)
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out over as many tasks as the session setting
+    ``spark.shelfline.decode.partitions`` names, for small files whose rows
+    take long to decode. Unset, ``df`` keeps its splits and nothing moves."""
+    tasks = df.sparkSession.conf.get(DECODE_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df

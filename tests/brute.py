@@ -95,7 +95,7 @@ def people(folder: str) -> list[tuple]:
         if len(rec) != 4:
             continue
         age = rec[3]
-        if age != "" and not re.fullmatch(r"[+-]?[0-9]{1,10}", age):
+        if age != "" and not re.fullmatch(r"[+-]?[0-9]+", age):
             continue
         if age != "" and not -2**31 <= int(age) < 2**31:
             continue

@@ -1,9 +1,8 @@
-"""Small literal cases: each starts from one valid listing row and changes
-only the fields named. All values are made up for the tests."""
+"""Small cases of single rules and whole steps. Every row starts from one
+listing and changes the fields named; all values are made up for the tests."""
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 
 import pytest
@@ -11,140 +10,108 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.dedup import dedup_by_key, latest_per_key
 from shelfline.operators.transform import cast_columns, date_prefix_with_update
-from shelfline.operators.validate import annotate_errors, classify
+from shelfline.operators.validate import FeedCheckError, annotate_errors, classify
+from shelfline.plans.feed_jobs import sample_feed_rows
 from shelfline.schema import FEED_COLUMNS, FEED_SCHEMA
 from shelfline.session import jdbc_url
 from shelfline.sources import jdbc
 from shelfline.sources.csv import read_people_csv
-from shelfline.sources.messages import decode_json_messages, json_messages, read_landed_envelopes
+from shelfline.sources.messages import decode_json_messages, decode_json_paths, json_messages
 from shelfline.sources.topic import file_topic, publish, read_topic
 from tests.conftest import rows_of
 
-BASE = {
-    "product_id": "10266320",
-    "location_id": "1194",
-    "selling_channel": "Cross Over",
-    "prod_description": "made-up description",
-    "retail_price": "207.8262024",
-    "onhand_quantity": "5.798878424473668",
-    "create_date": "2023-07-16-03",
-    "promotion_eligibility": "1",
-}
+LISTING = dict(zip(FEED_COLUMNS, ("40718255", "603", "Store Only", "blue kettle", "34.95", "12.25", "2024-02-09-17", "0"),
+                   strict=True))
 
 
-def row(**changes) -> tuple:
-    values = {**BASE, **changes}
-    return tuple(values[c] for c in FEED_COLUMNS)
+def listing(**changes) -> tuple:
+    return tuple((LISTING | changes)[c] for c in FEED_COLUMNS)
 
 
 def frame(spark, rows):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
-def reasons(spark, rows) -> list:
-    return [r["reason"] for r in classify(frame(spark, rows)).collect()]
+@pytest.mark.parametrize(("column", "good", "bad"), [
+    ("selling_channel", ["Online Only", "Cross Over"], ["Catalogue", "store only", "Store Only ", None]),
+    ("retail_price", ["0.01", "-3", "7e2"], ["0.000", "free", "NaN", None, " "]),
+    ("product_id", ["00000001", "99999999"], ["4071825", "407182550", "4071825x", "+4071825", None]),
+])
+def test_one_rule_decides(spark, column, good, bad):
+    rows = [listing(**{column: v}) for v in [*bad, *good]]
+    assert [r.reason for r in classify(frame(spark, rows)).collect()] == [column] * len(bad) + [None] * len(good)
 
 
-def test_topic_and_database_round_trips(spark, tmp_path):
-    rows = [row(location_id="1194"), row(location_id="1479"), row(location_id="1777", promotion_eligibility="0"),
-            row(location_id="2747")]
-    topic = file_topic("retail_feed_json", str(tmp_path / "topic"))
+def test_the_first_failed_rule_is_the_reason(spark):
+    rows = [listing(product_id="x", retail_price="0"), listing(product_id="x", selling_channel="y"), listing(product_id="x")]
+    assert [r.reason for r in classify(frame(spark, rows)).collect()] == ["retail_price", "selling_channel", "product_id"]
+
+
+def test_the_audit_names_each_failed_value(spark):
+    found, clean = annotate_errors(frame(spark, [listing(selling_channel="Kiosk", product_id="12"), listing()])).collect()
+    assert tuple(found)[8:] == ("Kiosk", "", "12") and tuple(clean)[8:] == ("", "", "")
+
+
+def test_rows_survive_a_topic_and_a_database(spark, tmp_path):
+    rows = [listing(location_id=str(i), prod_description=None if i % 2 else 'a "b"; c') for i in range(7)]
+    topic = file_topic("kettles", str(tmp_path / "topic"))
     publish(json_messages(frame(spark, rows)), topic)
     assert rows_of(decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)) == Counter(rows)
-    jdbc.overwrite_table(frame(spark, rows), jdbc_url(spark), "SMALL_LISTING")
-    assert rows_of(jdbc.read_table(spark, jdbc_url(spark), "SMALL_LISTING")) == Counter(rows)
-
-
-def test_channel_values(spark):
-    channels = ["null", "Others", "Cross", "Online Only", "Store Only", "Cross Over"]
-    got = reasons(spark, [row(selling_channel=c) for c in channels])
-    assert got == ["selling_channel"] * 3 + [None] * 3
-
-
-def test_price_values(spark):
-    prices = ["0", "0.0", "", None, "1.0", "1.1686449"]
-    assert reasons(spark, [row(retail_price=p) for p in prices]) == ["retail_price"] * 4 + [None] * 2
-
-
-def test_id_values(spark):
-    ids = ["8591", "ABCD", "8545ABCD", "87374073", "84679328"]
-    assert reasons(spark, [row(product_id=i) for i in ids]) == ["product_id"] * 3 + [None] * 2
-
-
-def test_dedup_keeps_one_row_per_key(spark):
-    rows = [row(selling_channel="Online Only"), row(selling_channel="Cross Over"),
-            row(location_id="1479"), row(location_id="1479"), row(location_id="1777"), row(location_id="2747")]
-    got = dedup_by_key(frame(spark, rows)).collect()
-    assert len(got) == 4
-    assert {r["selling_channel"] for r in got if r["location_id"] == "1194"} == {"Online Only"}
-
-
-def test_rule_chain(spark):
-    rows = [
-        row(location_id="1194", selling_channel="XYZ"),
-        row(location_id="1479"),
-        row(location_id="1777", selling_channel="ABC"),
-        row(location_id="2747"),
-        row(location_id="1194", retail_price=""),
-        row(location_id="1479", retail_price=None),
-        row(location_id="1777", retail_price="0"),
-        row(product_id="ABCS", location_id="1194"),
-        row(product_id="1026", location_id="1479"),
-        row(location_id="1777"),
-    ]
-    assert reasons(spark, rows) == ["selling_channel", None, "selling_channel", None, "retail_price",
-                                    "retail_price", "retail_price", "product_id", "product_id", None]
-
-
-def test_latest_row_per_key(spark):
-    rows = [row(location_id="1479", create_date="2023-07-16-03"), row(location_id="1479", create_date="2023-07-17-03"),
-            row(location_id="2747", create_date="2023-07-16-03"), row(location_id="2747", create_date="2023-07-16-09")]
-    got = {r["location_id"]: r["create_date"] for r in latest_per_key(frame(spark, rows)).collect()}
-    assert got == {"1479": "2023-07-17-03", "2747": "2023-07-16-09"}
-
-
-def test_audit_keeps_every_row(spark):
-    rows = [row(selling_channel="Something Else"), row(product_id="ABCS"), row(product_id="1026"),
-            row(retail_price=""), row(retail_price=None), row()]
-    got = [tuple(r)[8:] for r in annotate_errors(frame(spark, rows)).collect()]
-    assert got == [("Something Else", "", ""), ("", "", "ABCS"), ("", "", "1026"), ("", "", ""),
-                   ("", None, ""), ("", "", "")]
-
-
-def test_envelopes_over_three_files(spark, tmp_path):
-    rows = [row(location_id=str(1000 + i)) for i in range(5)]
-    envelopes = json_messages(frame(spark, rows)).collect()
-    lines = [json.dumps({"key": e["key"], "value": e["value"]}) for e in envelopes]
-    for i, chunk in enumerate([lines[:2], lines[2:4], lines[4:]]):
-        (tmp_path / f"part-{i}.json").write_text("\n".join(chunk) + "\n")
-    got = read_landed_envelopes(spark, str(tmp_path)).select(*FEED_COLUMNS)
-    assert rows_of(got) == Counter(rows)
-
-
-def test_dates(spark):
-    dates = ["2020-05-22-12", "1345-05-22-12", "2020-34-22-12", "2020-05-22-45", "11"]
-    df = frame(spark, [row(create_date=d) for d in dates])
-    typed = [r["create_date"] for r in cast_columns(df).collect()]
-    assert [d.isoformat() if d else None for d in typed] == ["2020-05-22", "1345-05-22", None, "2020-05-22", None]
-    cut = [r["create_date"] for r in date_prefix_with_update(df).collect()]
-    assert cut == ["2020-05-22", "1345-05-22", "2020-34-22", "2020-05-22", "11"]
-
-
-def test_people_mean_age(spark, tmp_path):
-    ages = [24, 23, 22, 23, 23, 22, 25]
-    text = "firstName,lastName,country,age\n" + "".join(f'"P{i}","L{i}","C{i}",{a}\n' for i, a in enumerate(ages))
-    (tmp_path / "people.csv").write_text(text)
-    people = read_people_csv(spark, str(tmp_path / "people.csv"))
-    assert people.agg(F.avg("age")).first()[0] == pytest.approx(162 / 7)
-
-
-def test_price_and_id_edge_values(spark):
-    prices = {None: "retail_price", "0": "retail_price", "0.0": "retail_price", "0.75": None, "": "retail_price",
-              "n/a": "retail_price", "-5.00": None}
-    assert reasons(spark, [row(retail_price=p) for p in prices]) == list(prices.values())
-    ids = {None: "product_id", "ABCS": "product_id", "1026": "product_id", "123456789": "product_id",
-           "01234567": None, "-1234567": "product_id", "1234.567": "product_id"}
-    assert reasons(spark, [row(product_id=i) for i in ids]) == list(ids.values())
-    assert reasons(spark, [row(selling_channel=None), row(selling_channel=None, retail_price="NaN", product_id="x")]) \
-        == ["selling_channel", "selling_channel"]
-    assert reasons(spark, [row(retail_price="NaN")]) == ["retail_price"]
+    jdbc.overwrite_table(frame(spark, rows), jdbc_url(spark), "KETTLES")
+    assert rows_of(jdbc.read_table(spark, jdbc_url(spark), "KETTLES")) == Counter(rows)
+
+
+def test_a_database_write_leaves_the_tasks_before_it_alone(spark):
+    parts = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        parts.add(1)
+        yield from batches
+
+    df = spark.range(0, 90, 1, 45).mapInArrow(count, "id long")
+    jdbc.overwrite_table(df, jdbc_url(spark), "NUMBERS", num_partitions=3)
+    assert parts.value == 45
+
+
+def test_one_row_of_each_key_stays(spark):
+    rows = [listing(create_date=f"2024-0{m}-01-00", location_id=loc) for m in (3, 5, 4) for loc in ("1", "2", None)]
+    assert dedup_by_key(frame(spark, rows)).count() == 3
+    assert {r.create_date for r in latest_per_key(frame(spark, rows)).collect()} == {"2024-05-01-00"}
+
+
+def test_dates_that_do_and_do_not_exist(spark):
+    rows = frame(spark, [listing(create_date=d) for d in ("2024-02-29-05", "2023-02-29-05", "soon")])
+    assert [str(r.create_date) for r in cast_columns(rows).collect()] == ["2024-02-29", "None", "None"]
+    assert [r.create_date for r in date_prefix_with_update(rows).collect()] == ["2024-02-29", "2023-02-29", "soon"]
+
+
+def test_ages_of_any_length(spark, tmp_path):
+    head, path = "firstName,lastName,country,age\n", tmp_path / "people.csv"
+    path.write_text(head + '"Ida","Moe","Fiji",00000000061\n"Ole","Ruud","Chad",99999999999\n"Una","Py","Mali",+7\n')
+    assert sorted(r.age for r in read_people_csv(spark, str(path)).collect()) == [7, 61]
+    assert read_people_csv(spark, str(path)).agg(F.avg("age")).first()[0] == 34.0
+    path.write_text("firstName,lastName,country\nIda,Moe,Fiji\n")
+    with pytest.raises(FeedCheckError, match="age"):
+        read_people_csv(spark, str(path))
+
+
+def test_malformed_bodies_give_nulls(spark):
+    good = ['{"product_id":"40718255"}', ' {"product_id":40718255} ', '{"product_id":"40718255","x":{"product_id":40718255.0}}']
+    bad = ['{"product_id":"40718255"} etc', '{"product_id":"40718255"}{"product_id":"2"}', "{'product_id':'40718255'}",
+           '{"product_id":NaN}', '{"product_id":"407\n18255"}', '{"product_id":"407', "", "[]"]
+    messages = spark.createDataFrame([(None, v) for v in good + bad], "key string, value string").coalesce(1)
+    expected = ["40718255"] * len(good) + [None] * len(bad)
+    assert [r.product_id for r in decode_json_messages(messages).collect()] == expected
+    assert [r.product_id for r in decode_json_paths(messages, ["product_id"]).collect()] == expected
+
+
+def test_a_sample_does_not_depend_on_the_splits(spark, tmp_path):
+    rows = frame(spark, [listing(location_id=str(i)) for i in range(4000)]).coalesce(1)
+    rows.write.option("parquet.block.size", 4096).parquet(str(tmp_path / "feed_rows.parquet"))
+    first = rows_of(sample_feed_rows(spark, str(tmp_path), 0.1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert rows_of(sample_feed_rows(spark, str(tmp_path), 0.1)) == first
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert 300 < sum(first.values()) < 500

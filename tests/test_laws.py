@@ -21,16 +21,16 @@ from shelfline.sources.messages import decode_json_messages, json_messages
 from tests.conftest import rows_of
 
 # Made-up field values: valid ones next to the odd ones the feed carries.
-IDS = ["10266320", "01234567", "1026", "123456789", "-1234567", "1234.567", "ABCS", " 10266320", "10266320\n",
-       "１０２６６３２０", "", None]
+IDS = ["40718255", "00918273", "4071", "407182559", "-4071825", "4071.825", "KQZ", " 40718255", "40718255\n",
+       "４０７１８２５５", "", None]
 CHANNELS = ["Online Only", "Store Only", "Cross Over", "online only", "Cross  Over", " Store Only", "null", "", None]
-PRICES = ["207.82", "-5.00", "0", "0.0", "", "n/a", "NaN", "Infinity", "1e3", "12,50", "$19.99", " 3.5 ", "1e400", None]
+PRICES = ["34.95", "-5.00", "0", "0.0", "", "n/a", "NaN", "Infinity", "1e3", "12,50", "$19.99", " 3.5 ", "1e400", None]
 TEXT = st.one_of(st.none(), st.sampled_from(["", "a", "b, \"q\"", "line\nbreak", "Ümit ø", "x;y"]))
 ROWS = st.lists(
     st.tuples(
-        st.sampled_from(IDS), st.sampled_from(["1194", "1479", "", None]), st.sampled_from(CHANNELS), TEXT,
-        st.sampled_from(PRICES), st.sampled_from(["5.79", "-3.2", "abc", "1e10", "7.", None]),
-        st.sampled_from(["2023-07-16-03", "2023-07-17-03", "2023-07-16-09", "11", None]),
+        st.sampled_from(IDS), st.sampled_from(["603", "615", "", None]), st.sampled_from(CHANNELS), TEXT,
+        st.sampled_from(PRICES), st.sampled_from(["12.25", "-3.2", "abc", "1e10", "7.", None]),
+        st.sampled_from(["2024-02-09-17", "2024-02-10-17", "2024-02-09-21", "11", None]),
         st.sampled_from(["1", "0", "2", "1.0", " 1", "yes", None]),
     ),
     min_size=0,
@@ -103,7 +103,7 @@ def _plan(df) -> str:
 
 
 def test_plan_shapes(spark, tmp_path):
-    rows = [("10266320", "1194", "Cross Over", "a", "1.0", "2", "2023-07-16-03", "1")] * 3
+    rows = [("40718255", "603", "Cross Over", "a", "1.0", "2", "2024-02-09-17", "1")] * 3
     spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "feed"))
     feed = spark.read.parquet(str(tmp_path / "feed"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -124,12 +124,17 @@ def test_plan_shapes(spark, tmp_path):
     assert "onhand_quantity" not in pruned.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_spread_leaves_wide_scans_alone(spark, tmp_path):
-    from shelfline.sources.tables import spread
+def test_spread_follows_its_setting(spark):
+    from shelfline.sources.tables import DECODE_CONF, spread
+
+    df = spark.range(100)
+    assert spread(df) is df
+    spark.conf.set(DECODE_CONF, "5")
+    try:
+        assert spread(df).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(DECODE_CONF)
 
-    df = spark.range(100).repartition(9)
-    assert spread(df, 4) is df
-    assert spread(df.coalesce(1), 4).rdd.getNumPartitions() == 4
 
 
 @SETTINGS
