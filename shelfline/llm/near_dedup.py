@@ -128,7 +128,10 @@ def families(sketches: DataFrame) -> DataFrame:
     members = sketches.where("set_size > 0 AND doc IS NOT NULL").select("doc", F.explode("bands").alias("band"))
     least = members.groupBy("band").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
     pairs = members.join(least.select("band", "least"), "band").where("doc > least").select("doc", "least").distinct()
-    marks = sketches.where("signature IS NOT NULL AND doc IS NOT NULL").select("doc", "signature").dropDuplicates(["doc"])
+    pairs = stage(pairs, "pairs")
+    signed = sketches.where("signature IS NOT NULL AND doc IS NOT NULL").select("doc", "signature")
+    paired, _ = split_by_ids(signed, "doc", pairs.select("doc").union(pairs.select("least")))
+    marks = paired.dropDuplicates(["doc"])
     similar = F.arrow_udf(agreement, "double")
     checked = pairs.join(marks, "doc").join(
         marks.select(F.col("doc").alias("least"), F.col("signature").alias("least_signature")), "least")
