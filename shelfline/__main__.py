@@ -14,9 +14,14 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import JDBC_URL_CONF
+from shelfline.sources.tables import FEED_CSV_CONF
+from shelfline.sources.topic import KAFKA_SERVERS_CONF, KAFKA_TOPIC_CONF
+
 JOB_MODULES = ("feed_jobs", "message_jobs", "sink_jobs", "stream_jobs")
 
 
@@ -38,14 +43,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--checkpoint-dir", help="shared folder for outputs and checkpoints")
     parser.add_argument("--jdbc-url", help="JDBC URL of the listing database")
+    parser.add_argument("--feed-csv", help="headerless CSV files to read the feed from, one record a line")
+    parser.add_argument("--kafka-servers", help="Kafka brokers; jobs on a topic then use Kafka")
+    parser.add_argument("--topic", help="Kafka topic, if not the job's usual one")
+    parser.add_argument("--tables", help="folder of lasting error and channel tables, for jobs that route rows")
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
+    if args.tables:
+        if "output" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} writes no lasting tables")
+        job = partial(job, output=args.tables)
     spark = SparkSession.builder.appName(f"shelfline {args.job}").getOrCreate()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    if args.jdbc_url:
-        spark.conf.set("spark.shelfline.jdbc.url", args.jdbc_url)
+    settings = {JDBC_URL_CONF: args.jdbc_url, FEED_CSV_CONF: args.feed_csv, KAFKA_SERVERS_CONF: args.kafka_servers,
+                KAFKA_TOPIC_CONF: args.topic}
+    for name, value in settings.items():
+        if value:
+            spark.conf.set(name, value)
     job(spark, args.folder).write.mode("overwrite").format(args.format).save(args.output)
 
 

@@ -199,18 +199,26 @@ def conflicting_channel_keys(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS
 
 def price_changes(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Per key, each valid row whose price differs from the key's previous
-    valid row, ordered by create date text and then the other columns,
-    with the previous price and the change. The window is partitioned by
-    the full business key, so a task holds one listing's history, never a
-    whole product's."""
+    valid row, ordered by create date text and then the other columns, with
+    the previous price and the change.
+
+    Exact repeats never change a price and are dropped first. Each key's
+    history is cut into days: one window compares rows within a day, another
+    compares each day's first row with the last row of the day before. So a
+    task holds one listing's day, or one row for each of its days, however
+    many rows a listing has."""
     keys = list(keys)
-    order = [F.col("create_date").asc_nulls_first(),
-             *[F.col(c).asc_nulls_first() for c in FEED_COLUMNS if c not in keys and c != "create_date"]]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    price = number("retail_price")
-    history = valid.select(*keys, "create_date", "retail_price", F.lag("retail_price").over(w).alias("previous_price"))
-    return (
-        history.where(F.col("previous_price").isNotNull() & (number("retail_price") != number("previous_price")))
-        .select(*keys, "create_date", "previous_price", "retail_price",
-                (price - number("previous_price")).alias("price_change"))
-    )
+    ranking = ["create_date", *[c for c in FEED_COLUMNS if c not in keys and c != "create_date"]]
+    rows = valid.select(*keys, *ranking).distinct().withColumn("__day", F.substring("create_date", 1, 10))
+    day = Window.partitionBy(*keys, "__day").orderBy(*[F.col(c).asc_nulls_first() for c in ranking])
+    within = rows.select(*keys, "create_date", F.lag("retail_price").over(day).alias("previous_price"), "retail_price")
+    # NULLs sort lowest in structs too, so both orders agree.
+    days = rows.groupBy(*keys, "__day").agg(
+        F.min(F.struct(*ranking)).alias("__first"), F.max(F.struct(*ranking)).alias("__last"))
+    history = Window.partitionBy(*keys).orderBy(F.col("__day").asc_nulls_first())
+    between = days.select(*keys, F.col("__first.create_date").alias("create_date"),
+                          F.lag("__last.retail_price").over(history).alias("previous_price"),
+                          F.col("__first.retail_price").alias("retail_price"))
+    change = number("retail_price") - number("previous_price")
+    return (within.unionByName(between).where(F.col("previous_price").isNotNull())
+            .withColumn("price_change", change).where(F.col("price_change") != F.lit(0)))

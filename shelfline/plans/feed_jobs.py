@@ -7,6 +7,7 @@ and so on). Each job returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from shelfline.operators.validate import annotate_errors as _annotate_errors
 from shelfline.operators.validate import classify, sql_view_filter as _sql_view_filter
 from shelfline.operators.validate import union_id_rejects as _union_id_rejects
 from shelfline.operators.validate import valid_rows
-from shelfline.schema import FEED_COLUMNS
+from shelfline.schema import CHANNELS, FEED_COLUMNS
 from shelfline.sources.tables import read_feed, read_table
 
 
@@ -56,9 +57,9 @@ def annotate_errors(spark: SparkSession, folder: str) -> DataFrame:
     return _annotate_errors(read_feed(spark, folder))
 
 
-def rule_allowed_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed row with ``channel_ok``: the channel is an allowed value."""
-    return read_feed(spark, folder).withColumn("channel_ok", channel_ok())
+def rule_allowed_channel(spark: SparkSession, folder: str, allowed: Sequence[str] = CHANNELS) -> DataFrame:
+    """Every feed row with ``channel_ok``: the channel is an ``allowed`` value."""
+    return read_feed(spark, folder).withColumn("channel_ok", channel_ok(allowed=allowed))
 
 
 def rule_nonzero_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +67,9 @@ def rule_nonzero_price(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder).withColumn("price_ok", price_ok())
 
 
-def rule_fixed_digit_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed row with ``id_ok``: the id is exactly 8 ASCII digits."""
-    return read_feed(spark, folder).withColumn("id_ok", fixed_digit_id_ok())
+def rule_fixed_digit_id(spark: SparkSession, folder: str, width: int = 8) -> DataFrame:
+    """Every feed row with ``id_ok``: the id is exactly ``width`` ASCII digits."""
+    return read_feed(spark, folder).withColumn("id_ok", fixed_digit_id_ok(width=width))
 
 
 def rule_decimal_fit_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ lines landed from the topic), ``feed_lines.parquet`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +24,30 @@ from shelfline.session import run_folder
 from shelfline.sources import messages as msg
 from shelfline.sources.csv import decode_csv_records, decode_people_records
 from shelfline.sources.tables import read_feed, read_table, spread
-from shelfline.sources.topic import Topic, file_topic, publish, read_topic
+from shelfline.sources.topic import Topic, file_topic, kafka_topic, publish, read_topic
 
 JSON_TOPIC = "retail_feed_json"
 DELIMITED_TOPIC = "retail_feed_semicolon"
 LINES_TOPIC = "retail_feed_lines"
 
 
-def topic_of(folder: str, name: str) -> Topic:
-    """Topic ``name`` in the folder's message table."""
-    return file_topic(name, f"{folder.rstrip('/')}/topic_messages.parquet")
+def topic_of(spark: SparkSession, folder: str, name: str) -> Topic:
+    """The session's Kafka topic, or without one topic ``name`` in the
+    folder's message table."""
+    return kafka_topic(spark, name) or file_topic(name, f"{folder.rstrip('/')}/topic_messages.parquet")
+
+
+def topic_to_fill(spark: SparkSession, name: str, path: str) -> Topic:
+    """Where a job publishes: the session's Kafka topic, to whose messages it
+    adds, or without one a new file topic at ``path``."""
+    return kafka_topic(spark, name) or file_topic(name, path)
 
 
 def topic_records(spark: SparkSession, folder: str, name: str = JSON_TOPIC) -> DataFrame:
     """Every record of topic ``name``; Kafka splits its offset ranges over the
     cores for decoding."""
     cores = spark.sparkContext.defaultParallelism
-    return spread(read_topic(spark, topic_of(folder, name), min_partitions=cores))
+    return spread(read_topic(spark, topic_of(spark, folder, name), min_partitions=cores))
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +78,7 @@ def decode_json_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_delimited_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Semicolon topic bodies split back into the eight feed columns."""
-    return msg.decode_delimited_messages(read_topic(spark, topic_of(folder, DELIMITED_TOPIC)))
+    return msg.decode_delimited_messages(read_topic(spark, topic_of(spark, folder, DELIMITED_TOPIC)))
 
 
 def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +101,9 @@ def people_age_average(spark: SparkSession, folder: str) -> DataFrame:
     return people_csv_typed(spark, folder).agg(F.avg("age").cast("double").alias("avg_age"))
 
 
-def require_rows_and_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded JSON topic rows, or an error if a column or every row is missing."""
-    return _require(decoded_topic_rows(spark, folder))
+def require_rows_and_columns(spark: SparkSession, folder: str, required: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Decoded JSON topic rows, or an error if a ``required`` column or every row is missing."""
+    return _require(decoded_topic_rows(spark, folder), required)
 
 
 def except_distinct_landed_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +130,7 @@ def topic_partition_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame:
     # Publish to a fresh file topic and read the whole topic back as text.
-    topic = file_topic(name, run_folder(spark, f"topic-{name}"))
+    topic = topic_to_fill(spark, name, run_folder(spark, f"topic-{name}"))
     publish(messages, topic)
     return msg.as_text(read_topic(spark, topic).select("key", "value"))
 
@@ -140,7 +149,7 @@ def publish_consume_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows that do not survive publishing as JSON and decoding back;
     empty when the round trip is exact."""
     feed = read_feed(spark, folder)
-    topic = file_topic(JSON_TOPIC, run_folder(spark, "roundtrip"))
+    topic = topic_to_fill(spark, JSON_TOPIC, run_folder(spark, "roundtrip"))
     publish(msg.json_messages(feed), topic)
     consumed = msg.decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)
     return multiset_diff(feed, consumed, ("only_source", "only_consumed"))

@@ -3,7 +3,9 @@
 Each job writes into a fresh run folder under the shared checkpoint folder
 (or to the database named by ``spark.shelfline.jdbc.url``) and returns the
 rows read back, with a ``target`` column naming the table where a job has
-several outputs.
+several outputs. Jobs with an ``output`` argument can write to lasting tables
+under that folder instead: a further run adds to the error and audit tables
+and replaces all three channel tables, also one that gets no row.
 
 Jobs with several outputs classify their input once and write all tables
 in one pass, partitioned by target, so the source is scanned and validated
@@ -38,12 +40,12 @@ from shelfline.operators.validate import (
     valid_rows,
 )
 from shelfline.plans.message_jobs import landed_lines, topic_records
-from shelfline.schema import AUDIT_TABLE, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA
-from shelfline.session import jdbc_url, run_folder
+from shelfline.schema import AUDIT_TABLE, CHANNEL_TABLES, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA
+from shelfline.session import jdbc_url, job_runs, run_folder
 from shelfline.sources import jdbc
 from shelfline.sources.csv import decode_csv_records, default_names
 from shelfline.sources.messages import decode_envelope_lines, decode_json_messages
-from shelfline.sources.sinks import read_targets, stage, write_table, write_targets
+from shelfline.sources.sinks import read_targets, replace_tables, stage, write_table, write_targets
 from shelfline.sources.tables import read_feed, read_table
 
 _ERROR_COLS = ["error_selling_channel", "error_retail_price", "error_product_id"]
@@ -58,6 +60,24 @@ def _write_and_read(spark: SparkSession, df: DataFrame, root: str, mode: str = "
     return read_targets(spark, root, _schema_of(df)).select(*df.columns)
 
 
+def _route(spark: SparkSession, rows: DataFrame, name: str, output: str | None) -> DataFrame:
+    # A fresh folder takes all tables in one pass. Named tables differ in what
+    # a further run does to them, so the rows are staged and written twice.
+    folder = run_folder(spark, name)
+    if output is None:
+        return _write_and_read(spark, rows, folder)
+    rows = stage(rows, folder)
+    routed = F.col("target").isin(list(CHANNEL_TABLES.values()))
+    write_targets(rows.where(~routed), f"{output}/kept", mode="append")
+    kept = read_targets(spark, f"{output}/kept", _schema_of(rows)).select(*rows.columns)
+    return kept.unionByName(_replace_and_read(spark, rows.where(routed), f"{output}/channels"))
+
+
+def _replace_and_read(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    replace_tables(df, root)
+    return read_targets(spark, root, _schema_of(df)).select(*df.columns)
+
+
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}".upper()
 
@@ -101,10 +121,10 @@ def validate_route_rows(feed: DataFrame) -> DataFrame:
     return rows.withColumn("target", target)
 
 
-def validate_route_channels(spark: SparkSession, folder: str) -> DataFrame:
+def validate_route_channels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine with reasons, dedup valid rows by key and route by
     channel; all four tables read back."""
-    return _write_and_read(spark, validate_route_rows(read_feed(spark, folder)), run_folder(spark, "validate-route"))
+    return _route(spark, validate_route_rows(read_feed(spark, folder)), "validate-route", output)
 
 
 def jdbc_append_rejects(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
@@ -114,16 +134,16 @@ def jdbc_append_rejects(spark: SparkSession, folder: str, runs: int = 2) -> Data
     table = _table_name("ERRORS")
     rejects = classify(read_feed(spark, folder)).where(F.col("reason").isNotNull())
     for _ in range(runs):
-        jdbc.append_table(rejects, url, table)
-    return jdbc.read_table(spark, url, table).select(*FEED_COLUMNS, "reason")
+        jdbc.append_table(rejects, url, table, sliced=True)
+    return jdbc.read_table(spark, url, table, **jdbc.BY_SLICE).select(*FEED_COLUMNS, "reason")
 
 
-def channel_partitioned_files(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+def channel_partitioned_files(spark: SparkSession, folder: str, runs: int | None = None) -> DataFrame:
     """Valid rows, one per key, written to one folder partitioned by
     channel and replaced on every run; read back."""
     root = run_folder(spark, "channel-files")
     survivors = dedup_by_key(valid_rows(read_feed(spark, folder)))
-    for _ in range(runs):
+    for _ in range(runs or job_runs(spark)):
         write_table(survivors, root, mode="overwrite", partition_by=["selling_channel"])
     return spark.read.schema(FEED_SCHEMA).option("basePath", root).parquet(root).select(*FEED_COLUMNS)
 
@@ -131,26 +151,26 @@ def channel_partitioned_files(spark: SparkSession, folder: str, runs: int = 2) -
 # -- databases ----------------------------------------------------------------
 
 
-def jdbc_roundtrip(spark: SparkSession, folder: str, runs: int = 2, predicates: list[str] | None = None) -> DataFrame:
+def jdbc_roundtrip(spark: SparkSession, folder: str, runs: int | None = None) -> DataFrame:
     """The listing table overwritten into the database ``runs`` times and
-    read back whole (in parallel with ``predicates``, such as
-    ``jdbc.text_range_predicates("product_id", jdbc.PRODUCT_ID_BOUNDARIES)``)."""
+    read back whole."""
     url = jdbc_url(spark)
     table = _table_name("LISTING")
     listing = read_table(spark, folder, "listing_snapshot", FEED_COLUMNS)
-    for _ in range(runs):
-        jdbc.overwrite_table(listing, url, table)
-    return jdbc.read_table(spark, url, table, predicates=predicates).select(*FEED_COLUMNS)
+    for _ in range(runs or job_runs(spark)):
+        jdbc.overwrite_table(listing, url, table, sliced=True)
+    return jdbc.read_table(spark, url, table, **jdbc.BY_SLICE).select(*FEED_COLUMNS)
 
 
 def backfill_update_date(
-    spark: SparkSession, url: str, source_table: str, target_table: str, predicates: list[str] | None = None
+    spark: SparkSession, url: str, source_table: str, target_table: str, **split
 ) -> DataFrame:
     """Copy a listing table into a new table with ``update_date`` added,
-    then read the new table back; ``predicates`` read both in parallel."""
-    listing = jdbc.read_table(spark, url, source_table, predicates=predicates)
-    jdbc.overwrite_table(add_update_date(listing.select(*FEED_COLUMNS)), url, target_table)
-    return jdbc.read_table(spark, url, target_table, predicates=predicates).select(*FEED_COLUMNS, "update_date")
+    then read the new table back. ``split`` is what ``jdbc.read_table`` takes
+    to read the source in parallel: a partition column or ``predicates``."""
+    listing = jdbc.read_table(spark, url, source_table, **split)
+    jdbc.overwrite_table(add_update_date(listing.select(*FEED_COLUMNS)), url, target_table, sliced=True)
+    return jdbc.read_table(spark, url, target_table, **jdbc.BY_SLICE).select(*FEED_COLUMNS, "update_date")
 
 
 def csv_to_table_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +179,8 @@ def csv_to_table_load(spark: SparkSession, folder: str) -> DataFrame:
     url = jdbc_url(spark)
     table = _table_name("RAW_FEED")
     records = decode_csv_records(read_table(spark, folder, "feed_lines", ["line"]), columns=default_names(8))
-    jdbc.overwrite_table(records, url, table)
-    return jdbc.read_table(spark, url, table).select(*default_names(8))
+    jdbc.overwrite_table(records, url, table, sliced=True)
+    return jdbc.read_table(spark, url, table, **jdbc.BY_SLICE).select(*default_names(8))
 
 
 # -- topic snapshot jobs ----------------------------------------------------------
@@ -179,13 +199,13 @@ def dedup_then_validate_rows(snapshot: DataFrame, staging: str | None = None) ->
     return rejects, valid.withColumn("target", channel_target())
 
 
-def dedup_then_validate_normalise(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_then_validate_normalise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Topic snapshot, dedup first, then validate, quarantine (appended to
     the error table), normalise and route (channel tables overwritten)."""
     root = run_folder(spark, "dedup-first")
     rejects, valid = dedup_then_validate_rows(topic_snapshot(spark, folder), f"{root}/deduplicated")
-    write_table(rejects, f"{root}/{ERROR_TABLE}", mode="append")
-    return _write_and_read(spark, valid, f"{root}/channels")
+    write_table(rejects, f"{output or root}/{ERROR_TABLE}", mode="append")
+    return _replace_and_read(spark, valid, f"{output or root}/channels")
 
 
 def validate_flag_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -197,13 +217,13 @@ def validate_flag_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rejects, valid.withColumn("target", channel_target())
 
 
-def validate_flag_route(spark: SparkSession, folder: str) -> DataFrame:
+def validate_flag_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Topic snapshot validated, rejects quarantined, flag as boolean,
     valid rows routed by channel without dedup."""
     root = run_folder(spark, "flag-route")
     rejects, valid = validate_flag_rows(stage(topic_snapshot(spark, folder), f"{root}/snapshot"))
-    write_table(rejects, f"{root}/{ERROR_TABLE}", mode="overwrite")
-    return _write_and_read(spark, valid, f"{root}/channels")
+    write_table(rejects, f"{output or root}/{ERROR_TABLE}", mode="append")
+    return _replace_and_read(spark, valid, f"{output or root}/channels")
 
 
 def typed_wide_rows(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -235,12 +255,12 @@ def audit_latest_rows(snapshot: DataFrame) -> DataFrame:
     return audit.unionByName(latest)
 
 
-def audit_latest_route(spark: SparkSession, folder: str) -> DataFrame:
+def audit_latest_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Audit of every consumed row, then the latest valid row per key
     routed by channel; all tables read back."""
     root = run_folder(spark, "audit")
     snapshot = stage(topic_snapshot(spark, folder), f"{root}/snapshot")
-    return _write_and_read(spark, audit_latest_rows(snapshot), f"{root}/tables")
+    return _route(spark, audit_latest_rows(snapshot), "audit-tables", output)
 
 
 # -- landed files -------------------------------------------------------------------

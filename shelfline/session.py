@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 JDBC_URL_CONF = "spark.shelfline.jdbc.url"
+RUNS_CONF = "spark.shelfline.job.runs"
+MOST_PARTITIONS = 50_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,18 +43,27 @@ def jdbc_url(spark: SparkSession) -> str:
     return url
 
 
+def job_runs(spark: SparkSession) -> int:
+    """How many times in a row a restartable job runs: once, unless
+    ``spark.shelfline.job.runs`` asks for more to prove that a restart
+    neither loses nor repeats anything."""
+    return int(spark.conf.get(RUNS_CONF, None) or 1)
+
+
 def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, state_partitions: int = 2000) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
     Batch shuffles start with one partition per ``partition_bytes`` of
     input and adaptive execution coalesces them to that size after each
-    stage, so a 100 TB feed gets about 400,000 initial partitions and a
-    small one stays small; skewed partitions are split; scans read splits of
-    the same size. Streams do not use adaptive execution: their shuffles,
+    stage; skewed partitions are split; scans read splits of the same size.
+    Above ``MOST_PARTITIONS`` partitions they grow instead (2 GB each for a
+    100 TB feed): the driver keeps a record of every map task's output for
+    every partition, and tasks spill what does not fit in memory. Streams do not use adaptive execution: their shuffles,
     and the number of state stores, come from ``spark.sql.shuffle.partitions``
     when a stream first starts, set here to ``state_partitions``, with the
     state kept in RocksDB on disk.
     """
+    partition_bytes = max(partition_bytes, -(-input_bytes // MOST_PARTITIONS))
     partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",

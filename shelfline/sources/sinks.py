@@ -25,6 +25,13 @@ def write_targets(df: DataFrame, root: str, target_col: str = "target", mode: st
     writer.parquet(root)
 
 
+def replace_tables(df: DataFrame, root: str, target_col: str = "target") -> None:
+    """Replace all tables under ``root`` by the rows of ``df``: a table that
+    gets no row is empty afterwards."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(target_col).parquet(root))
+
+
 def read_targets(
     spark: SparkSession,
     root: str,

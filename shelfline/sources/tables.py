@@ -1,4 +1,4 @@
-"""Parquet tables of the feed, read by name from a folder."""
+"""Tables of the feed, read by name from a folder."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schema import FEED_COLUMNS
+from shelfline.sources.csv import read_feed_csv
 
 DECODE_CONF = "spark.shelfline.decode.partitions"
+FEED_CSV_CONF = "spark.shelfline.feed.csv"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -19,7 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 
 
 def read_feed(spark: SparkSession, folder: str, name: str = "feed_rows") -> DataFrame:
-    """The feed as eight text columns."""
+    """The feed as eight text columns: from the headerless CSV files, one
+    record a line, that ``spark.shelfline.feed.csv`` names, else from the
+    Parquet table in ``folder``."""
+    if files := spark.conf.get(FEED_CSV_CONF, None):
+        return read_feed_csv(spark, files, multi_line=False)
     return read_table(spark, folder, name, FEED_COLUMNS)
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from shelfline.schema import MESSAGE_SCHEMA
 
+KAFKA_SERVERS_CONF = "spark.shelfline.kafka.servers"
+KAFKA_TOPIC_CONF = "spark.shelfline.kafka.topic"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -48,6 +51,50 @@ def file_topic(name: str, path: str, records_per_file: int | None = None, partit
     return Topic(name=name, format="parquet", path=path, records_per_file=records_per_file, partitions=partitions)
 
 
+def kafka_topic(spark: SparkSession, name: str) -> Topic | None:
+    """The Kafka topic that the session names: its brokers in
+    ``spark.shelfline.kafka.servers`` and, unless it is ``name``, the topic in
+    ``spark.shelfline.kafka.topic``. None without brokers."""
+    servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
+    if not servers:
+        return None
+    return Topic(spark.conf.get(KAFKA_TOPIC_CONF, None) or name, options={"kafka.bootstrap.servers": servers})
+
+
+def kafka_write_options(topic: Topic) -> dict[str, str]:
+    """Options of Spark's Kafka sink for a topic."""
+    return {**topic.options, "topic": topic.name}
+
+
+def kafka_batch_options(topic: Topic, min_partitions: int | None = None) -> dict[str, str]:
+    """Options that read a whole Kafka topic once."""
+    options = {**topic.options, "subscribe": topic.name, "startingOffsets": "earliest", "endingOffsets": "latest"}
+    return options | ({"minPartitions": str(min_partitions)} if min_partitions else {})
+
+
+def kafka_stream_options(
+    topic: Topic,
+    max_messages_per_batch: int | None = None,
+    starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = True,
+    min_partitions: int | None = None,
+    include_headers: bool = False,
+) -> dict[str, str]:
+    """Options that subscribe to a Kafka topic as a stream."""
+    options = {
+        **topic.options,
+        "subscribe": topic.name,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+        "includeHeaders": str(include_headers).lower(),
+    }
+    if max_messages_per_batch:
+        options["maxOffsetsPerTrigger"] = str(max_messages_per_batch)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
+
+
 def _as_binary(c: str) -> F.Column:
     return F.col(c).cast("binary")
 
@@ -60,7 +107,7 @@ def publish(messages: DataFrame, topic: Topic) -> None:
     """
     if not topic.is_file:
         (messages.select(_as_binary("key").alias("key"), _as_binary("value").alias("value"))
-         .write.format("kafka").options(**topic.options).option("topic", topic.name).save())
+         .write.format("kafka").options(**kafka_write_options(topic)).save())
         return
     records = messages.select(
         _as_binary("key").alias("key"),
@@ -96,14 +143,7 @@ def read_topic(spark: SparkSession, topic: Topic, min_partitions: int | None = N
     kept, so a rerun reads all of them again. On Kafka, ``min_partitions``
     splits offset ranges over at least that many tasks, with no shuffle."""
     if not topic.is_file:
-        reader = (
-            spark.read.format("kafka").options(**topic.options)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest").option("endingOffsets", "latest")
-        )
-        if min_partitions:
-            reader = reader.option("minPartitions", min_partitions)
-        return reader.load()
+        return spark.read.format("kafka").options(**kafka_batch_options(topic, min_partitions)).load()
     path, opts = _file_reader_path(topic.path)
     df = spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(path)
     return df.where(F.col("topic") == F.lit(topic.name))
@@ -129,18 +169,9 @@ def read_topic_stream(
     repartitioned round-robin. ``include_headers`` adds Kafka record headers.
     """
     if not topic.is_file:
-        reader = (
-            spark.readStream.format("kafka").options(**topic.options)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", str(fail_on_data_loss).lower())
-            .option("includeHeaders", str(include_headers).lower())
-        )
-        if max_messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", max_messages_per_batch)
-        if min_partitions:
-            reader = reader.option("minPartitions", min_partitions)
-        return reader.load()
+        options = kafka_stream_options(topic, max_messages_per_batch, starting_offsets, fail_on_data_loss,
+                                       min_partitions, include_headers)
+        return spark.readStream.format("kafka").options(**options).load()
     path, opts = _file_reader_path(topic.path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
     if max_messages_per_batch:

@@ -38,6 +38,7 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     if not session.conf.get("spark.shelfline.jdbc.url", None):
         session.conf.set("spark.shelfline.jdbc.url", "jdbc:derby:memory:shelfline_tests;create=true")
+    session.conf.set("spark.shelfline.job.runs", "2")  # restartable jobs show that a restart changes nothing
     yield session
     session.stop()
 

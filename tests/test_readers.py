@@ -99,7 +99,7 @@ def test_scale_settings_grow_with_the_input():
 
     small, large = scale_settings(10 << 20), scale_settings(100 << 40)
     assert small["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
-    assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 409600
+    assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 50_000
     assert large["spark.sql.shuffle.partitions"] == "2000"
 
 
@@ -115,6 +115,63 @@ def test_command_line_runs_a_job(spark, tmp_path):
         find_job("no_such_job")
 
 
+def test_command_line_reads_csv_files_and_keeps_lasting_tables(spark, tmp_path):
+    from shelfline.__main__ import main
+    from shelfline.sources.tables import FEED_CSV_CONF
+
+    # Made-up feed lines.
+    first = ['50817264,88,Store Only,"lamp, brass",14.5,3,2023-05-02-07,1', "50817265,88,Online Only,rug,80,1,2023-05-02-08,0",
+             "77,88,Online Only,rug,80,1,2023-05-02-08,0"]
+    second = ["50817266,90,Online Only,vase,9,1,2023-05-03-08,0", "78,88,Store Only,rug,80,1,2023-05-02-08,0"]
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    try:
+        for name, lines in (("a", first), ("b", second)):
+            (tmp_path / name).mkdir()
+            (tmp_path / name / "feed.csv").write_text("\n".join(lines) + "\n")
+            main(["validate_route_channels", "unused", out, "--feed-csv", str(tmp_path / name), "--tables", tables])
+    finally:
+        spark.conf.unset(FEED_CSV_CONF)
+    rows = {(r["target"], r["product_id"]) for r in spark.read.parquet(out).collect()}
+    assert rows == {("online_products", "50817266"), ("error_table", "77"), ("error_table", "78")}
+    with pytest.raises(SystemExit):
+        main(["stage_row_counts", "unused", out, "--tables", tables])
+
+
+def test_kafka_options(spark):
+    from shelfline.plans.message_jobs import topic_of, topic_to_fill
+    from shelfline.sources import topic as topics
+
+    assert topic_of(spark, "feed", "prices").is_file
+    spark.conf.set(topics.KAFKA_SERVERS_CONF, "broker:9092")
+    try:
+        assert topic_of(spark, "feed", "prices").name == "prices"
+        spark.conf.set(topics.KAFKA_TOPIC_CONF, "shop-prices")
+        topic = topic_of(spark, "feed", "prices")
+        assert topic == topic_to_fill(spark, "prices", "unused")
+    finally:
+        spark.conf.unset(topics.KAFKA_SERVERS_CONF)
+        spark.conf.unset(topics.KAFKA_TOPIC_CONF)
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    assert topics.kafka_write_options(topic) == servers | {"topic": "shop-prices"}
+    assert topics.kafka_batch_options(topic, 12) == servers | {
+        "subscribe": "shop-prices", "startingOffsets": "earliest", "endingOffsets": "latest", "minPartitions": "12"}
+    assert topics.kafka_stream_options(topic, max_messages_per_batch=500, include_headers=True) == servers | {
+        "subscribe": "shop-prices", "startingOffsets": "earliest", "failOnDataLoss": "true", "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "500"}
+
+
+def test_restartable_jobs_run_once_unless_asked(spark):
+    from shelfline.session import RUNS_CONF, job_runs
+
+    asked = spark.conf.get(RUNS_CONF)
+    spark.conf.unset(RUNS_CONF)
+    try:
+        assert job_runs(spark) == 1
+    finally:
+        spark.conf.set(RUNS_CONF, asked)
+    assert job_runs(spark) == int(asked)
+
+
 def test_text_range_predicates_cover_every_row_once():
     import duckdb
 

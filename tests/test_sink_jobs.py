@@ -59,8 +59,10 @@ def test_landed_json_to_table(spark, folder):
 def test_backfill_reads_the_database_table(spark):
     folder = data_dir("sf0.01")
     url = jdbc_url(spark)
-    jdbc.overwrite_table(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS), url, "BACKFILL_SOURCE")
-    out = sink_jobs.backfill_update_date(spark, url, "BACKFILL_SOURCE", "BACKFILL_TARGET")
+    jdbc.overwrite_table(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS), url, "BACKFILL_SOURCE",
+                         sliced=True)
+    out = sink_jobs.backfill_update_date(spark, url, "BACKFILL_SOURCE", "BACKFILL_TARGET", **jdbc.BY_SLICE)
+    assert out.rdd.getNumPartitions() > 1
     assert_same_rows(out, sink_sql.LISTING_BACKFILL_UPDATE_DATE_SQL, folder, ("listing_snapshot",))
 
 
@@ -83,3 +85,46 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
     once = rows_of(store.read(spark))
     store.upsert(spark, updates, str(tmp_path / "staging-2"))
     assert rows_of(store.read(spark)) == once
+
+
+def test_a_bucket_is_merged_by_several_tasks(spark, tmp_path):
+    import re
+
+    from shelfline.operators.merge import ListingStore
+
+    folder = data_dir("sf0.001")
+    store = ListingStore(str(tmp_path / "store"), buckets=2)
+    store.create(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS))
+    updates = sink_jobs.labelled_valid_feed(read_table(spark, folder, "feed_rows", FEED_COLUMNS))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these rows would fit one task
+    try:
+        store.upsert(spark, updates, str(tmp_path / "staging"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = (tmp_path / "staging" / "buckets").glob("*/*.parquet")
+    assert len({re.match(r"part-(\d+)", f.name)[1] for f in files}) > 2
+
+
+@pytest.mark.parametrize("job", [sink_jobs.dedup_then_validate_normalise, sink_jobs.validate_flag_route,
+                                 sink_jobs.audit_latest_route], ids=lambda job: job.__name__)
+def test_lasting_tables(spark, tmp_path, job):
+    import json
+
+    from shelfline.sources.topic import file_topic, publish
+
+    def row(product, channel):  # made up for the test
+        return json.dumps(dict(zip(FEED_COLUMNS, [product, "61", channel, "stool", "31.5", "2", "2023-08-09-10", "0"],
+                                   strict=True)))
+
+    output = str(tmp_path / "tables")
+    for name, rows in (("a", [("60718293", "Store Only"), ("60718294", "Online Only"), ("5", "Store Only")]),
+                       ("b", [("60718295", "Online Only"), ("6", "Store Only")])):
+        messages = spark.createDataFrame([(f"[{p}]", row(p, c)) for p, c in rows], "key string, value string")
+        publish(messages, file_topic("retail_feed_json", str(tmp_path / name / "topic_messages.parquet")))
+        held = job(spark, str(tmp_path / name), output=output)
+    routed = held.where("target <> 'audit_table'").select("target", "product_id").collect()
+    assert [tuple(r) for r in routed] == [("online_products", "60718295")]
+    if job is sink_jobs.audit_latest_route:
+        assert held.where("target = 'audit_table'").count() == 5
+    else:
+        assert {r["product_id"] for r in spark.read.parquet(f"{output}/error_table").collect()} == {"5", "6"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.compare import multiset_diff
 from shelfline.operators.dedup import dedup_by_key, latest_per_key
 from shelfline.operators.merge import listing_changes
-from shelfline.operators.reports import heavy_products
+from shelfline.operators.reports import heavy_products, price_changes
 from shelfline.schema import FEED_COLUMNS
 
 ROWS = 90_000
@@ -55,3 +55,11 @@ def test_hot_key_diff_and_changes_are_exact(spark):
 def test_hot_product_share(spark):
     got = {r["product_id"]: r["est_share"] for r in heavy_products(hot_feed(spark)).collect()}
     assert list(got) == ["97310452"] and abs(got["97310452"] - 1 / 3) < 1e-9
+
+
+def test_hot_key_price_changes_are_exact(spark):
+    got = price_changes(hot_feed(spark)).collect()
+    history = sorted(set(hot_rows()), key=lambda r: (r[4], r))
+    expected = {(b[4], a[2], b[2]) for a, b in zip(history, history[1:], strict=False) if a[2] != b[2]}
+    assert {(r["create_date"], r["previous_price"], r["retail_price"]) for r in got} == expected
+    assert len(got) == len(expected)
