@@ -7,8 +7,9 @@ similarity of at least 0.75, and a group is everything that links connect.
    51 bands of five. Two sets at 0.75 share at least one band in all but one
    case in a million.
 2. In each band, documents with the same five minima are linked to the one
-   with the least id. Links whose signatures agree too little are dropped;
-   connected components of the others are families, in which all links lie.
+   with the least id, if their signatures agree enough. Those that are not
+   close to it are also compared with each other. Connected components of
+   these links are families, in which all links of step 3 lie.
 3. Within a family, full sets decide which documents are linked. Copies of one
    set take part once. A large family is cut into blocks and every two blocks
    are compared, so that no task holds more than two. Only a forest of each
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import words
@@ -33,8 +34,13 @@ from shelfline.llm.components import components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, BAND_ROWS = 51, 5
+# Signatures of two sets at 0.75 agree to 0.6 or more in all but one case in ten million.
+PAIR_SIMILARITY = 0.6
 FAMILY_SIMILARITY = 0.4
+# Whatever forms a pair with a document this close to a third one is itself linked to that one.
+CLOSE_SIMILARITY = 1 + FAMILY_SIMILARITY - PAIR_SIMILARITY
 BLOCK_SHINGLES = 1 << 20
+BLOCK_SIGNATURES = 1 << 12
 
 _random = np.random.default_rng(2)
 FACTORS = _random.integers(0, 1 << 32, (BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -73,12 +79,45 @@ def sketch(data: bytes) -> tuple:
         low.astype(np.uint8).tobytes()
 
 
+def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarities that rows of signatures estimate."""
+    share = np.count_nonzero(left == right, axis=1) / (BANDS * BAND_ROWS)
+    return (share - 1 / 256) / (1 - 1 / 256)  # bytes also agree by chance
+
+
+def signature_rows(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
+
+
 def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """The similarity that two signatures estimate."""
-    size = BANDS * BAND_ROWS
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, size) for x in (left, right))
-    share = (a == b).mean(axis=1)
-    return pa.array((share - 1 / 256) / (1 - 1 / 256), pa.float64())  # bytes also agree by chance
+    return pa.array(estimate(signature_rows(left), signature_rows(right)), pa.float64())
+
+
+def alike(ids: np.ndarray, signatures: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what the signatures' pairs connect."""
+    open_, links, reached = np.arange(len(ids)), [], []
+    while len(open_):
+        if reached:
+            at = reached.pop()
+        else:
+            at, open_ = int(open_[0]), open_[1:]
+        linked = estimate(signatures[open_], signatures[at]) >= PAIR_SIMILARITY
+        if linked.any():
+            links += [(int(ids[at]), int(ids[i])) for i in open_[linked]]
+            reached += open_[linked].tolist()
+            open_ = open_[~linked]
+    return links
+
+
+def alike_in_bands(groups: pa.Array) -> pa.Array:
+    """The links within each list of ids and signatures."""
+    out = []
+    for group in groups:
+        members = group.values
+        links = alike(members.field("node").to_numpy(), signature_rows(members.field("signature")))
+        out.append([{"a": a, "b": b} for a, b in links])
+    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
 def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -122,21 +161,38 @@ def linked_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def families(sketches: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of documents that share bands, by way of the
-    least document of each band value."""
-    members = sketches.where("set_size > 0 AND doc IS NOT NULL").select("doc", F.explode("bands").alias("band"))
-    least = members.groupBy("band").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
-    pairs = members.join(least.select("band", "least"), "band").where("doc > least").select("doc", "least").distinct()
-    pairs = stage(pairs, "pairs")
-    signed = sketches.where("signature IS NOT NULL AND doc IS NOT NULL").select("doc", "signature")
-    paired, _ = split_by_ids(signed, "doc", pairs.select("doc").union(pairs.select("least")))
-    marks = paired.dropDuplicates(["doc"])
+def block_pairs(blocks: Column, block: Column) -> Column:
+    """The ``low`` and ``high`` of every two of ``blocks`` blocks that hold a
+    member of ``block``; a single block is compared with itself."""
+    others = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), blocks - 1), block))
+    return F.transform(others, lambda other: F.struct(
+        F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
+
+
+def families(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of sets that share bands and look alike."""
+    members = sets.select("node", F.explode("bands").alias("band"))
+    least = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    pairs = stage(members.join(least.select("band", "least"), "band").where("node > least").groupBy("node", "least").agg(
+        F.collect_set("band").alias("shared")), "pairs")
+    signed, _ = split_by_ids(sets.select("node", "signature"), "node", pairs.select("node").union(pairs.select("least")))
+    marks = signed.dropDuplicates(["node"])
     similar = F.arrow_udf(agreement, "double")
-    checked = pairs.join(marks, "doc").join(
-        marks.select(F.col("doc").alias("least"), F.col("signature").alias("least_signature")), "least")
-    return components(checked.where(similar("signature", "least_signature") >= FAMILY_SIMILARITY).select(
-        F.col("doc").alias("a"), F.col("least").alias("b")))
+    checked = stage(pairs.join(marks, "node").join(
+        marks.select(F.col("node").alias("least"), F.col("signature").alias("least_signature")), "least").select(
+        "node", "least", "shared", similar("signature", "least_signature").alias("share")), "checked-pairs")
+
+    # What is not close to the least of its band can still pair with others there.
+    others = checked.where(F.col("share") < CLOSE_SIMILARITY).select("node", F.explode("shared").alias("band"))
+    sizes = others.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("blocks"),
+                                       F.count("*").alias("n")).where("n > 1")
+    placed = others.join(sizes, "band").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    compared = placed.select("node", "band", F.inline(block_pairs(F.col("blocks"), F.col("block")))).join(
+        marks, "node").groupBy("band", "low", "high").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
+    found = F.arrow_udf(alike_in_bands, "array<struct<a: long, b: long>>")
+    return components(checked.where(F.col("share") >= FAMILY_SIMILARITY).select(
+        F.col("node").alias("a"), F.col("least").alias("b")).union(compared.select(F.inline(found("members")))))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,27 +207,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     made = per_text(lambda: sketch, [("set_size", "long"), ("set_id", "binary"), ("bands", "array<long>"),
                                      ("signature", "binary")], as_bytes=True)
     sketches = stage(with_fields(data, made(F.col("data")), ["doc"]), "sketches")
-    sets = sketches.where("set_size > 0").groupBy("set_id").agg(F.min("doc").alias("node"))
-
     # One document of each set, with its family, goes on to the comparison.
-    family = families(sketches)
+    sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
+        F.col("doc").alias("node"), "set_size", "bands", "signature")).alias("least")).select("set_id", "least.*"), "sets")
+    family = families(sets)
     heads = family.select(F.col("component").alias("node"), "component").distinct()
-    nodes = sketches.where("set_size > 0").select("doc", "set_id", "set_size").distinct().join(
-        sets, "set_id").where("doc = node").select("node", "set_size").join(family.union(heads), "node")
-    nodes = stage(nodes, "families")
+    nodes = stage(sets.select("node", "set_size").join(family.union(heads), "node"), "families")
     blocks = nodes.groupBy("component").agg(
         F.ceil(F.sum("set_size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     placed = nodes.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))))
-    pairs = placed.select("node", "component", "block", other.alias("other")).select(
-        "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    pairs = placed.select("node", "component", F.inline(block_pairs(F.col("blocks"), F.col("block"))))
     members, _ = split_by_ids(data, "doc", nodes.select("node"))
     texts = members.join(pairs, members["doc"] == pairs["node"]).select("component", "low", "high", "node", "data")
     links = texts.groupBy("component", "low", "high").applyInArrow(linked_in_block, "a long, b long")
     groups = components(links).withColumnRenamed("component", "least")
 
-    return sketches.select("doc", "set_size", "set_id").join(sets, "set_id", "left").join(groups, "node", "left").select(
+    return sketches.select("doc", "set_size", "set_id").join(
+        sets.select("set_id", "node"), "set_id", "left").join(groups, "node", "left").select(
         F.col("doc").alias(key), F.col("set_size").alias("n_shingles"),
         F.coalesce("least", "node", "doc").alias("component_id")).withColumn(
         "kept", F.col(key).eqNullSafe(F.col("component_id")))

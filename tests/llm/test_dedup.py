@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 from tests.llm.samples import SCHEMA, odd_rows, prose
 
 from shelfline.llm import near_dedup, sharding, substring_dedup
@@ -53,6 +54,26 @@ def test_near_duplicate_groups(spark, monkeypatch):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def band_fillers(words: list[str]) -> list[str]:
+    """For each band, a short text with the same minima as ``words``."""
+    grams = [" ".join(words[i:i + 5]) for i in range(len(words) - 4)]
+    least = np.array([near_dedup.minima(near_dedup.shingles(g.encode())) for g in grams]).argmin(axis=0)
+    return [" ".join(grams[i] for i in dict.fromkeys(band)) for band in least.reshape(near_dedup.BANDS, -1).tolist()]
+
+
+def test_near_duplicates_meet_behind_unlike_documents(spark, monkeypatch):
+    first = prose(40, 400)
+    second = [w if i % 80 else "other" for i, w in enumerate(first)]
+    texts = [*band_fillers(first), " ".join(first), " ".join(second)]
+    rows = [(i, text, i, "v") for i, text in enumerate(texts)]
+    groups = expected_groups(rows)
+    assert groups[len(rows) - 1] == len(rows) - 2
+    for block in (near_dedup.BLOCK_SIGNATURES, 1):  # one block a band, then several
+        monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", block)
+        found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r.doc_id: r.component_id for r in found} == groups
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
