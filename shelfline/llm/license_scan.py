@@ -1,10 +1,10 @@
 """Licence notices in texts, by a positional index of rare licence words.
 
 The templates below are indexed by word and position. Each text is reduced to
-its licence words with their places; of these, the words that occur in the
-fewest documents are looked up first. Postings that agree on where a template
-would start make a candidate, which counts once all words of the template's
-key phrase stand at their places.
+its licence words with their places. Of each template's key phrase, the words
+that occur in the fewest documents are looked up. Where they agree on the place
+at which the template would start, it is a candidate, which counts once all
+words of the key phrase stand at their places.
 
 Everything is built-in Spark functions, and only licence words are shuffled.
 """
@@ -42,7 +42,7 @@ TEMPLATES = (
 )
 # Words too common in any text to be worth a place in the index.
 COMMON = frozenset("a and any are as by can for in is it may not of or that the this to use with you".split())
-RARE_WORDS = 8
+LOOKUPS = 2  # words of each template's key phrase
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -95,17 +95,17 @@ def license_report(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # How many documents hold each licence word: a row for each word of the vocabulary at most.
     frequency = dict(found.select(F.explode(F.array_distinct(F.transform("places", lambda p: p["word"]))).alias("w"))
                      .groupBy("w").count().collect())
-    rank = {word: i for i, word in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-    postings = spark.createDataFrame(
-        [(*row, rank.get(row[3], len(rank))) for row in index],
-        "template int, label string, position long, word string, is_key boolean, rarity int")
+    rarest: dict[int, list] = {}
+    for template, _, position, word, is_key in sorted(index, key=lambda row: (frequency.get(row[3], 0), row[2])):
+        if is_key and len(rarest.setdefault(template, [])) < LOOKUPS:
+            rarest[template].append((template, position, word))
+    lookups = spark.createDataFrame([x for found in rarest.values() for x in found], "template int, position long, word string")
+    postings = spark.createDataFrame(index, "template int, label string, position long, word string, is_key boolean")
 
     spots = found.where(F.size("places") > 0).select("row", F.explode("places").alias("p")).select("row", "p.at", "p.word")
-    rare = spots.join(postings.select("word", "rarity").distinct(), "word").groupBy("row").agg(
-        F.slice(F.array_sort(F.collect_set("rarity")), 1, RARE_WORDS).alias("rarest"))
-    candidates = spots.join(postings, "word").join(rare, "row").where(F.array_contains("rarest", F.col("rarity"))).groupBy(
+    candidates = spots.join(lookups, "word").groupBy(
         "row", "template", (F.col("at") - F.col("position")).alias("start")).agg(F.count("*").alias("votes"))
-    expected = candidates.where("votes > 1").join(postings, "template").select(
+    expected = candidates.where(F.col("votes") == LOOKUPS).join(postings, "template").select(
         "row", "template", "start", "label", "word", "is_key", (F.col("start") + F.col("position")).alias("at"))
     stands = spots.withColumn("stands", F.lit(1))
     checked = expected.join(stands, ["row", "at", "word"], "left").groupBy("row", "template", "start", "label").agg(
