@@ -195,44 +195,66 @@ def families(sets: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("least").alias("b")).union(compared.select(F.inline(found("members")))))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key`` (a long), ``n_shingles``,
-    ``component_id`` (the least key of its group) and ``kept``, true for that
-    one document.
-
-    A text without words, or NULL, has no shingles and is a group of its own.
-    Rows that repeat a key are one document and share its group; a row without
-    a key joins the group of its exact copies."""
-    data = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("data"))
+def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per document: ``doc``, ``mark`` (a hash of its text, which tells
+    rows of a repeated key apart), ``set_size``, ``least`` (the least key of
+    its group) and ``kept``."""
+    data = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("data")).withColumn(
+        "mark", F.xxhash64("data"))
     made = per_text(lambda: sketch, [("set_size", "long"), ("set_id", "binary"), ("bands", "array<long>"),
                                      ("signature", "binary")], as_bytes=True)
-    sketches = stage(with_fields(data, made(F.col("data")), ["doc"]), "sketches")
+    sketches = stage(with_fields(data, made(F.col("data")), ["doc", "mark"]), "sketches")
     # One document of each set, with its family, goes on to the comparison.
     sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
-        F.col("doc").alias("node"), "set_size", "bands", "signature")).alias("least")).select("set_id", "least.*"), "sets")
+        "doc", F.col("mark").alias("node"), "set_size", "bands", "signature")).alias("least")).select(
+        "set_id", "least.*"), "sets")
     family = families(sets)
     heads = family.select(F.col("component").alias("node"), "component").distinct()
-    nodes = stage(sets.select("node", "set_size").join(family.union(heads), "node"), "families")
+    nodes = stage(sets.select("node", "doc", "set_size").join(family.union(heads), "node"), "families")
     blocks = nodes.groupBy("component").agg(
         F.ceil(F.sum("set_size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     placed = nodes.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    pairs = placed.select("node", "component", F.inline(block_pairs(F.col("blocks"), F.col("block"))))
-    members, _ = split_by_ids(data, "doc", nodes.select("node"))
-    texts = members.join(pairs, members["doc"] == pairs["node"]).select("component", "low", "high", "node", "data")
+    pairs = placed.select("node", F.col("doc").alias("of"), "component",
+                          F.inline(block_pairs(F.col("blocks"), F.col("block"))))
+    members, _ = split_by_ids(data, "doc", nodes.select("doc"))
+    texts = members.join(pairs, (members["doc"] == pairs["of"]) & (members["mark"] == pairs["node"])).select(
+        "component", "low", "high", "node", "data")
     links = texts.groupBy("component", "low", "high").applyInArrow(linked_in_block, "a long, b long")
-    groups = components(links).withColumnRenamed("component", "least")
 
-    return sketches.select("doc", "set_size", "set_id").join(
-        sets.select("set_id", "node"), "set_id", "left").join(groups, "node", "left").select(
-        F.col("doc").alias(key), F.col("set_size").alias("n_shingles"),
-        F.coalesce("least", "node", "doc").alias("component_id")).withColumn(
-        "kept", F.col(key).eqNullSafe(F.col("component_id")))
+    # The document of a group with the least key stands for it.
+    linked = components(links)
+    linked = stage(linked.union(linked.select("component", "component").distinct()).join(
+        sets.select("node", "doc"), "node"), "groups")
+    first = linked.groupBy("component").agg(F.min(F.struct("doc", "node")).alias("first"))
+    groups = linked.join(first, "component").select("node", "first")
+    own = sets.select("set_id", "node", F.struct("doc", "node").alias("own")).join(groups, "node", "left").select(
+        "set_id", F.coalesce("first", "own").alias("first"))
+    return sketches.select("doc", "mark", "set_size", "set_id").join(own, "set_id", "left").select(
+        "doc", "mark", "set_size", F.coalesce("first.doc", "doc").alias("least"),
+        (F.col("first").isNull() | F.coalesce((F.col("doc") == F.col("first.doc")) & (
+            F.col("mark") == F.col("first.node")), F.lit(False))).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key`` (a long), ``n_shingles``,
+    ``component_id`` (the least key of its group) and ``kept``, true for that
+    one document.
+
+    A text without words, or NULL, has no shingles and is a group of its own.
+    Rows that repeat both key and text are one document; other texts under the
+    same key are documents of their own. A row without a key joins the group of
+    its exact copies."""
+    return grouped(docs, key, text).select(
+        F.col("doc").alias(key), F.col("set_size").alias("n_shingles"), F.col("least").alias("component_id"), "kept")
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates of an earlier document:
     of each group the one with the least key stays, unchanged."""
-    found = near_duplicates(docs, key, text).where("NOT kept").select(F.col(key).alias("dropped_key")).distinct()
+    found = grouped(docs, key, text).where("NOT kept").select(
+        F.col("doc").alias("dropped_key"), F.col("mark").alias("dropped_mark")).distinct()
     dropped = stage(found, "near-duplicates")
     may, rest = split_by_ids(docs, key, dropped)
-    return rest.union(may.join(dropped, may[key].eqNullSafe(F.col("dropped_key")), "left_anti"))
+    same = may[key].cast("long").eqNullSafe(F.col("dropped_key")) & (
+        F.xxhash64(may[text].cast("binary")) == F.col("dropped_mark"))
+    return rest.union(may.join(dropped, same, "left_anti"))

@@ -54,6 +54,17 @@ def test_near_duplicate_groups(spark, monkeypatch):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_stay_under_missing_and_repeated_keys(spark):
+    x, y, z, near = (prose(seed, 200) for seed in (50, 51, 52, 51))
+    near[100] = "other"
+    x, y, z, near = map(" ".join, (x, y, z, near))
+    rows = [(3, y), (7, x), (7, y), (8, near), (None, y), (None, z), (None, None), (9, near), (9, z + " more")]
+    docs = spark.createDataFrame([(key, text, i, "v") for i, (key, text) in enumerate(rows)], SCHEMA)
+    assert sorted(r.row for r in near_dedup.keep_one(docs).collect()) == [0, 1, 5, 6, 8]
+    near_first = spark.createDataFrame([(3, near, 0, "v"), (7, x, 1, "v"), (7, y, 2, "v")], SCHEMA)
+    assert sorted(r.row for r in near_dedup.keep_one(near_first).collect()) == [0, 1]
+
+
 def band_fillers(words: list[str]) -> list[str]:
     """For each band, a short text with the same minima as ``words``."""
     grams = [" ".join(words[i:i + 5]) for i in range(len(words) - 4)]
