@@ -16,8 +16,9 @@ import hashlib
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,17 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
 # %25 and \ encode the escape characters themselves; a chain of them is undone in one step.
 ESCAPE = re.compile(r"%(?:25)+|(?:%[0-9A-Fa-f]{2})+|\\(?:u005[cC])+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-# 22 characters hold 16 bytes, the shortest secret.
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{22,}")
+MIN_BASE64 = 22  # characters that hold 16 bytes, the shortest secret
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Lines of base64 with nothing but line breaks between them.
+WRAPPED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\r\n]++[A-Za-z0-9+/_-]++)++")
 PRINTABLE_RUN = re.compile(rb"[\t\n\r\x20-\x7e]{16,}")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ")
+# The same first bytes in base64, at every place.
+ENCODED_COMPRESSED = re.compile(r"(?=H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]|Qlpo|/Td6WF)")
+DAMAGED = (zlib.error, OSError, EOFError, lzma.LZMAError)
+PROBE = 1024  # characters that tell a payload from chance
 INFLATED_PIECE = 8 << 20
 PIECE_OVERLAP = 64 << 10
 
@@ -89,33 +97,74 @@ def unescape(run: str) -> str:
     return units.decode("utf-16-be", "replace")
 
 
-def inflate(data: bytes) -> Iterator[bytes]:
+def engine_for(data: bytes):
+    """A decompressor of the kind that the first bytes name."""
+    if data.startswith(b"BZh"):
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data.startswith(b"\xfd7zXZ") else zlib.decompressobj(47)
+
+
+def opens(data: bytes) -> bool:
+    """Whether the start of a payload can be decompressed."""
+    try:
+        engine_for(data).decompress(data, PIECE_OVERLAP)
+    except DAMAGED:
+        return False
+    return True
+
+
+def inflate(data: bytes) -> Iterator[tuple[bytes, int]]:
     """The content of a compressed payload in overlapping pieces of bounded
-    size; nothing when it is damaged from the start."""
-    deflated = not data.startswith((b"BZh", b"\xfd7zXZ"))
-    engine = (zlib.decompressobj(47) if deflated
-              else bz2.BZ2Decompressor() if data.startswith(b"BZh") else lzma.LZMADecompressor())
-    tail = b""
+    size, each with the number of bytes the payload takes as far as known;
+    nothing when it is damaged from the start."""
+    deflated, size = not data.startswith((b"BZh", b"\xfd7zXZ")), len(data)
+    engine, tail = engine_for(data), b""
     try:
         while not engine.eof:
             piece = engine.decompress(data, INFLATED_PIECE)
             data = engine.unconsumed_tail if deflated else b""
             if not piece:
                 return
-            yield tail + piece
+            yield tail + piece, size - len(engine.unused_data)
             tail = piece[-PIECE_OVERLAP:]
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
+    except DAMAGED:
         return
 
 
-def texts_in(data: bytes) -> Iterator[str]:
-    """Readable texts inside decoded bytes."""
-    if data.startswith(COMPRESSED):
-        for piece in inflate(data):
-            yield from texts_in(piece) if piece.startswith(COMPRESSED) else [piece.decode("utf-8", "replace")]
-    else:
-        for run in PRINTABLE_RUN.findall(data):
-            yield run.decode("ascii")
+def inflated_texts(data: bytes) -> Iterator[tuple[str, int]]:
+    """Texts of a compressed payload, also one compressed more than once, with
+    the number of bytes it takes."""
+    for piece, size in inflate(data):
+        if piece.startswith(COMPRESSED):
+            yield from ((text, size) for text, _ in inflated_texts(piece))
+        else:
+            yield piece.decode("utf-8", "replace"), size
+
+
+def from_base64(run: str) -> bytes:
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return binascii.a2b_base64(run + "=" * (-len(run) % 4))
+
+
+def decoded(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, list[tuple[int, int, int, bool]]]]:
+    """Readable texts in the base64 run that ``lines`` of ``text`` form
+    together, each with its pieces: one for each line it came from."""
+    run = "".join(text[start:end] for start, end in lines).replace("-", "+").replace("_", "/")
+    if len(run) < MIN_BASE64:
+        return
+    starts = [0, *accumulate(end - start for start, end in lines[:-1])]
+    for shift in range(4):  # characters before the payload can belong to the same run
+        first_bytes = [max(0, -(-6 * (at - shift) // 8)) for at in starts]
+        for m in PRINTABLE_RUN.finditer(from_base64(run[shift:])):
+            first, last = bisect_right(first_bytes, m.start()) - 1, bisect_left(first_bytes, m.end())
+            yield m[0].decode("ascii"), [
+                (max(0, first_bytes[i] - m.start()), *lines[i], False) for i in range(first, last)]
+    for m in ENCODED_COMPRESSED.finditer(run):
+        if opens(from_base64(run[m.start():m.start() + PROBE])):
+            first = bisect_right(starts, m.start()) - 1
+            for inner, size in inflated_texts(from_base64(run[m.start():])):
+                last = bisect_left(starts, m.start() + -(-8 * size // 6)) - 1
+                yield inner, [(0, lines[first][0], lines[last][1], False)]
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -139,13 +188,12 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
                 pieces.append((size, at, len(text), True))
                 out.append(text[at:])
             yield Layer("".join(out), pieces, layer)
-    for m in BASE64_RUN.finditer(text):
-        run = m[0].replace("-", "+").replace("_", "/")
-        for shift in range(4):  # characters before the payload can belong to the same run
-            body = run[shift:]
-            body = body[:-1] if len(body) % 4 == 1 else body
-            for inner in texts_in(binascii.a2b_base64(body + "=" * (-len(body) % 4))):
-                yield Layer(inner, [(0, m.start(), m.end(), False)], layer)
+    runs = [[m.span()] for m in BASE64_RUN.finditer(text)]
+    if "\n" in text or "\r" in text:
+        runs += [[line.span() for line in BASE64_LINE.finditer(text, *m.span())] for m in WRAPPED_RUN.finditer(text)]
+    for lines in runs:
+        for inner, pieces in decoded(text, lines):
+            yield Layer(inner, pieces, layer)
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
