@@ -1,7 +1,7 @@
 """Secrets in texts, also inside encoded layers.
 
 A text is scanned as it stands, then unwrapped: escapes (``%41``,
-``\\u0041``, ``\\x41``) are decoded, base64 runs are decoded, compressed
+``\\u0041``, ``\\x41``, ``\\"``) are decoded, base64 runs are decoded, compressed
 payloads inflated. Every layer goes on a worklist, is scanned and unwrapped
 in turn until nothing new appears; a layer already seen at the same place is
 skipped, so texts that decode into themselves end too. A secret found in a
@@ -34,8 +34,12 @@ MIN_VALUE = 12
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
-# %25 and \ encode the escape characters themselves; a chain of them is undone in one step.
-ESCAPE = re.compile(r"%(?:25)+|(?:%[0-9A-Fa-f]{2})+|\\(?:u005[cC])+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+# %25 and \u005c encode the escape characters themselves; a chain of them is undone in one step.
+# Text quoted more than once has several backslashes before each escape.
+ESCAPE = re.compile(
+    r"""%(?:25)+|(?:%[0-9A-Fa-f]{2})+|(?<!\\)\\++(?:(?:u005[cC])+|u[0-9A-Fa-f]{4}(?:\\++u[0-9A-Fa-f]{4})*"""
+    r"""|x[0-9A-Fa-f]{2}(?:\\++x[0-9A-Fa-f]{2})*|["'/nr])""")
+QUOTED = {"n": "\n", "r": "\r", '"': '"', "'": "'", "/": "/"}
 MIN_BASE64 = 22  # characters that hold 16 bytes, the shortest secret
 BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
@@ -89,12 +93,13 @@ def unescape(run: str) -> str:
     """The text one run of escapes stands for."""
     if run[0] == "%":
         return "%" if re.fullmatch(r"%(25)+", run) else bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-    if run[1] == "x":
-        return bytes.fromhex(run.replace("\\x", "")).decode("utf-8", "replace")
-    if run.count("\\") == 1 and run[1:6].lower() == "u005c":
+    escape = run.lstrip("\\")
+    if escape in QUOTED:
+        return QUOTED[escape]
+    if re.fullmatch(r"(?:u005[cC])+", escape):
         return "\\"
-    units = bytes.fromhex(run.replace("\\u", ""))
-    return units.decode("utf-16-be", "replace")
+    units = bytes.fromhex(re.sub(r"\\*[ux]", "", escape))
+    return units.decode("utf-8" if escape[0] == "x" else "utf-16-be", "replace")
 
 
 def engine_for(data: bytes):
