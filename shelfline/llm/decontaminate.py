@@ -18,6 +18,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 2, 3, 5, 6, 8, 10))
 SPAN = 11
 MARGIN = 4  # words compared on each side of a hit
+FULL_RUN = 13  # so many equal words in a row are a passage, whatever stands around them
 MIN_SHARE = 0.75
 BROADCAST_SEEDS = 500_000  # about 150 MB with the words around them
 
@@ -42,8 +43,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
           item: str = "item_id", item_text: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """Every benchmark item found in a document: ``key``, ``text_hash`` (tells
     rows of a repeated key apart), ``item``, ``first_word`` (word number of
-    the first hit) and ``share``, the greatest part of the up to 19 words
-    around a hit that agree.
+    the first hit) and ``share``, the greatest part of the item's up to 19
+    words around a hit that agree; 13 equal words in a row count as 1.
 
     Texts are compared as lower-case words without punctuation. NULL texts
     hold nothing; items or documents under 11 words have no window and are
@@ -55,10 +56,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     words = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
                         word_hashes(F.col(text)).alias("words"))
     hits = with_seeds(words, "words", "place").join(known, "seed")
-    equal = F.size(F.filter(
-        F.sequence(F.lit(-MARGIN), F.lit(SPAN + MARGIN - 1)),
-        lambda k: F.get("words", F.col("place") + k) == F.get("item_words", F.col("item_place") + k)))
-    share = equal / F.least(F.lit(SPAN + 2 * MARGIN), F.size("item_words"))
+
+    def equal(first: int, last: int) -> Column:
+        return F.size(F.filter(
+            F.sequence(F.lit(first), F.lit(last)),
+            lambda k: F.get("words", F.col("place") + k) == F.get("item_words", F.col("item_place") + k)))
+
+    compared = F.least(F.col("item_place") + SPAN + MARGIN, F.size("item_words")) - F.greatest(
+        F.col("item_place") - MARGIN, F.lit(0))
+    share = F.when(equal(0, FULL_RUN - 1) == FULL_RUN, 1.0).otherwise(equal(-MARGIN, SPAN + MARGIN - 1) / compared)
     # Shares are filtered after the grouping: as a condition of the join they
     # would be worked out in its inner loop.
     return hits.select("key", "text_hash", "item", "place", share.alias("share")).groupBy("key", "text_hash", "item").agg(
