@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.llm import (
     bpe,
     decontaminate,
+    divergence,
     license_scan,
     near_dedup,
     quality,
@@ -62,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written to binary token files and found again there."""
     return token_files.token_file_report(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from its language and other sources."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
