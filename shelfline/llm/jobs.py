@@ -11,6 +11,7 @@ from shelfline.llm import (
     divergence,
     license_scan,
     near_dedup,
+    ngram_join,
     quality,
     secret_scan,
     sharding,
@@ -68,3 +69,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's words lie from its language and other sources."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with alike shingles that every document is in."""
+    return ngram_join.alike_documents(read_table(spark, folder, "documents"))

@@ -120,9 +120,9 @@ def alike_in_bands(groups: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect what the sets' similarities connect: each document
-    and the one from which it was reached."""
+def forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect what similarities of ``percent`` or more connect:
+    each document and the one from which it was reached."""
     sizes = np.array([len(s) for s in sets])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
     open_, links, marked = np.arange(len(sets)), [], np.zeros(len(values), np.int32)
@@ -141,7 +141,7 @@ def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
         marked[own[at]] = 1
         common = np.add.reduceat(marked[flat], first)
         marked[own[at]] = 0
-        linked = 100 * common >= MIN_PERCENT * (sizes[open_] + sizes[at] - common)
+        linked = 100 * common >= percent * (sizes[open_] + sizes[at] - common)
         if linked.any():
             links += [(int(ids[at]), int(ids[i])) for i in open_[linked]]
             reached += open_[linked].tolist()
@@ -150,13 +150,13 @@ def forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def linked_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def linked_in_block(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The forest of one block pair's documents, given as id and text."""
     ids, sets = [], []
     for batch in batches:
         ids += batch.column("node").to_pylist()
         sets += [shingles(t) for t in batch.column("data").to_pylist()]
-    links = forest(np.array(ids), sets)
+    links = forest(np.array(ids), sets, percent)
     yield pa.RecordBatch.from_arrays(
         [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -195,22 +195,10 @@ def families(sets: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("least").alias("b")).union(compared.select(F.inline(found("members")))))
 
 
-def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per document: ``doc``, ``mark`` (a hash of its text, which tells
-    rows of a repeated key apart), ``set_size``, ``least`` (the least key of
-    its group) and ``kept``."""
-    data = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("data")).withColumn(
-        "mark", F.xxhash64("data"))
-    made = per_text(lambda: sketch, [("set_size", "long"), ("set_id", "binary"), ("bands", "array<long>"),
-                                     ("signature", "binary")], as_bytes=True)
-    sketches = stage(with_fields(data, made(F.col("data")), ["doc", "mark"]), "sketches")
-    # One document of each set, with its family, goes on to the comparison.
-    sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
-        "doc", F.col("mark").alias("node"), "set_size", "bands", "signature")).alias("least")).select(
-        "set_id", "least.*"), "sets")
-    family = families(sets)
-    heads = family.select(F.col("component").alias("node"), "component").distinct()
-    nodes = stage(sets.select("node", "doc", "set_size").join(family.union(heads), "node"), "families")
+def links_within(data: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what full sets connect within each
+    component of ``nodes`` (``node``, ``doc``, ``set_size``, ``component``).
+    ``data`` has the texts by ``doc`` and ``mark``, which is a node's name."""
     blocks = nodes.groupBy("component").agg(
         F.ceil(F.sum("set_size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     placed = nodes.join(blocks, "component").withColumn("block", F.pmod(F.hash("node"), "blocks"))
@@ -219,9 +207,17 @@ def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     members, _ = split_by_ids(data, "doc", nodes.select("doc"))
     texts = members.join(pairs, (members["doc"] == pairs["of"]) & (members["mark"] == pairs["node"])).select(
         "component", "low", "high", "node", "data")
-    links = texts.groupBy("component", "low", "high").applyInArrow(linked_in_block, "a long, b long")
 
-    # The document of a group with the least key stands for it.
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return linked_in_block(percent, batches)
+
+    return texts.groupBy("component", "low", "high").applyInArrow(linked, "a long, b long")
+
+
+def with_first(sketches: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sketches`` (``doc``, ``mark``, ``set_size``, ``set_id``) with ``first``,
+    the ``doc`` and ``node`` with the least key in a document's group, which
+    ``links`` between ``sets`` make; NULL for documents without a set."""
     linked = components(links)
     linked = stage(linked.union(linked.select("component", "component").distinct()).join(
         sets.select("node", "doc"), "node"), "groups")
@@ -229,7 +225,31 @@ def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     groups = linked.join(first, "component").select("node", "first")
     own = sets.select("set_id", "node", F.struct("doc", "node").alias("own")).join(groups, "node", "left").select(
         "set_id", F.coalesce("first", "own").alias("first"))
-    return sketches.select("doc", "mark", "set_size", "set_id").join(own, "set_id", "left").select(
+    return sketches.select("doc", "mark", "set_size", "set_id").join(own, "set_id", "left")
+
+
+def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc``, ``data`` and ``mark``, a hash of the text that tells rows of a
+    repeated key apart."""
+    return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("data")).withColumn(
+        "mark", F.xxhash64("data"))
+
+
+def grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per document: ``doc``, ``mark``, ``set_size``, ``least`` (the
+    least key of its group) and ``kept``."""
+    data = keyed_texts(docs, key, text)
+    made = per_text(lambda: sketch, [("set_size", "long"), ("set_id", "binary"), ("bands", "array<long>"),
+                                     ("signature", "binary")], as_bytes=True)
+    sketches = stage(with_fields(data, made(F.col("data")), ["doc", "mark"]), "sketches")
+    # One document of each set, with its family, goes on to the comparison.
+    sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
+        "doc", F.col("mark").alias("node"), "set_size", "bands", "signature")).alias("least")).select(
+        "set_id", "least.*"), "sets")
+    family = families(sets)
+    heads = family.select(F.col("component").alias("node"), "component").distinct()
+    nodes = stage(sets.select("node", "doc", "set_size").join(family.union(heads), "node"), "families")
+    return with_first(sketches, sets, links_within(data, nodes, MIN_PERCENT)).select(
         "doc", "mark", "set_size", F.coalesce("first.doc", "doc").alias("least"),
         (F.col("first").isNull() | F.coalesce((F.col("doc") == F.col("first.doc")) & (
             F.col("mark") == F.col("first.node")), F.lit(False))).alias("kept"))

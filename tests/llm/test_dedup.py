@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from tests.llm.samples import SCHEMA, odd_rows, prose
 
-from shelfline.llm import near_dedup, sharding, substring_dedup
+from shelfline.llm import near_dedup, ngram_join, sharding, substring_dedup
 from shelfline.llm.components import components
 
 
@@ -30,11 +30,11 @@ def sets(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def expected_groups(rows) -> dict:
+def expected_groups(rows, percent: int = 75) -> dict:
     own = {key: sets(text) for key, text, *_ in rows if key is not None}
     group = {key: key for key in own}
     for a, b in combinations(sorted(own), 2):
-        if own[a] and own[b] and 100 * len(own[a] & own[b]) >= 75 * len(own[a] | own[b]):
+        if own[a] and own[b] and 100 * len(own[a] & own[b]) >= percent * len(own[a] | own[b]):
             low, high = sorted((group[a], group[b]))
             group = {k: low if g == high else g for k, g in group.items()}
     return group
@@ -85,6 +85,23 @@ def test_near_duplicates_meet_behind_unlike_documents(spark, monkeypatch):
         assert {r.doc_id: r.component_id for r in found} == groups
 
 
+def test_ngram_join_finds_every_link(spark, monkeypatch):
+    rows = variants()
+    for family, size in enumerate((9, 12, 31, 700), 5):  # texts just above and below the threshold, of all lengths
+        base = prose(family, size)
+        rows += [(100 * family + i, " ".join([*base[i // 2:], *prose(i, i * size // 40)]), i, "v") for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    groups = expected_groups(rows, 80)
+    assert 20 < len(set(groups.values())) < len(groups) - 20
+    for block in (ngram_join.BLOCK_BYTES, 100):  # one block a list, then several
+        monkeypatch.setattr(ngram_join, "BLOCK_BYTES", block)
+        found = ngram_join.alike_documents(docs).where("doc_id IS NOT NULL").collect()
+        assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {
+            (key, len(sets(text)), groups[key]) for key, text, *_ in rows if key is not None}
+        assert len(found) == len(rows) - 1
+    assert ngram_join.alike_documents(docs.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
