@@ -16,6 +16,7 @@ from shelfline.functions.rules import channel_ok, decimal_fit_id_ok, fixed_digit
 from shelfline.operators import reports
 from shelfline.operators.dedup import dedup_by_key as _dedup_by_key
 from shelfline.operators.dedup import latest_per_key as _latest_per_key
+from shelfline.operators.history import daily_stock, listing_versions
 from shelfline.operators.transform import (
     cast_columns,
     channel_indicators as _channel_indicators,
@@ -190,3 +191,13 @@ def conflicting_channel_keys(spark: SparkSession, folder: str) -> DataFrame:
 def price_changes_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Price changes of each listing over its valid feed rows."""
     return reports.price_changes(valid_rows(read_feed(spark, folder)))
+
+
+def listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each valid listing, with the dates it held."""
+    return listing_versions(valid_rows(read_feed(spark, folder)))
+
+
+def daily_channel_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and stock on hand per channel, day by day."""
+    return daily_stock(valid_rows(read_feed(spark, folder)))

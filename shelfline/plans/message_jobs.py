@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.compare import except_distinct, multiset_diff
 from shelfline.operators.landing import replayed_files
+from shelfline.operators.merge import consolidate
 from shelfline.operators.reports import rejects_by_file
 from shelfline.operators.reports import topic_partition_coverage as _partition_coverage
 from shelfline.operators.validate import require_rows_and_columns as _require
@@ -106,6 +107,15 @@ def require_rows_and_columns(spark: SparkSession, folder: str, required: Sequenc
     return _require(decoded_topic_rows(spark, folder), required)
 
 
+def consolidated_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The current listing rebuilt from every copy of the feed: its table, the
+    CSV files, the landed files and the three topics."""
+    topic_lines = msg.as_text(topic_records(spark, folder, LINES_TOPIC))
+    return consolidate([
+        read_feed(spark, folder), csv_scan_positional(spark, folder), decoded_landed_rows(spark, folder),
+        decoded_topic_rows(spark, folder), decode_delimited_messages(spark, folder), decode_csv_records(topic_lines, "value")])
+
+
 def except_distinct_landed_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct landed rows that occur nowhere on the topic."""
     return except_distinct(decoded_landed_rows(spark, folder), decoded_topic_rows(spark, folder))

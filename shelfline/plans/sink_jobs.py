@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from shelfline.functions.rules import feed_rules
 from shelfline.operators.dedup import dedup_by_key, dedup_valid_keep_rejects, latest_per_key
 from shelfline.operators.merge import ListingStore, listing_changes as _listing_changes
+from shelfline.operators.repair import repair_rows
 from shelfline.operators.transform import (
     add_update_date,
     cast_columns,
@@ -39,14 +40,15 @@ from shelfline.operators.validate import (
     rule_target,
     valid_rows,
 )
-from shelfline.plans.message_jobs import landed_lines, topic_records
-from shelfline.schema import AUDIT_TABLE, CHANNEL_TABLES, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA
+from shelfline.plans.message_jobs import csv_scan_positional, landed_lines, topic_records, topic_to_fill
+from shelfline.schema import AUDIT_TABLE, CHANNEL_TABLES, ERROR_TABLE, FEED_COLUMNS, FEED_SCHEMA, VALID_TABLE
 from shelfline.session import jdbc_url, job_runs, run_folder
 from shelfline.sources import jdbc
 from shelfline.sources.csv import decode_csv_records, default_names
-from shelfline.sources.messages import decode_envelope_lines, decode_json_messages
+from shelfline.sources.messages import decode_envelope_lines, decode_json_messages, json_messages
 from shelfline.sources.sinks import read_targets, replace_tables, stage, write_table, write_targets
 from shelfline.sources.tables import read_feed, read_table
+from shelfline.sources.topic import Topic, publish, read_topic
 
 _ERROR_COLS = ["error_selling_channel", "error_retail_price", "error_product_id"]
 
@@ -127,6 +129,46 @@ def validate_route_channels(spark: SparkSession, folder: str, output: str | None
     return _route(spark, validate_route_rows(read_feed(spark, folder)), "validate-route", output)
 
 
+def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects repaired where only case or white space was wrong: those that then
+    pass join the valid rows, the others stay in the error table. All of them
+    are returned, with their reason before and after the repair."""
+    rows = repair_rows(classify(read_feed(spark, folder)))
+    target = F.when(F.col("open_reason").isNull(), F.lit(VALID_TABLE)).otherwise(F.lit(ERROR_TABLE))
+    tables = _write_and_read(spark, rows.withColumn("target", target), run_folder(spark, "repair"))
+    return tables.where(F.col("reason").isNotNull()).drop("target")
+
+
+def load_channel_tables(spark: SparkSession, records: DataFrame, topic: Topic, database: str) -> DataFrame:
+    """Publish feed ``records`` to ``topic``, read it back and load its valid
+    listings, the latest row per key, into one table of ``database`` for each
+    channel. These tables are replaced, also by nothing; rejects are added to
+    the error table with their reason. All four are returned."""
+    publish(json_messages(records), topic)
+    root = run_folder(spark, "channel-tables")
+    rows = stage(classify(decode_json_messages(read_topic(spark, topic)).select(*FEED_COLUMNS)), f"{root}/classified")
+    require_rows_and_columns(rows)
+    latest = stage(latest_per_key(rows.where("reason IS NULL").select(*FEED_COLUMNS)), f"{root}/latest")
+    rows.where("reason IS NOT NULL").write.mode("append").saveAsTable(f"{database}.{ERROR_TABLE}")
+    tables = spark.table(f"{database}.{ERROR_TABLE}").withColumn("target", F.lit(ERROR_TABLE))
+    for channel, name in CHANNEL_TABLES.items():
+        latest.where(F.col("selling_channel") == channel).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        tables = tables.unionByName(spark.table(f"{database}.{name}").withColumns(
+            {"reason": F.lit(None).cast("string"), "target": F.lit(name)}))
+    return tables
+
+
+def csv_feed_to_channel_tables(spark: SparkSession, folder: str, topic: str = "feed_csv_load",
+                               database: str | None = None) -> DataFrame:
+    """Raw feed CSV records sent through the named topic into the tables of
+    ``database``, by default a new one."""
+    if database is None:
+        database, place = _table_name("feed").lower(), run_folder(spark, "database")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{place}'")
+    return load_channel_tables(spark, csv_scan_positional(spark, folder),
+                               topic_to_fill(spark, topic, run_folder(spark, f"topic-{topic}")), database)
+
+
 def jdbc_append_rejects(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """Rejects with their reason appended to a new database error table by
     ``runs`` runs of the job; each run appends them again."""
@@ -296,13 +338,12 @@ def labelled_valid_feed(feed: DataFrame) -> DataFrame:
     return flag_to_label(valid_rows(feed))
 
 
-def upsert_listing_by_key(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
-    """The listing store after merging the valid feed into it by key:
-    touched buckets rewritten in place, other keys untouched."""
-    root = run_folder(spark, "listing")
-    store = ListingStore(f"{root}/store", buckets)
+def upsert_listing_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing store after merging the valid feed into it by key: only
+    touched buckets are written."""
+    store = ListingStore(run_folder(spark, "listing"))
     store.create(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS))
-    store.upsert(spark, labelled_valid_feed(read_feed(spark, folder)), f"{root}/staging-1")
+    store.upsert(spark, labelled_valid_feed(read_feed(spark, folder)))
     return store.read(spark)
 
 

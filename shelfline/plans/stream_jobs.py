@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.operators.merge import ListingStore
 from shelfline.plans.message_jobs import JSON_TOPIC, LINES_TOPIC, topic_of, topic_to_fill
 from shelfline.schema import FEED_COLUMNS
 from shelfline.session import job_runs, run_folder
 from shelfline.sources.messages import as_text, json_messages, with_json_fields
-from shelfline.sources.tables import read_feed
+from shelfline.sources.tables import read_feed, read_table
 from shelfline.sources.topic import Topic, publish, read_topic_stream
 from shelfline.streaming import jobs
 from shelfline.streaming.sinks import await_finished
@@ -39,10 +40,11 @@ def run_and_restart(
             await_finished(q, timeout_seconds)
 
 
-def decoded_stream(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The feed columns of each streamed JSON message, with its timestamp;
-    micro-batches are spread over the cores for decoding."""
-    messages = read_topic_stream(spark, topic, min_partitions=spark.sparkContext.defaultParallelism)
+def decoded_stream(spark: SparkSession, topic: Topic, max_messages: int | None = None) -> DataFrame:
+    """The feed columns of each streamed JSON message, with its timestamp, up
+    to ``max_messages`` in a micro-batch; these are spread over the cores for
+    decoding."""
+    messages = read_topic_stream(spark, topic, max_messages, min_partitions=spark.sparkContext.defaultParallelism)
     texts = messages.select("timestamp", F.col("value").cast("string").alias("__value"))
     return with_json_fields(texts, "__value", FEED_COLUMNS, keep=["timestamp"])
 
@@ -105,6 +107,27 @@ def stream_latest_listing(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_latest_listing(spark, f"{root}/changes")
 
 
+def stream_latest_listing_compacted(spark: SparkSession, topic: Topic, max_messages: int, compact_every: int = 3) -> DataFrame:
+    """The current valid listing from a snapshot and the batches after it. The
+    stream reads ``max_messages`` of ``topic`` at a time and writes a snapshot
+    after every ``compact_every`` batches."""
+    root = run_folder(spark, "stream-compacted")
+    run_and_restart(lambda: jobs.maintain_latest_listing(
+        decoded_stream(spark, topic, max_messages), f"{root}/changes", f"{root}/checkpoint", compact_every=compact_every))
+    return jobs.read_latest_listing(spark, f"{root}/changes")
+
+
+def listing_store_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored listing, from ``listing_snapshot`` on, kept current from the
+    streamed topic."""
+    root = run_folder(spark, "stream-store")
+    topic = topic_of(spark, folder, JSON_TOPIC)
+    store = ListingStore(f"{root}/store")
+    store.create(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS))
+    run_and_restart(lambda: jobs.upsert_listing(decoded_stream(spark, topic), store, f"{root}/checkpoint"))
+    return store.read(spark)
+
+
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (key, value) of the streamed topic landed once."""
     root = run_folder(spark, "stream-dedup")

@@ -52,6 +52,7 @@ RULE_TABLES: dict[str, str] = {
 
 ERROR_TABLE = "error_table"
 AUDIT_TABLE = "audit_table"
+VALID_TABLE = "valid_rows"
 
 FEED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS])
 FEED_DDL = ", ".join(f"{c} STRING" for c in FEED_COLUMNS)

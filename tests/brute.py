@@ -101,3 +101,30 @@ def people(folder: str) -> list[tuple]:
             continue
         out.append(tuple(None if f == "" else f for f in rec[:3]) + ((int(age) if age != "" else None),))
     return out
+
+
+NUMBER = re.compile(r"[ \t\n\x0b\f\r]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\x0b\f\r]*")
+CHANNELS = ("Online Only", "Store Only", "Cross Over")
+
+
+def number(text: str | None) -> float | None:
+    found = NUMBER.fullmatch(text or "")
+    return float(found[1]) if found else None
+
+
+def reason(row: tuple) -> str | None:
+    """The first rule that a feed row fails."""
+    if row[2] not in CHANNELS:
+        return "selling_channel"
+    if not (price := number(row[4])) or price in (float("inf"), float("-inf")):
+        return "retail_price"
+    return None if re.fullmatch("[0-9]{8}", row[0] or "", re.ASCII) else "product_id"
+
+
+def feed_rows(folder: str) -> list[tuple]:
+    return [tuple(r[c] for c in FEED) for r in table(folder, "feed_rows")]
+
+
+def rank(row: tuple) -> list:
+    """Orders a key's rows by create date, then by the other columns; NULL is lowest."""
+    return [(v is not None, (v or "").encode()) for v in (row[6], *row[2:6], row[7])]

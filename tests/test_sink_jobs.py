@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from shelfline.plans import sink_jobs, sink_sql
-from shelfline.schema import FEED_COLUMNS
+from shelfline.schema import FEED_COLUMNS, FEED_SCHEMA
 from shelfline.session import jdbc_url
 from shelfline.sources import jdbc
 from shelfline.sources.tables import read_table
@@ -81,12 +81,37 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
     store = ListingStore(str(tmp_path / "store"), buckets=8)
     store.create(read_table(spark, folder, "listing_snapshot", FEED_COLUMNS))
     updates = sink_jobs.labelled_valid_feed(read_table(spark, folder, "feed_rows", FEED_COLUMNS))
-    store.upsert(spark, updates, str(tmp_path / "staging-1"))
+    store.upsert(spark, updates)
     once = rows_of(store.read(spark))
-    store.upsert(spark, updates, str(tmp_path / "staging-2"))
+    store.upsert(spark, updates)
     assert rows_of(store.read(spark)) == once
 
 
+def test_an_upsert_that_stops_before_its_end_loses_nothing(spark, tmp_path, monkeypatch):
+    from shelfline.operators.merge import ListingStore
+    from shelfline.sources.commits import Commits
+
+    store = ListingStore(str(tmp_path / "store"), buckets=2)
+    listing = [(f"4000000{i}", "7", "Store Only", "lamp", "5.0", "1", "2024-01-01-00", "no") for i in range(6)]
+    store.create(spark.createDataFrame(listing[:5], FEED_SCHEMA))
+    newer = (*listing[0][:4], "6.0", "1", "2024-01-02-00", "no")
+    updates = spark.createDataFrame([newer, listing[5]], FEED_SCHEMA)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:  # everything is written, but not committed
+        stopped.setattr(Commits, "add", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(spark, updates, "feed", 3)
+    assert rows_of(store.read(spark)) == Counter(listing[:5])
+    for batch in (3, 3, 2):  # the batch again, then batches that the store has
+        store.upsert(spark, updates if batch == 3 else spark.createDataFrame(listing, FEED_SCHEMA), "feed", batch)
+        assert rows_of(store.read(spark)) == Counter([newer, *listing[1:]])
+    with pytest.raises(RuntimeError, match="another job"):
+        store.commits.add(spark, 1, {})
+
+
 def test_a_bucket_is_merged_by_several_tasks(spark, tmp_path):
     import re
 
@@ -98,10 +123,12 @@ def test_a_bucket_is_merged_by_several_tasks(spark, tmp_path):
     updates = sink_jobs.labelled_valid_feed(read_table(spark, folder, "feed_rows", FEED_COLUMNS))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these rows would fit one task
     try:
-        store.upsert(spark, updates, str(tmp_path / "staging"))
+        before = set((tmp_path / "store" / "data").iterdir())
+        store.upsert(spark, updates)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = (tmp_path / "staging" / "buckets").glob("*/*.parquet")
+    (written,) = set((tmp_path / "store" / "data").iterdir()) - before
+    files = written.glob("*/*.parquet")
     assert len({re.match(r"part-(\d+)", f.name)[1] for f in files}) > 2
 
 

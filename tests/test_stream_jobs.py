@@ -119,14 +119,43 @@ def test_latest_listing_state_survives_restart_and_late_rows(spark, tmp_path):
     await_finished(jobs.maintain_latest_listing(decoded(), root, cp))
     rows = jobs.read_latest_listing(spark, root).collect()
     assert [(r["product_id"], r["retail_price"], r["create_date"]) for r in rows] == [("10000001", "9.00", "2024-01-05")]
-    # Compacting, then streaming more rows: the snapshot plus later batches
-    # give the same listing as all batches.
-    folder, upto = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
-    newer = [("[10000003]", _feed_row("10000003", "3", "2024-02-01-01", "4.00"))]
+    # A snapshot, then more rows: the covered batches are not read again.
+    assert jobs.compact_listing_changes(spark, root) == jobs.compact_listing_changes(spark, root) == 1
+    newer = [("[10000003]", _feed_row("10000003", "3", "2024-02-01-01", "4.00")),
+             ("[10000001]", _feed_row("10000001", "1", "2024-01-04-09", "8.00"))]  # late, and older than the snapshot's
     append_records(_records(spark, newer, 4), topic)
     await_finished(jobs.maintain_latest_listing(decoded(), root, cp))
-    assert rows_of(jobs.read_latest_listing(spark, root, folder, upto)) == rows_of(jobs.read_latest_listing(spark, root))
-    assert jobs.read_latest_listing(spark, root, folder, upto).count() == 2
+    listing = jobs.read_latest_listing(spark, root)
+    assert {(r["product_id"], r["retail_price"]) for r in listing.collect()} == {("10000001", "9.00"), ("10000003", "4.00")}
+    assert not any("batch_id=0/" in f or "batch_id=1/" in f for f in listing.inputFiles())
+
+
+def test_snapshots_while_the_stream_runs(spark, tmp_path):
+    topic = file_topic("retail_feed_json", str(tmp_path / "topic"), records_per_file=1)
+    rows = [_feed_row(f"1000000{i % 3}", "1", f"2024-01-{i * 7 % 9 + 10}-01", f"{i + 1}.00") for i in range(8)]
+    for i, row in enumerate(rows):
+        append_records(_records(spark, [("[1]", row)], i), topic)
+    root, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+    await_finished(jobs.maintain_latest_listing(stream_jobs.decoded_stream(spark, topic, 1), root, cp, compact_every=3))
+    assert jobs.snapshot_of(spark, root)[1] % 3 == 2  # after the third batch, the sixth and so on
+    expected = {}
+    for row in map(json.loads, rows):
+        expected[row["product_id"]] = max(expected.get(row["product_id"], ("",)), (row["create_date"][:10], row["retail_price"]))
+    listing = jobs.read_latest_listing(spark, root).collect()
+    assert {r["product_id"]: (r["create_date"], r["retail_price"]) for r in listing} == expected
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_stored_listing_follows_the_stream(spark, name):
+    from shelfline.operators.merge import merge_listing
+    from shelfline.operators.transform import flag_to_label
+    from shelfline.operators.validate import valid_rows
+    from shelfline.plans.message_jobs import decoded_topic_rows
+    from shelfline.sources.tables import read_table
+
+    snapshot = read_table(spark, data_dir(name), "listing_snapshot", FEED_COLUMNS)
+    merged = merge_listing(snapshot, flag_to_label(valid_rows(decoded_topic_rows(spark, data_dir(name)))))
+    assert rows_of(stream_jobs.listing_store_upsert_stream(spark, data_dir(name))) == rows_of(merged)
 
 
 def test_dedup_drops_copies_published_after_restart(spark, tmp_path):
@@ -175,17 +204,3 @@ def test_bounded_wait_reports_a_stream_still_running(spark, tmp_path):
     with pytest.raises(TimeoutError):
         await_finished(query, timeout_seconds=2)
     assert not query.isActive
-
-
-def test_compaction_is_repeatable(spark, tmp_path):
-    topic = file_topic("retail_feed_json", str(tmp_path / "topic"), records_per_file=1)
-    rows = [("[10000001]", _feed_row("10000001", "1", "2024-01-05-01", "5.00")),
-            ("[10000002]", _feed_row("10000002", "2", "2024-01-05-01", "6.00"))]
-    append_records(_records(spark, rows, 0), topic)
-    root, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
-    await_finished(jobs.maintain_latest_listing(stream_jobs.decoded_stream(spark, topic), root, cp))
-    first = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
-    second = jobs.compact_listing_changes(spark, root, str(tmp_path / "snapshots"))
-    assert first == second
-    full = rows_of(jobs.read_latest_listing(spark, root))
-    assert rows_of(jobs.read_latest_listing(spark, root, *second)) == full and sum(full.values()) == 2
