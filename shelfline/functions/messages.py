@@ -24,6 +24,16 @@ NULL_TEXT = "null"
 HAS_NUMBER_TOKEN = r"[:\[,]\s*-?[0-9]"
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+NESTED_LEVELS = 12
+
+
+def _nested(levels: int) -> str:
+    # A JSON object or list that holds up to ``levels`` more inside each other.
+    inner = "|" + _nested(levels - 1) if levels else ""
+    return r'[{\[](?:[^"{}\[\]]++|' + _STRING + inner + r")*+[}\]]"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,22 +61,25 @@ def literal_pattern(field: str) -> str:
     return r'[{,]\s*"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)(?=\s*[,}])'
 
 
-def restore_number_literal(body: Column, parsed: Column, field: str, has_number: Column | None = None) -> Column:
+def top_level(body: Column) -> Column:
+    """A JSON object's text without the objects and lists inside it, as far as
+    they nest no deeper than ``NESTED_LEVELS``. Strings stay whole."""
+    inside = f"(?s)({_STRING})|(?<=.){_nested(NESTED_LEVELS)}"
+    return F.when(body.rlike(r"(?s)\S.*[{\[]"), F.regexp_replace(F.ltrim(body), inside, "$1")).otherwise(body)
+
+
+def restore_number_literal(flat: Column, parsed: Column, field: str, has_number: Column) -> Column:
     """``parsed`` (a field's text as a JSON parser gives it) with a number
-    replaced by its literal source text from ``body``.
+    replaced by its literal source text from ``flat``, the body's top level.
 
-    The source text is searched only when the body holds an unquoted number
-    and the parsed text looks numeric. Of the literals written for members
-    named ``field``, the last one equal in value to the parsed field is
-    used, as the parser keeps the last of repeated members; otherwise the
-    parser's text stays.
+    Of the literals written for members named ``field``, the last one equal in
+    value to the parsed field is used, as the parser keeps the last of repeated
+    members; otherwise the parser's text stays.
     """
-    has_number = has_number if has_number is not None else body.rlike(HAS_NUMBER_TOKEN)
     value = parsed.try_cast("double")
     candidates = F.filter(
-        F.regexp_extract_all(body, F.lit(literal_pattern(field)), 1),
-        # The parser writes 1.0 for 1.00: a field that reads "1" is no such
-        # number, whatever a nested member of the same name holds.
+        F.regexp_extract_all(flat, F.lit(literal_pattern(field)), 1),
+        # The parser writes 1.0 for 1.00: a field that reads "1" is no such number.
         lambda lit: (lit == parsed) | ((lit.try_cast("double") == value) & (lit.try_cast("double").cast("string") == parsed)),
     )
     lit = F.try_element_at(candidates, F.lit(-1))

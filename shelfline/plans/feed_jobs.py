@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.rules import channel_ok, decimal_fit_id_ok, fixed_digit_id_ok, price_ok
@@ -170,12 +170,16 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.heavy_products(read_feed(spark, folder))
 
 
+def sampled(place: Column, kept: int) -> Column:
+    """True for ``kept`` of the 2**64 values of a hash."""
+    return F.lit(kept > 0) & (place <= F.lit(max(kept, 1) - 1 - 2**63))
+
+
 def sample_feed_rows(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded sample of feed rows: those whose file, place in it and seed
     hash into ``fraction`` of the range, however the files are split."""
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
-    feed = read_table(spark, folder, "feed_rows")
-    return feed.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*FEED_COLUMNS)
+    feed, kept = read_table(spark, folder, "feed_rows"), int(fraction * 2**64)
+    return feed.where(sampled(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), kept)).select(*FEED_COLUMNS)
 
 
 def limit_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -169,8 +169,4 @@ def reject_counts_by_landed_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: decoded rows, valid rows and rejects per rule, to
     find the producer runs that emit bad rows."""
     lines = spread(read_table(spark, folder, "landed_lines", ["file_name", "line"]))
-    decoded = msg.with_json_fields(
-        lines.where(F.col("line") != F.lit("")).select(
-            "file_name", F.from_json("line", "key STRING, value STRING").getField("value").alias("__value")),
-        "__value", FEED_COLUMNS, keep=["file_name"])
-    return rejects_by_file(decoded)
+    return rejects_by_file(msg.decode_envelope_lines(lines, keep=["file_name"]))

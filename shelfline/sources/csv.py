@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.messages import csv_record_fields
 from shelfline.operators.transform import bind_record
+from shelfline.operators.validate import FeedCheckError
 from shelfline.schema import FEED_COLUMNS, FEED_SCHEMA, PERSON_COLUMNS, PERSON_SCHEMA
 
 CSV_OPTIONS = {
@@ -53,8 +54,14 @@ def decode_csv_records(lines: DataFrame, line_column: str = "line", columns: Seq
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
+def _names_person_columns(line: Column) -> Column:
+    # Quotes around names are allowed, other names or another order are not.
+    return F.regexp_replace(line, r'["\r]', "") == F.lit(",".join(PERSON_COLUMNS))
+
+
 def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Person CSV files with a header, bound to the person record.
+    """Person CSV files, bound to the person record. Every file starts with a
+    header that names the record's columns in order; else this fails.
 
     Each line is parsed whole with the same rules as ``decode_people_records``
     (a header line, recognised by its field names, is skipped), so the rows
@@ -62,9 +69,11 @@ def read_people_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     DROPMALFORMED mode does depend on them: with column pruning a count or a
     one-column aggregate would keep lines a full read drops.
     """
-    paths = paths if isinstance(paths, str) else list(paths)
-    bind_record(spark.read.options(**CSV_OPTIONS, header="true").csv(paths), PERSON_SCHEMA)  # fails without its columns
-    lines = spark.read.text(paths)
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    starts = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    headers = starts.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    if wrong := headers.where(~_names_person_columns(F.col("header"))).first():
+        raise FeedCheckError(f"{wrong.file_path} lacks the header {','.join(PERSON_COLUMNS)}: {wrong.header}")
     return _people_from_lines(lines, "value", skip_header_names=True)
 
 
@@ -73,11 +82,15 @@ def decode_people_records(
 ) -> DataFrame:
     """Person records from raw CSV lines, one file's lines numbered from 1.
 
-    Line 1 of each file is its header and is skipped, as are empty lines.
-    A record with other than four fields, or whose age is neither empty nor
-    an integer, is dropped. Empty text fields and an empty age are NULL.
+    Line 1 of each file is its header and is skipped, as are empty lines; the
+    query fails if it does not name the record's columns in order. A record with
+    other than four fields, or whose age is neither empty nor an integer, is
+    dropped. Empty text fields and an empty age are NULL.
     """
-    return _people_from_lines(lines.where(F.col(line_no_column) > F.lit(1)), line_column)
+    line = F.col(line_column)
+    wrong = F.raise_error(F.concat(F.lit("not the header of person records: "), F.coalesce(line, F.lit("NULL")))).cast("boolean")
+    is_record = F.when(F.col(line_no_column) > 1, True).when(_names_person_columns(line), False).otherwise(wrong)
+    return _people_from_lines(lines.where(is_record), line_column)
 
 
 def _people_from_lines(lines: DataFrame, line_column: str, skip_header_names: bool = False) -> DataFrame:

@@ -19,9 +19,12 @@ from shelfline.functions.messages import (
     message_key,
     restore_number_literal,
     split_delimited,
+    top_level,
 )
 from shelfline.schema import ENVELOPE_SCHEMA, FEED_COLUMNS
 
+_END = "__end"
+
 
 def as_text(df: DataFrame, columns: Sequence[str] = ("key", "value")) -> DataFrame:
     """Binary message columns as UTF-8 text; NULL stays NULL."""
@@ -48,15 +51,17 @@ def line_messages(lines: DataFrame, line_column: str = "line", key: str | None =
 
 
 def strict_json(body: Column, schema: T.StructType) -> Column:
-    """``body`` parsed as the items of a list, so that text after an object
-    or a second object shows. Only a list of one item is a valid body."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema),
+    """``body`` parsed as the first item of a list with an end mark after it, so
+    that whatever follows an object shows, a closing bracket included."""
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.StringType(), True)])
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":"{_END}"}}]')), T.ArrayType(marked),
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def only_item(items: str) -> Column:
-    """The object of a column made by ``strict_json``, else NULL."""
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    """The object of a column made by ``strict_json``; NULL unless the body was
+    exactly one."""
+    return F.when((F.size(items) == 2) & (F.get(items, F.lit(1))[_END] == _END), F.get(items, F.lit(0)))
 
 
 def with_json_fields(
@@ -74,15 +79,16 @@ def with_json_fields(
     """
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     body = F.col(value)
+    has_number = body.rlike(HAS_NUMBER_TOKEN)
     staged = df.select(
         *keep,
-        body.alias("__body"),
+        F.when(has_number, top_level(body)).alias("__flat"),
         strict_json(body, schema).alias("__json"),
-        body.rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
+        has_number.alias("__has_number"),
     )
     return staged.select(
         *keep,
-        *[restore_number_literal(F.col("__body"), only_item("__json")[f], f, F.col("__has_number")).alias(f)
+        *[restore_number_literal(F.col("__flat"), only_item("__json")[f], f, F.col("__has_number")).alias(f)
           for f in fields],
     )
 
@@ -95,30 +101,21 @@ def decode_json_messages(messages: DataFrame, fields: Sequence[str] = FEED_COLUM
 
 
 def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Named JSON fields of the body as text, read without a schema, so
-    fields outside the feed's schema come out as well.
+    """Named JSON fields of the body as text, also fields outside the feed's
+    schema.
 
-    Top-level names are read together with one ``json_tuple`` per row
-    (numbers keep their literal text); a dotted path such as ``meta.source``
-    is read with ``get_json_object``. Columns are named after the paths.
+    Top-level names are read together in one parse; a dotted path such as
+    ``meta.source`` is read with ``get_json_object``. Columns are named after
+    the paths.
     """
-    paths = list(paths)
-    top = [p for p in paths if "." not in p]
-    raw = messages.select(F.col("value").cast("string").alias("__v"))
-    extracted = raw.select(
-        "__v",
-        F.col("__v").rlike(HAS_NUMBER_TOKEN).alias("__has_number"),
-        strict_json(F.col("__v"), T.StructType([T.StructField(p, T.StringType()) for p in top or ["_"]])).alias("__json"),
-        *([F.json_tuple("__v", *top).alias(*[f"__{p}" for p in top])] if top else []),
-    )
-    cols = []
-    for p in paths:
-        if p in top:
-            cols.append(restore_number_literal(F.col("__v"), F.col(f"__{p}"), p, F.col("__has_number")).alias(p))
-        else:
-            cols.append(F.get_json_object("__v", f"$.{p}").alias(p))
-    valid = only_item("__json").isNotNull()
-    return extracted.select(*(F.when(valid, c).alias(p) for c, p in zip(cols, paths, strict=True)))
+    tops = list(dict.fromkeys(p.partition(".")[0] for p in paths))
+    rows = with_json_fields(messages.select(F.col("value").cast("string").alias("__value")), "__value", tops, keep=["__value"])
+
+    def field(path: str) -> Column:
+        top, nested, _ = path.partition(".")
+        return F.when(F.col(top).isNotNull(), F.get_json_object("__value", f"$.{path}")) if nested else F.col(top)
+
+    return rows.select(*(field(p).alias(p) for p in paths))
 
 
 def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
@@ -127,14 +124,19 @@ def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
     return messages.where(F.col("value").isNotNull()).select(*split_delimited(value, FEED_COLUMNS, sep))
 
 
-def decode_envelope_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
-    """Landed JSON-lines envelopes ``{key, value}`` into the key and the
-    feed columns of the value's JSON text. Empty lines give nothing; a
-    malformed line or a missing value gives NULLs."""
-    envelope = strict_json(F.col(line_column), ENVELOPE_SCHEMA)
-    staged = lines.where(F.col(line_column) != F.lit("")).select(envelope.alias("__e"))
-    envelopes = staged.select(only_item("__e")["key"].alias("key"), only_item("__e")["value"].alias("__value"))
-    return with_json_fields(envelopes, "__value", FEED_COLUMNS, keep=["key"])
+def envelopes(lines: DataFrame, line_column: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Columns ``keep``, ``key`` and ``__value`` of each non-empty line that
+    holds an envelope ``{key, value}``; NULLs for a malformed one."""
+    staged = lines.where(F.col(line_column) != F.lit("")).select(
+        *keep, strict_json(F.col(line_column), ENVELOPE_SCHEMA).alias("__e"))
+    return staged.select(*keep, only_item("__e")["key"].alias("key"), only_item("__e")["value"].alias("__value"))
+
+
+def decode_envelope_lines(lines: DataFrame, line_column: str = "line", keep: Sequence[str] = ("key",)) -> DataFrame:
+    """Landed JSON-lines envelopes ``{key, value}`` into the key, or other
+    columns to ``keep``, and the feed columns of the value's JSON text. Empty
+    lines give nothing; a malformed line or a missing value gives NULLs."""
+    return with_json_fields(envelopes(lines, line_column, [c for c in keep if c != "key"]), "__value", FEED_COLUMNS, keep=keep)
 
 
 def read_landed_envelopes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -82,3 +82,12 @@ def test_limit_rows_are_input_rows(spark, folder):
     feed = rows_of(spark.read.parquet(f"{data_dir(folder)}/feed_rows.parquet"))
     got = rows_of(feed_jobs.limit_rows(spark, data_dir(folder)))
     assert sum(got.values()) == min(5, sum(feed.values())) and not got - feed
+
+
+def test_small_fractions_keep_their_share(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(2_000_000).select(F.xxhash64("id").alias("place"))
+    for fraction in (0, 2e-5, 1):
+        kept = ids.where(feed_jobs.sampled(F.col("place"), int(fraction * 2**64))).count()
+        assert abs(kept - 2_000_000 * fraction) <= 4 * math.sqrt(2_000_000 * fraction * (1 - fraction))

@@ -203,3 +203,18 @@ def test_person_rows_do_not_depend_on_the_columns_read(spark, tmp_path):
     people = read_people_csv(spark, str(tmp_path / "p.csv"))
     assert len(people.collect()) == people.count() == people.select("firstName").count() == 2
     assert people.agg(F.avg("age")).first()[0] == 20.0
+
+
+def test_every_person_file_needs_its_header(spark, tmp_path):
+    from shelfline.operators.validate import FeedCheckError
+    from shelfline.sources.csv import decode_people_records
+
+    # Made-up files: the second has no column for the age.
+    (tmp_path / "a.csv").write_text('"firstName","lastName",country,age\r\nA,B,C,1\n')
+    assert read_people_csv(spark, str(tmp_path)).count() == 1
+    (tmp_path / "b.csv").write_text("firstName,lastName,country\nD,E,F,2\n")
+    with pytest.raises(FeedCheckError, match="b.csv"):
+        read_people_csv(spark, str(tmp_path))
+    lines = [(i, line) for name in ("a", "b") for i, line in enumerate((tmp_path / f"{name}.csv").read_text().splitlines(), 1)]
+    with pytest.raises(Exception, match="not the header"):
+        decode_people_records(spark.createDataFrame(lines, "line_no int, line string")).collect()
