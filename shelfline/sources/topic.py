@@ -12,7 +12,9 @@ micro-batch into a cap on files per micro-batch.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,15 +140,27 @@ def _file_reader_path(path: str) -> tuple[str, dict[str, str]]:
     return os.path.join(folder, base[:-1] + "[" + base[-1] + "]"), {"basePath": folder}
 
 
-def read_topic(spark: SparkSession, topic: Topic, min_partitions: int | None = None) -> DataFrame:
-    """Every message of the topic, read once as a batch; no offsets are
-    kept, so a rerun reads all of them again. On Kafka, ``min_partitions``
-    splits offset ranges over at least that many tasks, with no shuffle."""
+def read_topic(
+    spark: SparkSession, topic: Topic, min_partitions: int | None = None, starts: Mapping[int, int] | None = None
+) -> DataFrame:
+    """The topic's messages, read once as a batch: all of them, or from each
+    partition those from its offset in ``starts`` on. On Kafka, ``min_partitions``
+    splits offset ranges over at least that many tasks, with no shuffle, and
+    ``starts`` must name all partitions."""
     if not topic.is_file:
-        return spark.read.format("kafka").options(**kafka_batch_options(topic, min_partitions)).load()
+        options = kafka_batch_options(topic, min_partitions)
+        if starts:
+            options["startingOffsets"] = json.dumps({topic.name: {str(p): o for p, o in starts.items()}})
+        return spark.read.format("kafka").options(**options).load()
     path, opts = _file_reader_path(topic.path)
-    df = spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(path)
-    return df.where(F.col("topic") == F.lit(topic.name))
+    df = spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(path).where(F.col("topic") == F.lit(topic.name))
+    if not starts:
+        return df
+    # A new partition starts at its lowest offset.
+    wanted = ~F.col("partition").isin(list(starts))
+    for partition, offset in starts.items():
+        wanted = wanted | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+    return df.where(wanted)
 
 
 def read_topic_stream(
