@@ -30,7 +30,8 @@ from tokenizers import Tokenizer
 
 from shelfline.llm.common import per_text, with_fields
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 24 << 20  # for each of two generations
+ENTRY_BYTES = 190  # what a remembered word takes besides its own and its ids' bytes
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -54,21 +55,22 @@ def splits_plainly(parts: Tokenizer) -> bool:
 class Remembered(dict):
     """A dictionary that works missing values out and keeps the recent ones.
 
-    At ``limit`` entries it becomes the older generation and starts afresh;
+    At ``limit`` bytes it becomes the older generation and starts afresh;
     entries still in use move over, the others go with the next change."""
 
-    def __init__(self, make, limit: int = REMEMBERED_WORDS):
+    def __init__(self, make, limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.make, self.limit, self.older = make, limit, {}
+        self.make, self.limit, self.older, self.held = make, limit, {}, 0
 
     def __missing__(self, key):
         value = self.older.pop(key, None)
         if value is None:
             value = self.make(key)
-        if len(self) >= self.limit:
-            self.older = dict(self)
+        if self.held >= self.limit:
+            self.older, self.held = dict(self), 0
             self.clear()
         self[key] = value
+        self.held += len(key) + len(value) + ENTRY_BYTES
         return value
 
 

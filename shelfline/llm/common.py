@@ -48,7 +48,8 @@ def per_text(make: Callable[[], Callable[[str | bytes], tuple]], fields: Sequenc
 
     def run(texts: pa.Array) -> pa.Array:
         function = make()
-        rows = [function(empty if t is None else t) for t in texts.to_pylist()]
+        # One text at a time: a batch can hold ten thousand, some of them very long.
+        rows = [function(empty if (t := text.as_py()) is None else t) for text in texts]
         columns = list(zip(*rows, strict=True)) if rows else [[] for _ in kinds]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -56,9 +57,18 @@ def per_text(make: Callable[[], Callable[[str | bytes], tuple]], fields: Sequenc
     return lambda text: apply(text.cast("binary" if as_bytes else "string"))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_fields(df: DataFrame, made: Column, keep: Sequence[str]) -> DataFrame:
     """Columns ``keep`` of ``df`` followed by the fields of struct ``made``."""
-    return df.select(*keep, made.alias("made_fields")).select(*keep, "made_fields.*")
+    name = unused_name(df, "made")
+    return df.select(*keep, made.alias(name)).select(*keep, f"{name}.*")
 
 
 def split_by_ids(docs: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

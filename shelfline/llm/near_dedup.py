@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import words
-from shelfline.llm.common import per_text, split_by_ids, stage, with_fields
+from shelfline.llm.common import per_text, split_by_ids, stage, unused_name, with_fields
 from shelfline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -271,10 +271,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates of an earlier document:
     of each group the one with the least key stays, unchanged."""
-    found = grouped(docs, key, text).where("NOT kept").select(
-        F.col("doc").alias("dropped_key"), F.col("mark").alias("dropped_mark")).distinct()
+    doc, mark = unused_name(docs, "dropped_key"), unused_name(docs, "dropped_mark")
+    found = grouped(docs, key, text).where("NOT kept").select(F.col("doc").alias(doc), F.col("mark").alias(mark)).distinct()
     dropped = stage(found, "near-duplicates")
     may, rest = split_by_ids(docs, key, dropped)
-    same = may[key].cast("long").eqNullSafe(F.col("dropped_key")) & (
-        F.xxhash64(may[text].cast("binary")) == F.col("dropped_mark"))
+    same = may[key].cast("long").eqNullSafe(F.col(doc)) & (F.xxhash64(may[text].cast("binary")) == F.col(mark))
     return rest.union(may.join(dropped, same, "left_anti"))
