@@ -5,7 +5,10 @@ so an exchanged word that falls on an ignored place does not hide a passage.
 Seeds of every window of the benchmark and of the documents are joined; around
 each hit the words of both are then compared one by one.
 
-Everything is built-in Spark functions; documents are not shuffled.
+Everything is built-in Spark functions. Both sides of the join carry a window's
+few words, never a whole text. The benchmark's seeds are written to a table first,
+so Spark knows their size: while they are small it sends them to every task and
+documents stay where they are.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.common import stage, unused_name
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Places of an 11-word window that count; the others may differ.
 MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 2, 3, 5, 6, 8, 10))
@@ -20,7 +25,7 @@ SPAN = 11
 MARGIN = 4  # words compared on each side of a hit
 FULL_RUN = 13  # so many equal words in a row are a passage, whatever stands around them
 MIN_SHARE = 0.75
-BROADCAST_SEEDS = 500_000  # about 150 MB with the words around them
+AROUND = SPAN + 2 * MARGIN
 
 
 def word_hashes(text: Column) -> Column:
@@ -29,13 +34,17 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(split, ""), lambda w: F.hash(w))
 
 
-def with_seeds(df: DataFrame, words: str, place: str) -> DataFrame:
+def with_seeds(df: DataFrame, words: str, place: str, around: str) -> DataFrame:
     """A row for each mask and window of array ``words``, with the window's
-    ``place`` and its ``seed``; texts shorter than a window have none."""
+    ``place``, its ``seed`` and the words ``around`` it, NULL where the text has
+    none; texts shorter than a window have no rows."""
     # No window, no rows: a NULL list is exploded into none.
-    last = F.size(words) - SPAN
-    spots = df.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias(place))
-    of_masks = (F.xxhash64(F.lit(m), *(F.get(words, F.col(place) + k) for k in mask)) for m, mask in enumerate(MASKS))
+    last, margin = F.size(words) - SPAN, F.array_repeat(F.lit(None).cast("int"), MARGIN)
+    padded = df.withColumn("padded_words", F.concat(margin, words, margin)).withColumn(
+        place, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    spots = padded.select(*(c for c in df.columns if c != words), place,
+                          F.slice("padded_words", F.col(place) + 1, AROUND).alias(around))
+    of_masks = (F.xxhash64(F.lit(m), *(F.get(around, F.lit(MARGIN + k)) for k in mask)) for m, mask in enumerate(MASKS))
     return spots.select("*", F.explode(F.array(*of_masks)).alias("seed"))
 
 
@@ -49,42 +58,39 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     Texts are compared as lower-case words without punctuation. NULL texts
     hold nothing; items or documents under 11 words have no window and are
     never reported; equal rows are reported once."""
-    items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("item_words"))
-    known = with_seeds(items, "item_words", "item_place")
-    if known.count() <= BROADCAST_SEEDS:
-        known = F.broadcast(known)
-    words = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
+    items = benchmark.select(F.col(item).alias("found_item"), word_hashes(F.col(item_text)).alias("words"))
+    known = stage(with_seeds(items, "words", "item_place", "item_around"), "benchmark-seeds")
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
                         word_hashes(F.col(text)).alias("words"))
-    hits = with_seeds(words, "words", "place").join(known, "seed")
+    hits = with_seeds(texts, "words", "place", "around").join(known, "seed")
 
     def equal(first: int, last: int) -> Column:
-        return F.size(F.filter(
-            F.sequence(F.lit(first), F.lit(last)),
-            lambda k: F.get("words", F.col("place") + k) == F.get("item_words", F.col("item_place") + k)))
+        return F.size(F.filter(F.sequence(F.lit(MARGIN + first), F.lit(MARGIN + last)),
+                               lambda k: F.get("around", k) == F.get("item_around", k)))
 
-    compared = F.least(F.col("item_place") + SPAN + MARGIN, F.size("item_words")) - F.greatest(
-        F.col("item_place") - MARGIN, F.lit(0))
+    compared = F.size(F.array_compact("item_around"))
     share = F.when(equal(0, FULL_RUN - 1) == FULL_RUN, 1.0).otherwise(equal(-MARGIN, SPAN + MARGIN - 1) / compared)
     # Shares are filtered after the grouping: as a condition of the join they
     # would be worked out in its inner loop.
-    return hits.select("key", "text_hash", "item", "place", share.alias("share")).groupBy("key", "text_hash", "item").agg(
+    return hits.select("key", "text_hash", "found_item", "place", share.alias("share")).groupBy("key", "text_hash", "found_item").agg(
         F.min("place").alias("first_word"), F.max("share").alias("share")).where(F.col("share") >= min_share).select(
-        F.col("key").alias(key), "text_hash", F.col("item").alias(item), "first_word", "share")
+        F.col("key").alias(key), "text_hash", F.col("found_item").alias(item), "first_word", "share")
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", **options) -> DataFrame:
     """One row per document that holds benchmark passages: ``key``,
     ``n_items``, ``items`` (their ids as text), ``first_word`` and the best
     ``share``. Clean documents have no row."""
-    found = leaks(docs, benchmark, key, **options)
-    ids = F.array_join(F.array_sort(F.collect_set(F.col("item_id").cast("string"))), ",")
+    found = leaks(docs, benchmark, key, item=item, **options)
+    ids = F.array_join(F.array_sort(F.collect_set(F.col(item).cast("string"))), ",")
     return found.groupBy(key).agg(
-        F.count_distinct("item_id").cast("int").alias("n_items"), ids.alias("items"),
+        F.count_distinct(item).cast("int").alias("n_items"), ids.alias("items"),
         F.min("first_word").alias("first_word"), F.max("share").alias("share"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, unchanged."""
-    found = leaks(docs, benchmark, key, text).select(F.col(key).alias("leak_key"), F.col("text_hash").alias("leak_hash"))
-    same = docs[key].eqNullSafe(F.col("leak_key")) & (F.xxhash64(docs[text]) == F.col("leak_hash"))
+    doc, mark = unused_name(docs, "leak_key"), unused_name(docs, "leak_hash")
+    found = leaks(docs, benchmark, key, text).select(F.col(key).alias(doc), F.col("text_hash").alias(mark))
+    same = docs[key].eqNullSafe(F.col(doc)) & (F.xxhash64(docs[text]) == F.col(mark))
     return docs.join(found, same, "left_anti")
