@@ -17,13 +17,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from heapq import merge
-from itertools import groupby
+from itertools import groupby, repeat
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.llm.common import stage
 
@@ -32,63 +35,94 @@ TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128
 MIN_DOCS = 30
 TOP_TERMS = 50
 SCALE, EXTRA = 1_000_000_000, 5
-BLOCK_POSTINGS = 500_000
-SHARD_BYTES = 8 << 20  # text for each shard of terms
+BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20  # text for each shard of terms
 HELD_PAIRS = 1 << 21
-RUN = "shard long, lang array<string>, term array<binary>, source array<string>, n array<long>, docs array<long>"
+# A run names its sources once; a term's uses are pairs of a place in that list and a count.
+USE = np.dtype([("source", "<u4"), ("n", "<u8")])
+RUN = {"shard": pa.int64(), "sources": pa.list_(pa.string()), "terms": pa.list_(pa.binary()), "docs": pa.list_(pa.int64()),
+       "uses": pa.list_(pa.binary())}
+
+
+def sorted_run(block: list[tuple[str, str, bytes]], shards: int) -> pa.RecordBatch:
+    """The postings of a block of texts: one row for each shard, sorted by
+    term. A term is followed by a zero byte and its language."""
+    langs, names = (sorted({row[i] for row in block}) for i in (0, 1))
+    text_lang, text_source = (np.searchsorted(np.array(values, object), [row[i] for row in block])
+                              for i, values in enumerate((langs, names)))
+    words = pc.ascii_split_whitespace(pa.array([data for *_, data in block], pa.binary()).cast(pa.string(), safe=False))
+    encoded = words.flatten().dictionary_encode()
+    terms, size = encoded.dictionary.cast(pa.binary()), max(1, len(encoded.dictionary))
+    if not len(encoded):
+        return pa.RecordBatch.from_arrays([pa.array([], kind) for kind in RUN.values()], list(RUN))
+    text = np.repeat(np.arange(len(block)), pc.list_value_length(words).to_numpy())
+    found, n = np.unique(text * size + encoded.indices.to_numpy(), return_counts=True)
+    text, term = np.divmod(found, size)
+    spelled = terms.to_pylist()
+    term_shard = np.array([crc32(t) % shards if t else -1 for t in spelled])
+    rank = np.empty(size, np.int64)
+    rank[pc.sort_indices(terms).to_numpy()] = np.arange(size)
+
+    def starts(*columns: np.ndarray) -> np.ndarray:
+        """Where a row differs from the one before it."""
+        new = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        return np.flatnonzero(np.concatenate([[True], new]))
+
+    lang, source = text_lang[text], text_source[text]
+    order = np.lexsort((source, lang, rank[term], term_shard[term]))
+    order = order[np.searchsorted(term_shard[term][order], 0):]  # an empty word stands beside white space
+    term, lang, source, n = (c[order] for c in (term, lang, source, n))
+    use = starts(term, lang, source) if len(term) else np.zeros(0, np.int64)
+    uses = np.empty(len(use), USE)
+    uses["source"], uses["n"] = source[use], np.add.reduceat(n, use) if len(use) else 0
+    first = starts(term, lang) if len(term) else use
+    keys = pc.binary_join_element_wise(terms.take(pa.array(term[first])), pa.array(
+        [x.encode() for x in langs], pa.binary()).take(pa.array(lang[first])), b"\0")
+    places = np.append(np.searchsorted(use, first), len(uses)) * USE.itemsize
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(uses)])
+    parts, ends = np.unique(term_shard[term[first]], return_index=True)
+    ends = pa.array(np.append(ends, len(first)), pa.int32())
+    return pa.RecordBatch.from_arrays([
+        pa.array(parts, pa.int64()), pa.array([names] * len(parts), RUN["sources"]), pa.ListArray.from_arrays(ends, keys),
+        pa.ListArray.from_arrays(ends, pa.array(np.diff(np.append(first, len(term))), pa.int64())),
+        pa.ListArray.from_arrays(ends, packed)], list(RUN))
 
 
 def sorted_runs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The postings of all documents, in blocks: one row for each shard of
-    each block, sorted by language, term and source."""
-    block: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def run() -> pa.RecordBatch:
-        parts: dict[int, list[tuple]] = {}
-        for (lang, source), (counts, docs) in block.items():
-            for term, n in counts.items():
-                parts.setdefault(crc32(term) % shards, []).append((lang, term, source, n, docs[term]))
-        columns = [list(zip(*sorted(part), strict=True)) for part in parts.values()]
-        kinds = (pa.string(), pa.binary(), pa.string(), pa.int64(), pa.int64())
-        block.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(parts), pa.int64())] + [pa.array([c[i] for c in columns], pa.list_(kind))
-                                                   for i, kind in enumerate(kinds)],
-            ["shard", "lang", "term", "source", "n", "docs"])
-
+    """The postings of all documents, in blocks that fit in memory."""
+    block: list[tuple[str, str, bytes]] = []
     held = 0
     for batch in batches:
         for lang, source, data in zip(*batch.columns, strict=True):
-            counts, docs = block.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
-            terms, before = data.as_py().translate(TERM_BYTES).split(), len(counts)
-            counts.update(terms)
-            docs.update(set(terms))
-            held += len(counts) - before
-            if held >= BLOCK_POSTINGS:
-                yield run()
-                held = 0
-    yield run()
+            block.append((lang.as_py(), source.as_py(), data.as_py().translate(TERM_BYTES)))
+            held += len(block[-1][2])
+            if held >= BLOCK_BYTES:
+                yield sorted_run(block, shards)
+                block, held = [], 0
+    if block:
+        yield sorted_run(block, shards)
 
 
 def merged(min_docs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The frequencies of the terms that enough documents use. Rows come
     sorted by shard; only one shard's runs are held at a time."""
-    def runs() -> Iterator[tuple[int, Iterator[tuple]]]:
+    def runs() -> Iterator[tuple]:
         for batch in batches:
-            shards, *columns = batch.columns
-            for i, shard in enumerate(shards.to_pylist()):
-                yield shard, [column[i] for column in columns]
+            for shard, *run in zip(*batch.columns, strict=True):
+                names, *columns = run
+                yield shard.as_py(), zip(*(c.values.to_pylist() for c in columns), repeat(names.as_py()))
 
-    for _, group in groupby(runs(), lambda run: run[0]):
-        postings = merge(*(zip(*(c.values.to_pylist() for c in columns), strict=True) for _, columns in group))
+    for _, group in groupby(runs(), itemgetter(0)):
         kept = []
-        for (lang, term), uses in groupby(postings, lambda posting: posting[:2]):
-            counts, docs = Counter(), 0
-            for _, _, source, n, d in uses:
-                counts[source] += n
-                docs += d
-            if docs >= min_docs:
-                kept.append((lang, term.decode(), [{"source": s, "n": n} for s, n in counts.items()]))
+        for key, entries in groupby(merge(*(run for _, run in group), key=itemgetter(0)), itemgetter(0)):
+            parts = list(entries)
+            if sum(docs for _, docs, _, _ in parts) >= min_docs:
+                counts = Counter()
+                for _, _, uses, names in parts:
+                    for source, n in np.frombuffer(uses, USE).tolist():
+                        counts[names[source]] += n
+                term, _, lang = key.decode().partition("\0")
+                kept.append((lang, term, [{"source": s, "n": n} for s, n in counts.items()]))
         yield pa.RecordBatch.from_arrays([
             pa.array([k[0] for k in kept], pa.string()), pa.array([k[1] for k in kept], pa.string()),
             pa.array([k[2] for k in kept], pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])))],
@@ -101,7 +135,8 @@ def term_frequencies(docs: DataFrame, min_docs: int) -> DataFrame:
     ``lang``, ``source`` and ``data``."""
     size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    runs = docs.select("lang", "source", "data").mapInArrow(lambda batches: sorted_runs(shards, batches), RUN)
+    runs = docs.select("lang", "source", "data").mapInArrow(
+        lambda batches: sorted_runs(shards, batches), from_arrow_schema(pa.schema(RUN)))
     return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         lambda batches: merged(min_docs, batches), "lang string, term string, uses array<struct<source: string, n: long>>")
 

@@ -30,8 +30,8 @@ def test_divergence_of_sources_without_terms(spark):
 
 
 def test_runs_of_small_blocks_merge_into_whole_frequencies(monkeypatch):
-    monkeypatch.setattr(divergence, "BLOCK_POSTINGS", 3)
-    texts = [b"b a a", b"c b", b"a d e f g", b"B!", b"a"]
+    monkeypatch.setattr(divergence, "BLOCK_BYTES", 6)
+    texts = [b"b a a", b"c b", b" a d e f g", b"B!", b"a"]
     batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 5), pa.array(list("xyxyx")), pa.array(texts)], ["l", "s", "d"])
     runs = list(divergence.sorted_runs(2, iter([batch])))
     assert len(runs) == 3
