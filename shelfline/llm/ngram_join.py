@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.common import per_text, split_by_ids, stage, with_fields
@@ -33,7 +33,7 @@ RARITY_BITS = 22
 COUNTED_SHINGLES = 1 << 21
 FREQUENT = 3  # documents with a shingle, among those counted together
 BLOCK_BYTES = 1 << 21
-MARKS = 16
+MARKS = 8
 RANK_SHIFT = 57  # rank and hash together make a positive long
 LINKS = "array<struct<a: long, b: long>>"
 
@@ -79,13 +79,13 @@ def rarity(data: DataFrame) -> np.ndarray:
 def bit_map(prefix: np.ndarray) -> bytes:
     """A bit for each cell that an odd number of shingles falls into. Two maps
     differ in no more bits than their prefixes differ in shingles."""
-    cells = 1 << max(6, len(prefix).bit_length() + 3)
+    cells = 1 << max(6, len(prefix).bit_length() + 2)
     return np.packbits(np.bincount((prefix & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
 
 
 def sketch(ranks: np.ndarray, percent: int, data: bytes) -> tuple:
     """Set size, a digest of the whole set, the bundle, its prefix in order,
-    marks (the shingles that end each sixteenth of it) and map."""
+    marks (the shingles that end each eighth of it) and map."""
     found = shingles(data)
     if not len(found):
         return 0, None, None, None, None, None
@@ -147,12 +147,11 @@ def families(bundles: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of bundles that can hold linked documents."""
     entries = bundles.select("bundle", F.explode("prefix").alias("shingle"))
 
-    def mark(seed: int) -> Column:
-        return F.xxhash64("bundle", F.lit(seed))
-
-    # Of shingles that the same bundles share, one is enough.
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(mark(1)).alias("x"), F.bit_xor(mark(2)).alias("y"))
-    chosen = stage(lists.where("n > 1").groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle"), "lists")
+    # Of shingles that the same bundles share, one is enough. The least bundle and
+    # the sum of all bundles' marks tell lists apart, and those of one bundle.
+    lists = entries.groupBy("shingle").agg(F.min("bundle").alias("least"), F.bit_xor(F.xxhash64("bundle")).alias("marks"))
+    chosen = stage(lists.where(F.col("marks") != F.xxhash64("least")).groupBy("least", "marks").agg(
+        F.min("shingle").alias("shingle")).select("shingle"), "lists")
     shared, _ = split_by_ids(entries, "shingle", chosen)
     members = stage(shared.join(chosen, "shingle").join(bundles.drop("prefix"), "bundle"), "list-members")
     blocks = members.groupBy("shingle").agg(F.ceil(F.sum(F.octet_length("map")) / BLOCK_BYTES).cast("int").alias("blocks"))
