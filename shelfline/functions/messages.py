@@ -87,6 +87,18 @@ def restore_number_literal(flat: Column, parsed: Column, field: str, has_number:
     return F.when(restore, lit).otherwise(parsed)
 
 
+# From where the last match ended: whatever holds no number outside a string, then
+# a number that is a value, not a member's name. Possessive, so long bodies need no stack.
+_BARE_NUMBER = (r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9A-Za-z.+-]|\s*:)')
+
+
+def numbers_as_text(body: Column) -> Column:
+    """JSON text with every number value in quotes, so that a parser keeps it as
+    written at any depth. What is not valid JSON stays invalid."""
+    return F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+
+
 def split_delimited(value: Column | str, fields: Sequence[str] = FEED_COLUMNS, sep: str = ";") -> list[Column]:
     """Fields of a delimited body by position; ``null``, empty and missing
     parts give NULL, extra parts are ignored."""

@@ -1,10 +1,14 @@
-"""Checks over landed files held as (file_name, line_no, line) rows."""
+"""Checks and compaction of landed files held as (file_name, line_no, line) rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.sources.commits import Commits
+
 
 def _fingerprints(lines: DataFrame, file_col: str, line_no_col: str, line_col: str) -> DataFrame:
     # Order-free content fingerprint per file: its line count and two
@@ -61,3 +65,49 @@ def replayed_files(
         if failed.isEmpty():
             return result
         candidates = failed.select(file_col, *fp)
+
+
+def compact_files(lines: DataFrame, path: str, max_lines: int = 100_000) -> None:
+    """Write the non-empty lines of small landed files to few large text files
+    under ``path``, without files that repeat another one whole.
+
+    ``lines`` holds ``file_name``, ``line_no`` and ``line`` of the files listed
+    when it was made. No new file has more than ``max_lines`` lines. One commit
+    makes the new files stand for the old ones: before it ``read_compacted`` gives
+    the old lines, after it the new, so a stopped run loses and repeats nothing.
+    Files that land meanwhile, and those of earlier runs, stay as they are."""
+    spark, commits = lines.sparkSession, Commits(f"{path}/commits")
+    number, _ = commits.newest(spark)
+    run = f"{path}/run-{uuid.uuid4().hex}"
+    lines.select("file_name").distinct().write.parquet(f"{run}/names")
+    names = spark.read.parquet(f"{run}/names")
+    if number:
+        names = names.join(_covered(spark, commits), "file_name", "left_anti")
+    names.write.parquet(f"{run}/covered")
+    covered = spark.read.parquet(f"{run}/covered")
+    if covered.isEmpty():
+        return
+    fresh = lines.join(covered, "file_name", "left_semi")
+    kept = fresh.join(replayed_files(fresh), "file_name", "left_anti").where("line != ''").select("line")
+    kept.write.parquet(f"{run}/lines")
+    kept = spark.read.schema(kept.schema).parquet(f"{run}/lines")
+    # A task's last file may be part full: as many tasks as full files at most doubles them.
+    (kept.repartition(max(1, -(-kept.count() // max_lines))).write.option("maxRecordsPerFile", max_lines)
+     .option("lineSep", "\n").text(f"{run}/files"))
+    commits.add(spark, number + 1, {"run": run})
+
+
+def _covered(spark: SparkSession, commits: Commits) -> DataFrame:
+    return spark.read.schema("file_name string").parquet(*(f"{c['run']}/covered" for c in commits.all(spark)))
+
+
+def read_compacted(lines: DataFrame, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of the files that count now: the large ones
+    written under ``path`` and the landed ones of ``lines`` not yet in them."""
+    spark, commits = lines.sparkSession, Commits(f"{path}/commits")
+    landed = lines.where("line != ''").select("file_name", "line")
+    runs = [c["run"] for c in commits.all(spark)]
+    if not runs:
+        return landed
+    large = spark.read.option("lineSep", "\n").text([f"{run}/files" for run in runs]).select("_metadata.file_name", F.col("value").alias("line"))
+    return large.unionByName(landed.join(_covered(spark, commits), "file_name", "left_anti"))

@@ -222,3 +222,39 @@ def price_changes(valid: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFr
     change = number("retail_price") - number("previous_price")
     return (within.unionByName(between).where(F.col("previous_price").isNotNull())
             .withColumn("price_change", change).where(F.col("price_change") != F.lit(0)))
+
+
+def usual_prices(prices: DataFrame, key: str = "product_id", price: str = "price") -> DataFrame:
+    """The exact median ``usual_price`` of the doubles in ``price`` per ``key``,
+    the mean of the middle two if their number is even.
+
+    Prices are counted in narrow bands first. Only the bands that hold the middle
+    are then ordered by price, so no task sorts all prices of a product."""
+    p = F.col(price)
+    level = F.floor(F.log(F.abs(p)) * 64)  # each band is about 1.6 % wide
+    band = F.when(p > 0, F.struct(F.lit(1).alias("sign"), level.alias("level"))).when(
+        p < 0, F.struct(F.lit(-1).alias("sign"), (-level).alias("level"))).otherwise(
+        F.struct(F.lit(0).alias("sign"), F.lit(0).cast("long").alias("level")))
+    counts = prices.select(key, p.alias("price"), band.alias("band")).groupBy(key, "band", "price").agg(F.count("*").alias("n"))
+    of_key = Window.partitionBy(key)
+    upto = F.sum("n").over(of_key.orderBy("band"))
+    middle = (counts.groupBy(key, "band").agg(F.sum("n").alias("n"))
+              .select(key, "band", "n", upto.alias("upto"), F.sum("n").over(of_key).alias("total"))
+              .select(key, "band", (F.col("upto") - F.col("n")).alias("before"), "upto",
+                      F.expr("(total + 1) div 2").alias("low"), F.expr("total div 2 + 1").alias("high"))
+              .where("upto >= low and before < high"))
+    ranked = counts.join(middle, [key, "band"]).withColumn(
+        "last", F.col("before") + F.sum("n").over(Window.partitionBy(key, "band").orderBy("price")))
+    # Each middle place falls to one price; halves are added, as a sum could overflow.
+    halves = [F.max(F.when(F.col(rank).between(F.col("last") - F.col("n") + 1, F.col("last")), F.col("price"))) / 2
+              for rank in ("low", "high")]
+    return ranked.groupBy(key).agg((halves[0] + halves[1]).alias("usual_price"))
+
+
+def price_outliers(valid: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Distinct valid rows whose price is not within ``factor`` times or one
+    ``factor``-th of the product's usual price, which they name."""
+    rows = valid.select(*FEED_COLUMNS).distinct()
+    price, usual = number("retail_price"), F.col("usual_price")
+    return (rows.join(usual_prices(rows.select("product_id", price.alias("price"))), "product_id")
+            .where(~price.between(usual / factor, usual * factor)).select(*FEED_COLUMNS, "usual_price"))

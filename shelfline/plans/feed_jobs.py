@@ -205,3 +205,9 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
 def daily_channel_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Listings and stock on hand per channel, day by day."""
     return daily_stock(valid_rows(read_feed(spark, folder)))
+
+
+def price_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Valid feed rows priced far from what the product usually costs, such as
+    by a slipped decimal point."""
+    return reports.price_outliers(valid_rows(read_feed(spark, folder)), factor)

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.compare import except_distinct, multiset_diff
-from shelfline.operators.landing import replayed_files
+from shelfline.operators.inventory import field_inventory
+from shelfline.operators.landing import compact_files, read_compacted, replayed_files
 from shelfline.operators.merge import consolidate
 from shelfline.operators.reports import rejects_by_file
 from shelfline.operators.reports import topic_partition_coverage as _partition_coverage
 from shelfline.operators.validate import require_rows_and_columns as _require
 from shelfline.schema import FEED_COLUMNS
-from shelfline.session import run_folder
+from shelfline.session import job_runs, run_folder
 from shelfline.sources import messages as msg
 from shelfline.sources.csv import decode_csv_records, decode_people_records
 from shelfline.sources.tables import read_feed, read_table, spread
@@ -170,3 +171,20 @@ def reject_counts_by_landed_file(spark: SparkSession, folder: str) -> DataFrame:
     find the producer runs that emit bad rows."""
     lines = spread(read_table(spark, folder, "landed_lines", ["file_name", "line"]))
     return rejects_by_file(msg.decode_envelope_lines(lines, keep=["file_name"]))
+
+
+def landed_files_compaction(spark: SparkSession, folder: str, max_lines: int = 100_000) -> DataFrame:
+    """The landed files rewritten as few large ones, read back; a further run
+    finds nothing left to do."""
+    lines, path = read_table(spark, folder, "landed_lines", ["file_name", "line_no", "line"]), run_folder(spark, "landed-compaction")
+    for _ in range(job_runs(spark)):
+        compact_files(lines, path, max_lines)
+    return read_compacted(lines, path)
+
+
+def message_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Which JSON fields the messages of the feed's and the suppliers' topic
+    hold, of what type and since when, to notice producers that change format."""
+    columns = ["topic", "timestamp", "value"]
+    feed = topic_records(spark, folder).select(*columns)
+    return field_inventory(feed.unionByName(spread(read_table(spark, folder, "catalog_messages", columns))))

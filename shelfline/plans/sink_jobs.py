@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.rules import feed_rules
+from shelfline.functions.rules import feed_rules, first_failed
 from shelfline.operators.dedup import dedup_by_key, dedup_valid_keep_rejects, latest_per_key
 from shelfline.operators.merge import ListingStore, listing_changes as _listing_changes
 from shelfline.operators.repair import repair_rows
@@ -45,9 +45,9 @@ from shelfline.schema import AUDIT_TABLE, CHANNEL_TABLES, ERROR_TABLE, FEED_COLU
 from shelfline.session import jdbc_url, job_runs, run_folder
 from shelfline.sources import jdbc
 from shelfline.sources.csv import decode_csv_records, default_names
-from shelfline.sources.messages import decode_envelope_lines, decode_json_messages, json_messages
+from shelfline.sources.messages import decode_catalog_messages, decode_envelope_lines, decode_json_messages, json_messages
 from shelfline.sources.sinks import read_targets, replace_tables, stage, write_table, write_targets
-from shelfline.sources.tables import read_feed, read_table
+from shelfline.sources.tables import read_feed, read_table, spread
 from shelfline.sources.topic import Topic, publish, read_topic
 
 _ERROR_COLS = ["error_selling_channel", "error_retail_price", "error_product_id"]
@@ -351,3 +351,14 @@ def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per key of the merged listing: insert, update or unchanged."""
     before = read_table(spark, folder, "listing_snapshot", FEED_COLUMNS)
     return _listing_changes(before, labelled_valid_feed(read_feed(spark, folder)))
+
+
+def catalog_messages_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers' nested messages as validated feed rows, one per store, written
+    to a table of valid rows and one of rejects. ``reason`` names the first rule
+    a row fails, or ``message`` where a message gives no store."""
+    messages = read_table(spark, folder, "catalog_messages", ["topic", "partition", "offset", "value"])
+    reason = F.when(F.col("store_no") == 0, "message").otherwise(first_failed(feed_rules()))
+    rows = decode_catalog_messages(spread(messages)).withColumn("reason", reason)
+    target = F.when(F.col("reason").isNull(), VALID_TABLE).otherwise(ERROR_TABLE)
+    return _write_and_read(spark, rows.withColumn("target", target), run_folder(spark, "catalog")).drop("target")

@@ -17,6 +17,7 @@ from shelfline.functions.messages import (
     encode_delimited,
     encode_json,
     message_key,
+    numbers_as_text,
     restore_number_literal,
     split_delimited,
     top_level,
@@ -24,6 +25,12 @@ from shelfline.functions.messages import (
 from shelfline.schema import ENVELOPE_SCHEMA, FEED_COLUMNS
 
 _END = "__end"
+# A supplier's message: one product and the stores that sell it.
+CATALOG_SCHEMA = (
+    T.StructType().add("create_date", "string").add("promotion_eligibility", "string")
+    .add("product", T.StructType().add("id", "string").add("description", "string"))
+    .add("stores", T.ArrayType(T.StringType())))
+STORE_SCHEMA = "location_id string, selling_channel string, retail_price string, onhand_quantity string"
 
 
 def as_text(df: DataFrame, columns: Sequence[str] = ("key", "value")) -> DataFrame:
@@ -118,6 +125,28 @@ def decode_json_paths(messages: DataFrame, paths: Sequence[str]) -> DataFrame:
     return rows.select(*(field(p).alias(p) for p in paths))
 
 
+def decode_catalog_messages(messages: DataFrame) -> DataFrame:
+    """Suppliers' nested product messages as feed rows, one per store:
+    ``topic``, ``partition``, ``offset``, ``store_no`` (from 1) and the eight
+    feed columns as text, numbers as written.
+
+    A message that is no JSON object or lists no store gives one row with
+    ``store_no`` 0 and no feed values. An item of ``stores`` that is no object
+    is a store without values."""
+    place = ["topic", "partition", "offset"]
+    parsed = messages.select(*place, strict_json(numbers_as_text(F.col("value").cast("string")), CATALOG_SCHEMA).alias("__m"))
+    stores = parsed.select(*place, only_item("__m").alias("__m")).select(
+        *place, "__m", F.posexplode_outer("__m.stores").alias("__at", "__text"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    rows = stores.select(*place, "__m", "__at", F.from_json("__text", STORE_SCHEMA, strict).alias("__s"))
+    whole = {"product_id": "product.id", "prod_description": "product.description",
+             "create_date": "create_date", "promotion_eligibility": "promotion_eligibility"}
+    # Without a store the message's own values do not count either.
+    return rows.select(*place, F.coalesce(F.col("__at") + 1, F.lit(0)).alias("store_no"), *(
+        F.when(F.col("__at").isNotNull(), F.col(f"__m.{whole[c]}") if c in whole else F.col(f"__s.{c}")).alias(c)
+        for c in FEED_COLUMNS))
+
+
 def decode_delimited_messages(messages: DataFrame, sep: str = ";") -> DataFrame:
     """Feed columns of delimited bodies by position; NULL bodies are skipped."""
     value = F.col("value").cast("string")
