@@ -17,8 +17,8 @@ import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,32 +118,42 @@ def opens(data: bytes) -> bool:
     return True
 
 
-def inflate(data: bytes) -> Iterator[tuple[bytes, int]]:
-    """The content of a compressed payload in overlapping pieces of bounded
-    size, each with the number of bytes the payload takes as far as known;
-    nothing when it is damaged from the start."""
-    deflated, size = not data.startswith((b"BZh", b"\xfd7zXZ")), len(data)
-    engine, tail = engine_for(data), b""
+def inflate(chunks: Iterable[bytes], taken: list[int]) -> Iterator[bytes]:
+    """The content of a compressed payload that comes in ``chunks``, in pieces of
+    bounded size. ``taken[0]`` counts the bytes the payload takes. What stands
+    before a damaged place is given, nothing after it."""
+    engine = None
     try:
-        while not engine.eof:
-            piece = engine.decompress(data, INFLATED_PIECE)
-            data = engine.unconsumed_tail if deflated else b""
-            if not piece:
-                return
-            yield tail + piece, size - len(engine.unused_data)
-            tail = piece[-PIECE_OVERLAP:]
+        for chunk in chunks:
+            engine = engine or engine_for(chunk)
+            taken[0] += len(chunk)
+            while piece := engine.decompress(chunk, INFLATED_PIECE):
+                chunk = getattr(engine, "unconsumed_tail", b"")
+                if engine.eof:
+                    taken[0] -= len(engine.unused_data)
+                yield piece
+                if engine.eof:
+                    return
     except DAMAGED:
         return
 
 
 def inflated_texts(data: bytes) -> Iterator[tuple[str, int]]:
-    """Texts of a compressed payload, also one compressed more than once, with
-    the number of bytes it takes."""
-    for piece, size in inflate(data):
-        if piece.startswith(COMPRESSED):
-            yield from ((text, size) for text, _ in inflated_texts(piece))
-        else:
-            yield piece.decode("utf-8", "replace"), size
+    """The text of a compressed payload in overlapping pieces, each with the
+    number of bytes the payload takes as far as known. Payloads compressed more
+    than once are unpacked as a stream, so no layer is held whole; one that
+    unpacks to itself is given as it is."""
+    taken, seen, tail = [0], {data[:INFLATED_PIECE]}, b""
+    pieces = inflate([data], taken)
+    first = next(pieces, b"")
+    while first.startswith(COMPRESSED) and first not in seen and opens(first):
+        seen.add(first)
+        pieces = inflate(chain([first], pieces), [0])
+        first = next(pieces, b"")
+    for piece in chain([first], pieces):
+        if piece:
+            yield (tail + piece).decode("utf-8", "replace"), taken[0]
+            tail = (tail + piece)[-PIECE_OVERLAP:]
 
 
 def from_base64(run: str) -> bytes:
