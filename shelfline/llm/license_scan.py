@@ -12,6 +12,7 @@ Everything is built-in Spark functions, and only licence words are shuffled.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +47,21 @@ LOOKUPS = 2  # words of each template's key phrase
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def template_words() -> list[tuple[int, str, int, str, bool]]:
-    """The index: template, label, position, word, and whether the word
-    belongs to the key phrase."""
+def template_words(templates: Sequence[tuple[str, str, str]] = TEMPLATES) -> list[tuple[int, str, int, str, bool, str | None]]:
+    """The index: template, label, position, word, whether the word belongs to
+    the key phrase, and the common words that lead to it from the phrase's word
+    before in the index."""
     out = []
-    for number, (label, sentence, phrase) in enumerate(TEMPLATES):
+    for number, (label, sentence, phrase) in enumerate(templates):
         words, first = sentence.split(), len(sentence[:re.search(rf"\b{phrase}\b", sentence).start()].split())
         key = range(first, first + len(phrase.split()))
-        out += [(number, label, i, word, i in key) for i, word in enumerate(words) if word not in COMMON]
+        if COMMON & {words[key[0]], words[key[-1]]}:
+            raise ValueError(f"the key phrase must start and end with a rarer word: {phrase}")
+        last = first
+        for i, word in enumerate(words):
+            if word not in COMMON:
+                out.append((number, label, i, word, i in key, " ".join(words[last + 1:i]) if i in key[1:] else None))
+                last = i
     return out
 
 
@@ -72,21 +80,31 @@ def phrase_places(places: Column, phrase: str) -> Column:
     return F.transform(F.filter(places, starts), lambda p: p["at"])
 
 
-def license_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def license_report(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                   templates: Sequence[tuple[str, str, str]] = TEMPLATES) -> DataFrame:
     """One row per document: ``key``, ``n_words``, ``n_base`` (places of the
     phrases that name a licence), ``first_word`` and ``last_word`` (the first
     and last such place), ``base_labels``, ``labels`` (with the templates
     found) and ``score``: 1 with a naming phrase, else the greatest share of a
     found template's words that stand at their places, else 0.
 
+    ``templates`` can hold whole licence texts: label, lower-case words, and the
+    phrase among them that must stand in a text word for word.
+
     Words are lower-case runs of letters, digits and non-ASCII characters. A
     NULL text counts as empty; repeated rows are reported once each."""
     spark = docs.sparkSession
-    index = template_words()
-    vocabulary = sorted({word for _, _, _, word, _ in index} | {word for p in PHRASES for word in p.split()})
+    index = template_words(templates)
+    vocabulary = sorted({row[3] for row in index} | {word for p in PHRASES for word in p.split()})
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS), "")
+    # Common words are not indexed: a word brings those between it and the indexed one before.
+    reach = max((len(row[5].split()) for row in index if row[5]), default=0)
+
+    def before(i: Column) -> Column:
+        return F.array_join(F.slice("words", F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach))), " ")
+
     places = F.filter(F.transform(F.col("words"), lambda w, i: F.when(
-        w.isin(vocabulary), F.struct(i.cast("long").alias("at"), w.alias("word")))), lambda p: p.isNotNull())
+        w.isin(vocabulary), F.struct(i.cast("long").alias("at"), w.alias("word"), before(i).alias("before")))), lambda p: p.isNotNull())
     # Row numbers are kept in the staged table, so they stay what they are.
     found = stage(docs.select(F.col(key), words.alias("words")).select(
         key, F.size("words").cast("long").alias("n_words"), places.alias("places"),
@@ -96,21 +114,22 @@ def license_report(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     frequency = dict(found.select(F.explode(F.array_distinct(F.transform("places", lambda p: p["word"]))).alias("w"))
                      .groupBy("w").count().collect())
     rarest: dict[int, list] = {}
-    for template, _, position, word, is_key in sorted(index, key=lambda row: (frequency.get(row[3], 0), row[2])):
+    for template, _, position, word, is_key, _ in sorted(index, key=lambda row: (frequency.get(row[3], 0), row[2])):
         if is_key and len(rarest.setdefault(template, [])) < LOOKUPS:
             rarest[template].append((template, position, word))
     lookups = spark.createDataFrame([x for found in rarest.values() for x in found], "template int, position long, word string")
-    postings = spark.createDataFrame(index, "template int, label string, position long, word string, is_key boolean")
+    postings = spark.createDataFrame(index, "template int, label string, position long, word string, is_key boolean, lead string")
 
-    spots = found.where(F.size("places") > 0).select("row", F.explode("places").alias("p")).select("row", "p.at", "p.word")
+    spots = found.where(F.size("places") > 0).select("row", F.explode("places").alias("p")).select("row", "p.*")
     candidates = spots.join(lookups, "word").groupBy(
         "row", "template", (F.col("at") - F.col("position")).alias("start")).agg(F.count("*").alias("votes"))
     expected = candidates.where(F.col("votes") == LOOKUPS).join(postings, "template").select(
-        "row", "template", "start", "label", "word", "is_key", (F.col("start") + F.col("position")).alias("at"))
+        "row", "template", "start", "label", "word", "is_key", "lead", (F.col("start") + F.col("position")).alias("at"))
+    led = F.col("lead").isNull() | (F.col("lead") == "") | F.endswith(F.concat(F.lit(" "), "before"), F.concat(F.lit(" "), "lead"))
     stands = spots.withColumn("stands", F.lit(1))
     checked = expected.join(stands, ["row", "at", "word"], "left").groupBy("row", "template", "start", "label").agg(
         (F.count("stands") / F.count("*")).alias("share"),
-        F.min(F.when(F.col("is_key"), F.coalesce("stands", F.lit(0)))).alias("has_key")).where("has_key = 1")
+        F.min(F.when(F.col("is_key"), (F.col("stands").isNotNull() & led).cast("int"))).alias("has_key")).where("has_key = 1")
     matched = checked.groupBy("row").agg(F.collect_set("label").alias("found_labels"), F.max("share").alias("share"))
 
     starts = {label: phrase_places(F.col("places"), phrase) for phrase, label in PHRASES.items()}
