@@ -5,13 +5,11 @@ is everything that links connect. No link is left to chance:
 
 1. Shingles have one order for the whole corpus, roughly from rare to frequent.
    Two linked documents share one among the first fifth of each, their prefix.
-2. Documents with the same prefix and size form one bundle, which stands for
-   all of them in the join.
-3. Bundles that share a prefix shingle meet. A bit map of each prefix and marks
-   along it bound from above how much two bundles can have in common, which rules
-   most pairs out. What is left, connected, makes families; a link never leaves
-   a family.
-4. Families are expanded to their documents, and full sets decide.
+2. Copies of one set take part once. Sets that share a prefix shingle meet. A bit
+   map of each whole set bounds from above how much two sets can have in common,
+   which rules out nearly all pairs that are not linked. What is left, connected,
+   makes families; a link never leaves a family.
+3. Within families, full sets decide.
 """
 
 from __future__ import annotations
@@ -33,7 +31,6 @@ RARITY_BITS = 22
 COUNTED_SHINGLES = 1 << 21
 FREQUENT = 3  # documents with a shingle, among those counted together
 BLOCK_BYTES = 1 << 21
-MARKS = 8
 RANK_SHIFT = 57  # rank and hash together make a positive long
 LINKS = "array<struct<a: long, b: long>>"
 
@@ -76,35 +73,25 @@ def rarity(data: DataFrame) -> np.ndarray:
     return ranks
 
 
-def bit_map(prefix: np.ndarray) -> bytes:
+def bit_map(found: np.ndarray) -> bytes:
     """A bit for each cell that an odd number of shingles falls into. Two maps
-    differ in no more bits than their prefixes differ in shingles."""
-    cells = 1 << max(6, len(prefix).bit_length() + 2)
-    return np.packbits(np.bincount((prefix & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
+    differ in no more bits than their sets differ in shingles."""
+    cells = 1 << max(6, len(found).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
 
 
 def sketch(ranks: np.ndarray, percent: int, data: bytes) -> tuple:
-    """Set size, a digest of the whole set, the bundle, its prefix in order,
-    marks (the shingles that end each eighth of it) and map."""
+    """Set size, a digest of the whole set, its prefix and map."""
     found = shingles(data)
     if not len(found):
-        return 0, None, None, None, None, None
+        return 0, None, None, None
     rank = ranks[(found >> np.uint64(64 - RARITY_BITS)).astype(np.int64)].astype(np.uint64)
-    size = prefix_size(len(found), percent)
-    prefix = np.sort(rank << np.uint64(RANK_SHIFT) | found >> np.uint64(64 - RANK_SHIFT))[:size]
-    marks = prefix[np.maximum(np.arange(1, MARKS + 1) * size // MARKS - 1, 0)]
-    bundle = hashlib.blake2b(prefix.tobytes() + len(found).to_bytes(8, "little"), digest_size=8).digest()
-    return (len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-            int.from_bytes(bundle, "little", signed=True), prefix.view(np.int64), marks.tobytes(), bit_map(prefix))
+    prefix = np.sort(rank << np.uint64(RANK_SHIFT) | found >> np.uint64(64 - RANK_SHIFT))[:prefix_size(len(found), percent)]
+    return len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), prefix.view(np.int64), bit_map(found)
 
 
-def possible_links(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, maps: np.ndarray,
-                   percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever bundles can hold linked documents.
-
-    Up to the end of the prefix that ends first, two sets have no more in common
-    than their maps allow; after it, no more than either has left."""
-    prefixes = prefix_size(sizes, percent)
+def possible_links(ids: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever sets can be linked by what their maps allow."""
     open_, links, reached = np.arange(len(ids)), [], []
     while len(open_):
         if reached:
@@ -112,10 +99,7 @@ def possible_links(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, maps:
         else:
             at, open_ = int(open_[0]), open_[1:]
         differ = np.bitwise_count(maps[open_] ^ maps[at]).sum(axis=1, dtype=np.int64)
-        passed = np.count_nonzero(marks[open_] <= marks[at, -1], axis=1) * prefixes[open_] // MARKS
-        passed_at = np.searchsorted(marks[at], marks[open_, -1], "right") * prefixes[at] // MARKS
-        common = (prefixes[open_] + prefixes[at] - differ) // 2 + np.minimum(sizes[open_] - passed, sizes[at] - passed_at)
-        common = np.minimum(common, np.minimum(sizes[open_], sizes[at]))
+        common = np.minimum((sizes[open_] + sizes[at] - differ) // 2, np.minimum(sizes[open_], sizes[at]))
         linked = (100 + percent) * common >= percent * (sizes[open_] + sizes[at])
         if linked.any():
             links += [(int(ids[at]), int(ids[i])) for i in open_[linked]]
@@ -125,12 +109,11 @@ def possible_links(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray, maps:
 
 
 def links_in_lists(percent: int, lists: pa.Array) -> pa.Array:
-    """The possible links within each list of bundles. Linked documents have
+    """The possible links within each list of sets. Linked sets have
     maps of the same length, or one has twice the other's, which is folded."""
     out = []
     for members in lists:
-        ids, sizes = (members.values.field(name).to_numpy() for name in ("bundle", "set_size"))
-        marks = np.frombuffer(b"".join(members.values.field("marks").to_pylist()), np.uint64).reshape(-1, MARKS)
+        ids, sizes = (members.values.field(name).to_numpy() for name in ("node", "set_size"))
         maps, links = members.values.field("map").to_pylist(), []
         lengths = np.array([len(m) for m in maps])
         for length in np.unique(lengths):
@@ -138,26 +121,26 @@ def links_in_lists(percent: int, lists: pa.Array) -> pa.Array:
             bits = np.zeros((len(some), length), np.uint8)
             for row, i in zip(bits, some, strict=True):
                 row[:] = np.bitwise_xor.reduce(np.frombuffer(maps[i], np.uint8).reshape(-1, length))
-            links += possible_links(ids[some], sizes[some], marks[some], bits.view(np.uint64), percent)
+            links += possible_links(ids[some], sizes[some], bits.view(np.uint64), percent)
         out.append([{"a": a, "b": b} for a, b in links])
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def families(bundles: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of bundles that can hold linked documents."""
-    entries = bundles.select("bundle", F.explode("prefix").alias("shingle"))
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of sets that can be linked."""
+    entries = sets.select("node", F.explode("prefix").alias("shingle"))
 
-    # Of shingles that the same bundles share, one is enough. The least bundle and
-    # the sum of all bundles' marks tell lists apart, and those of one bundle.
-    lists = entries.groupBy("shingle").agg(F.min("bundle").alias("least"), F.bit_xor(F.xxhash64("bundle")).alias("marks"))
+    # Of shingles that the same sets share, one is enough. The least node and the
+    # sum of all nodes' marks tell lists apart, and those of one node.
+    lists = entries.groupBy("shingle").agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("marks"))
     chosen = stage(lists.where(F.col("marks") != F.xxhash64("least")).groupBy("least", "marks").agg(
         F.min("shingle").alias("shingle")).select("shingle"), "lists")
     shared, _ = split_by_ids(entries, "shingle", chosen)
-    members = stage(shared.join(chosen, "shingle").join(bundles.drop("prefix"), "bundle"), "list-members")
+    members = stage(shared.join(chosen, "shingle").join(sets.select("node", "set_size", "map"), "node"), "list-members")
     blocks = members.groupBy("shingle").agg(F.ceil(F.sum(F.octet_length("map")) / BLOCK_BYTES).cast("int").alias("blocks"))
-    compared = members.join(blocks, "shingle").withColumn("block", F.pmod(F.hash("bundle"), "blocks")).select(
-        "shingle", "bundle", "set_size", "marks", "map", F.inline(block_pairs(F.col("blocks"), F.col("block")))).groupBy(
-        "shingle", "low", "high").agg(F.collect_list(F.struct("bundle", "set_size", "marks", "map")).alias("members"))
+    compared = members.join(blocks, "shingle").withColumn("block", F.pmod(F.hash("node"), "blocks")).select(
+        "shingle", "node", "set_size", "map", F.inline(block_pairs(F.col("blocks"), F.col("block")))).groupBy(
+        "shingle", "low", "high").agg(F.collect_list(F.struct("node", "set_size", "map")).alias("members"))
 
     def found(lists: pa.Array) -> pa.Array:
         return links_in_lists(percent, lists)
@@ -175,18 +158,13 @@ def alike_documents(docs: DataFrame, percent: int = MIN_PERCENT, key: str = "doc
     data = keyed_texts(docs, key, text)
     ranks = docs.sparkSession.sparkContext.broadcast(rarity(data))
     made = per_text(lambda: lambda text: sketch(ranks.value, percent, text), [
-        ("set_size", "long"), ("set_id", "binary"), ("bundle", "long"), ("prefix", "array<long>"),
-        ("marks", "binary"), ("map", "binary")], as_bytes=True)
+        ("set_size", "long"), ("set_id", "binary"), ("prefix", "array<long>"), ("map", "binary")], as_bytes=True)
     sketches = stage(with_fields(data, made(F.col("data")), ["doc", "mark"]), "sketches")
-    known = sketches.where("set_size > 0 AND doc IS NOT NULL")
-    sets = stage(known.groupBy("set_id").agg(F.min(F.struct(
-        "doc", F.col("mark").alias("node"), "set_size", "bundle")).alias("least")).select("set_id", "least.*"), "sets")
-    bundles = stage(known.groupBy("bundle").agg(F.first(F.struct("set_size", "prefix", "marks", "map")).alias("own")).select(
-        "bundle", "own.*"), "bundles")
-    family = families(bundles, percent).withColumnRenamed("node", "bundle")
-    nodes = stage(sets.join(family, "bundle", "left").select(
-        "node", "doc", "set_size", F.coalesce("component", "bundle").alias("component")), "families")
-    several = nodes.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
-    links = links_within(data, stage(nodes.join(several, "component"), "expanded"), percent)
+    sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
+        "doc", F.col("mark").alias("node"), "set_size", "prefix", "map")).alias("least")).select("set_id", "least.*"), "sets")
+    family = families(sets, percent)
+    heads = family.select(F.col("component").alias("node"), "component").distinct()
+    nodes = stage(sets.select("node", "doc", "set_size").join(family.union(heads), "node"), "families")
+    links = links_within(data, nodes, percent)
     return with_first(sketches, sets, links).select(
         F.col("doc").alias(key), F.col("set_size").alias("n_shingles"), F.coalesce("first.doc", "doc").alias("component_id"))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 from tests.llm.samples import SCHEMA, odd_rows, prose
 
 from shelfline.llm import near_dedup, ngram_join, sharding, substring_dedup
@@ -102,6 +103,24 @@ def test_ngram_join_finds_every_link(spark, monkeypatch):
     assert ngram_join.alike_documents(docs.limit(0)).count() == 0
 
 
+def test_ngram_join_reads_only_texts_that_can_be_linked(spark, monkeypatch):
+    # Each two texts have four or five of their six passages in common, which is too few for a link.
+    passages = [" ".join(f"p{p}w{i}" for i in range(60)) for p in range(8)]
+    texts = [" ".join(some) for some in combinations(passages, 6)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    read = []
+
+    def links_within(data, nodes, percent):
+        read.extend(r.doc for r in nodes.groupBy("component").agg(F.collect_list("doc").alias("docs")).where(
+            "size(docs) > 1").select(F.explode("docs").alias("doc")).collect())
+        return near_dedup.links_within(data, nodes, percent)
+
+    monkeypatch.setattr(ngram_join, "links_within", links_within)
+    found = {r.doc_id: r.component_id for r in ngram_join.alike_documents(docs).collect()}
+    assert found == {i: i for i in range(28)} | {28: 0}
+    assert sorted(read) == [0, 28]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
