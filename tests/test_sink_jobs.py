@@ -112,6 +112,26 @@ def test_an_upsert_that_stops_before_its_end_loses_nothing(spark, tmp_path, monk
         store.commits.add(spark, 1, {})
 
 
+def test_small_upserts_leave_the_buckets_alone(spark, tmp_path, monkeypatch):
+    from shelfline.operators import merge
+
+    listing = {i: (f"700000{i:02}", None, "Store Only", "bowl", "4.0", "1", "2024-01-01-00", "no") for i in range(20)}
+    store = merge.ListingStore(str(tmp_path / "store"), buckets=2)
+    store.create(spark.createDataFrame(list(listing.values()), FEED_SCHEMA))
+    written = []
+    for i in range(5):  # each with four keys, of which one is new
+        changed = {k: (f"700000{k:02}", *listing[0][1:4], "5.0", "1", f"2024-01-0{i + 2}-00", "no") for k in (i, i + 1, i + 9, i + 20)}
+        listing |= changed
+        store.upsert(spark, spark.createDataFrame(list(changed.values()), FEED_SCHEMA))
+        assert rows_of(store.read(spark)) == Counter(listing.values())
+        written.append(len(list((tmp_path / "store" / "data").iterdir())))
+    assert written == [1, 1, 1, 1, 2]
+    monkeypatch.setattr(merge, "MOST_CHANGES", 1)
+    store.upsert(spark, spark.createDataFrame([listing[3]], FEED_SCHEMA))
+    assert len(list((tmp_path / "store" / "data").iterdir())) == 3
+    assert rows_of(store.read(spark)) == Counter(listing.values())
+
+
 def test_a_bucket_is_merged_by_several_tasks(spark, tmp_path):
     import re
 
