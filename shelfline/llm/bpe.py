@@ -44,12 +44,12 @@ def default_tokenizer() -> str:
 PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
-def splits_plainly(parts: Tokenizer) -> bool:
+def splits_plainly(parts: Tokenizer, marks: str = ".,") -> bool:
     """Whether the tokenizer lowers A-Z, keeps letters together and cuts off
-    a mark after them. Plain words then need no further look at its rules."""
+    any of ``marks`` after them. Plain words then need no further look at its rules."""
     letters = string.ascii_lowercase
     return all([piece for piece, _ in parts.pre_tokenizer.pre_tokenize_str(
-        parts.normalizer.normalize_str(letters.upper() + letters + mark))] == [letters * 2, mark] for mark in ".,")
+        parts.normalizer.normalize_str(letters.upper() + letters + mark))] == [letters * 2, mark] for mark in marks)
 
 
 class Remembered(dict):

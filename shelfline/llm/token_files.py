@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm import perfect_hash
-from shelfline.llm.bpe import PLAIN_WORD, default_tokenizer, splits_plainly
+from shelfline.llm.bpe import default_tokenizer, splits_plainly
 from shelfline.llm.common import stage
 from shelfline.session import run_folder
 
@@ -42,6 +43,8 @@ FOOTER = struct.Struct("<4sHHIQ")  # mark, bytes of an id, unused, shard number,
 MARK = b"ids1"
 TEXT_SLICE = 1 << 20
 REMEMBERED_WORDS = 700_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which can begin an ending such as 's
+MARKED_WORD = re.compile(f"([A-Za-z]*)([{re.escape(MARKS)}]*)".encode())
 
 
 class WordEncoder:
@@ -55,10 +58,15 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.plain = splits_plainly(self.tokenizer)
+        added = (t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.plain = splits_plainly(self.tokenizer, MARKS) and not any(map(MARKED_WORD.fullmatch, added))
+        self.kind = {2: "H", 4: "I"}[self.width]
         self.words: dict[bytes, bytes] = {b"": b""}
         self.older: dict[bytes, bytes] = {}
 
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.kind, ids).tobytes()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width`` bytes."""
         split = [t.split() for t in texts]
@@ -67,15 +75,17 @@ class WordEncoder:
         new = set().union(*split).difference(self.words)
         known = {w for w in new if w in self.older}
         self.words.update((w, self.older[w]) for w in known)
-        # A plain word has the ids of its letters in lower case, then of the mark.
         new -= known
-        plain = {w: (m[1].lower(), m[2]) for w in new if (m := PLAIN_WORD.fullmatch(w))} if self.plain else {}
-        parts = new.difference(plain).union(*plain.values()).difference(self.words) if plain else new
-        parts = list(parts)
+        # Letters with marks after them have the ids of the letters in lower case, then of the marks.
+        # Letters are one piece, so the tokenizer's model takes them as they are.
+        marked = {w: (m[1].lower(), m[2]) for w in new if (m := MARKED_WORD.fullmatch(w))} if self.plain else {}
+        model = self.tokenizer.model
+        letters = {part for part, _ in marked.values()}.difference(self.words)
+        self.words.update((w, self.packed([t.id for t in model.tokenize(w.decode())])) for w in letters)
+        parts = list(new.difference(marked).union(marks for _, marks in marked.values()).difference(self.words))
         made = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in parts], add_special_tokens=False)
-        kind = {2: "H", 4: "I"}[self.width]
-        self.words.update((w, array(kind, e.ids).tobytes()) for w, e in zip(parts, made, strict=True))
-        self.words.update((w, self.words[letters] + self.words[mark]) for w, (letters, mark) in plain.items())
+        self.words.update((w, self.packed(e.ids)) for w, e in zip(parts, made, strict=True))
+        self.words.update((w, self.words[part] + self.words[marks]) for w, (part, marks) in marked.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 

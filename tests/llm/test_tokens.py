@@ -29,6 +29,25 @@ def test_encoding_and_decoding_match_the_library(library):
         assert pairs.decode(np.array(ids, "<u4")) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_with_marks_need_their_letters_encoded_once(library):
+    with open(bpe.default_tokenizer()) as f:
+        encoder = token_files.WordEncoder(f.read())
+    own, asked = encoder.tokenizer, []
+
+    class Watched:
+        model = own.model
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    texts = ["Retail&&& retail*** RETAIL!! (retail) it's retail'", *TEXTS, f"a{token_files.MARKS} Ab'{token_files.MARKS}"]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(t for t in asked if "retail" in t.lower()) == ["(retail)", "retail'"]
+
+
 def test_digests_and_ids_of_odd_rows(spark, library):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     found = bpe.token_digests(docs).collect()
