@@ -126,13 +126,29 @@ def links_in_lists(percent: int, lists: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
+def distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One row for each set, that of the least key: ``set_id``, ``doc``, ``node``,
+    ``set_size``, ``prefix`` and ``map``.
+
+    Only documents whose set recurs are brought together. The others stay where
+    they are, as prefixes and maps are most of what there is to move."""
+    columns = ["doc", "node", "set_size", "prefix", "map"]
+    known = sketches.where("set_size > 0 AND doc IS NOT NULL").withColumnRenamed("mark", "node").withColumn(
+        "set_key", F.xxhash64("set_id"))
+    recurring = known.groupBy("set_key").agg(F.count("*").alias("n")).where("n > 1").select("set_key")
+    copies, single = split_by_ids(known, "set_key", recurring)
+    least = copies.groupBy("set_id").agg(F.min(F.struct(*columns)).alias("least")).select("set_id", "least.*")
+    return single.select("set_id", *columns).union(stage(least, "recurring-sets"))
+
+
 def families(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of sets that can be linked."""
     entries = sets.select("node", F.explode("prefix").alias("shingle"))
 
     # Of shingles that the same sets share, one is enough. The least node and the
     # sum of all nodes' marks tell lists apart, and those of one node.
-    lists = entries.groupBy("shingle").agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("marks"))
+    # Few shingles recur, so entries move as they are, without the longer sums of their own.
+    lists = entries.repartition("shingle").groupBy("shingle").agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("marks"))
     chosen = stage(lists.where(F.col("marks") != F.xxhash64("least")).groupBy("least", "marks").agg(
         F.min("shingle").alias("shingle")).select("shingle"), "lists")
     shared, _ = split_by_ids(entries, "shingle", chosen)
@@ -160,8 +176,7 @@ def alike_documents(docs: DataFrame, percent: int = MIN_PERCENT, key: str = "doc
     made = per_text(lambda: lambda text: sketch(ranks.value, percent, text), [
         ("set_size", "long"), ("set_id", "binary"), ("prefix", "array<long>"), ("map", "binary")], as_bytes=True)
     sketches = stage(with_fields(data, made(F.col("data")), ["doc", "mark"]), "sketches")
-    sets = stage(sketches.where("set_size > 0 AND doc IS NOT NULL").groupBy("set_id").agg(F.min(F.struct(
-        "doc", F.col("mark").alias("node"), "set_size", "prefix", "map")).alias("least")).select("set_id", "least.*"), "sets")
+    sets = distinct_sets(sketches)
     family = families(sets, percent)
     heads = family.select(F.col("component").alias("node"), "component").distinct()
     nodes = stage(sets.select("node", "doc", "set_size").join(family.union(heads), "node"), "families")

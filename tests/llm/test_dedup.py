@@ -103,6 +103,23 @@ def test_ngram_join_finds_every_link(spark, monkeypatch):
     assert ngram_join.alike_documents(docs.limit(0)).count() == 0
 
 
+def test_ngram_join_brings_only_recurring_sets_together(spark, monkeypatch):
+    copied = " ".join(prose(40, 30))
+    docs = spark.createDataFrame([*((i, " ".join(prose(i, 30))) for i in range(20)), (30, copied), (31, copied.replace(" ", "  ")), (32, copied)],
+                                 "doc_id long, text string")
+    staged, stage = {}, ngram_join.stage
+
+    def watched(df, name):
+        staged[name] = stage(df, name)
+        return staged[name]
+
+    monkeypatch.setattr(ngram_join, "stage", watched)
+    found = {r.doc_id: r.component_id for r in ngram_join.alike_documents(docs).collect()}
+    assert found == {i: i for i in range(20)} | {30: 30, 31: 30, 32: 30}
+    # Prefixes are written for every document once, then again for sets that recur.
+    assert sorted(df.count() for df in staged.values() if "prefix" in df.columns) == [1, 23]
+
+
 def test_ngram_join_reads_only_texts_that_can_be_linked(spark, monkeypatch):
     # Each two texts have four or five of their six passages in common, which is too few for a link.
     passages = [" ".join(f"p{p}w{i}" for i in range(60)) for p in range(8)]
