@@ -8,7 +8,8 @@ string and joins them.
 
 The file's own normaliser and splitter decide what a word is. Texts are cut at
 ASCII white space first, which is never part of a word, so words seen before
-come from a bounded memory.
+come from a bounded memory. What the file makes of each Latin letter is asked
+once, so words of such letters with marks after them are cut without it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import string
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +32,8 @@ from tokenizers import Tokenizer
 
 from shelfline.llm.common import per_text, with_fields
 
-REMEMBERED_BYTES = 24 << 20  # for each of two generations
+REMEMBERED_BYTES = 40 << 20  # of words, for each of two generations
+REMEMBERED_PIECES = 8 << 20  # of parts of other words
 ENTRY_BYTES = 190  # what a remembered word takes besides its own and its ids' bytes
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -40,11 +43,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-# Letters, perhaps with a mark after them.
-PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which can begin an ending such as 's
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"  # without the one letter that becomes two in lower case
+PLAIN_WORD = re.compile(f"([{LATIN}]*)([{re.escape(MARKS)}]*)")
 
 
-def splits_plainly(parts: Tokenizer, marks: str = ".,") -> bool:
+def splits_plainly(parts: Tokenizer, marks: str) -> bool:
     """Whether the tokenizer lowers A-Z, keeps letters together and cuts off
     any of ``marks`` after them. Plain words then need no further look at its rules."""
     letters = string.ascii_lowercase
@@ -52,13 +56,25 @@ def splits_plainly(parts: Tokenizer, marks: str = ".,") -> bool:
         parts.normalizer.normalize_str(letters.upper() + letters + mark))] == [letters * 2, mark] for mark in marks)
 
 
+def written_letters(parts: Tokenizer) -> dict[int, str]:
+    """How the tokenizer writes each small Latin letter. Empty if it does not
+    lower the others, or writes letters that stand together in another way."""
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in parts.pre_tokenizer.pre_tokenize_str(parts.normalizer.normalize_str(text))]
+
+    letters = re.findall(f"[{LATIN}]", "".join(map(chr, range(0x180))))
+    written = {ord(c): "".join(pieces(c)) for c in letters if c == c.lower()}
+    together = "".join(letters)
+    return written if pieces(together) == [together.lower().translate(written)] else {}
+
+
 class Remembered(dict):
     """A dictionary that works missing values out and keeps the recent ones.
 
     At ``limit`` bytes it becomes the older generation and starts afresh;
     entries still in use move over, the others go with the next change."""
 
-    def __init__(self, make, limit: int = REMEMBERED_BYTES):
+    def __init__(self, make, limit: int):
         super().__init__()
         self.make, self.limit, self.older, self.held = make, limit, {}, 0
 
@@ -80,10 +96,11 @@ class BytePairs:
     def __init__(self, source: str):
         model = json.loads(source)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
-        self.pairs = [tuple(pair) for pair in pairs]
-        self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
         self.ids: dict[str, int] = model["model"]["vocab"]
         self.suffix = model["model"].get("end_of_word_suffix") or ""
+        pairs = [tuple(pair) for pair in pairs]
+        self.ranks = {(self.ids[left], self.ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [self.ids[left + right] for left, right in pairs]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         strings = self.ids | self.special
@@ -91,43 +108,49 @@ class BytePairs:
         for token, i in strings.items():
             self.strings[i] = token
         self.parts = Tokenizer.from_str(source)
-        self.plain = splits_plainly(self.parts)
-        self.pieces = Remembered(self.merge)
-        self.words = Remembered(self.word)
+        self.letters = written_letters(self.parts)
+        self.plain = (bool(self.letters) and splits_plainly(self.parts, MARKS)
+                      and not any(map(PLAIN_WORD.fullmatch, self.special)))
+        self.pieces = Remembered(self.merge, REMEMBERED_PIECES)
+        self.words = Remembered(self.word, REMEMBERED_BYTES)
 
     def merge(self, piece: str) -> bytes:
         """The ids of one piece, as little-endian 32-bit integers."""
-        symbols: list[str | None] = [*piece[:-1], piece[-1] + self.suffix]
-        rank_of, pairs, size = self.ranks.get, self.pairs, len(symbols)
+        symbols = [*map(self.ids.get, piece[:-1]), self.ids.get(piece[-1] + self.suffix)]
+        rank_of, size = self.ranks.get, len(symbols)
+        ranks = [*map(rank_of, pairwise(symbols)), None]  # of each symbol with the one after it
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         # An entry is rank * size + place: the lowest rank comes first, then the leftmost place.
-        heap = [rank * size + i for i, rank in enumerate(map(rank_of, zip(symbols, symbols[1:], strict=False)))
-                if rank is not None]
+        heap = [rank * size + i for i, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
         while heap:
             rank, i = divmod(heappop(heap), size)
-            left, right = pairs[rank]
-            j = after[i]
-            if symbols[i] != left or j == size or symbols[j] != right:
+            if ranks[i] != rank:
                 continue  # one of the two has been merged since
-            merged = symbols[i] = left + right
-            symbols[j] = None
+            merged = symbols[i] = self.merged[rank]
+            j = after[i]
+            symbols[j] = ranks[j] = ranks[i] = None
             k = after[i] = after[j]
             if k < size:
                 before[k] = i
                 if (rank := rank_of((merged, symbols[k]))) is not None:
+                    ranks[i] = rank
                     heappush(heap, rank * size + i)
             h = before[i]
-            if h >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
-                heappush(heap, rank * size + h)
-        return array("I", [self.ids[s] for s in symbols if s in self.ids]).tobytes()
+            if h >= 0:
+                ranks[h] = rank = rank_of((symbols[h], merged))
+                if rank is not None:
+                    heappush(heap, rank * size + h)
+        return array("I", [s for s in symbols if s is not None]).tobytes()
 
     def word(self, word: bytes) -> bytes:
         """The ids of a run without ASCII white space."""
-        if self.plain and (m := PLAIN_WORD.fullmatch(word)):
-            letters = self.pieces[m[1].lower().decode()]
-            return letters + self.pieces[m[2].decode()] if m[2] else letters
         text, out = word.decode("utf-8", "replace"), []
+        if self.plain and (m := PLAIN_WORD.fullmatch(text)) and m[1]:
+            letters, marks = m[1].lower(), m[2]
+            if letters == text:
+                return self.merge(letters.translate(self.letters))
+            return self.words[letters.encode()] + (self.words[marks.encode()] if marks else b"")
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm import perfect_hash
-from shelfline.llm.bpe import default_tokenizer, splits_plainly
+from shelfline.llm.bpe import MARKS, default_tokenizer, splits_plainly
 from shelfline.llm.common import stage
 from shelfline.session import run_folder
 
@@ -43,7 +43,6 @@ FOOTER = struct.Struct("<4sHHIQ")  # mark, bytes of an id, unused, shard number,
 MARK = b"ids1"
 TEXT_SLICE = 1 << 20
 REMEMBERED_WORDS = 700_000
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which can begin an ending such as 's
 MARKED_WORD = re.compile(f"([A-Za-z]*)([{re.escape(MARKS)}]*)".encode())
 
 

@@ -29,6 +29,28 @@ def test_encoding_and_decoding_match_the_library(library):
         assert pairs.decode(np.array(ids, "<u4")) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_only_words_other_than_latin_letters_and_marks_need_the_tokenizers_rules(library):
+    with open(bpe.default_tokenizer()) as f:
+        pairs = bpe.BytePairs(f.read())
+    rules, asked = pairs.parts, []
+
+    class Watched:
+        pre_tokenizer = rules.pre_tokenizer
+
+        class normalizer:
+            @staticmethod
+            def normalize_str(text):
+                asked.append(text)
+                return rules.normalizer.normalize_str(text)
+
+    pairs.parts = Watched
+    letters = [chr(c) for c in range(0x180) if chr(c).isalpha() and chr(c) not in "ªµºİ"]
+    text = " ".join(["Größe&&& größe*** NAÏVE!! L'été, Čaj. Ελλάς", *letters, *(f"a{c}{c}É.{c.upper()}" for c in "éß"),
+                     *(f"É{c}a{c}" for c in letters), f"ÿ{bpe.MARKS}"])
+    assert pairs.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked == ["&&&", "***", "!!", "L'été,", ".", "Ελλάς", "aééÉ.É", "aßßÉ.SS", bpe.MARKS]
+
+
 def test_words_with_marks_need_their_letters_encoded_once(library):
     with open(bpe.default_tokenizer()) as f:
         encoder = token_files.WordEncoder(f.read())
