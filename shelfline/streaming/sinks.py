@@ -55,12 +55,20 @@ def batch_partitions_writer(
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CHANGES_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def prefer_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on local disk rather than on the
     executors' heap, unless the session already names a state store. Per-key
     state (one entry per listing or per distinct message) grows with the
-    data, so it must not be bounded by executor memory."""
+    data, so it must not be bounded by executor memory.
+
+    A micro-batch then saves what it changed in the state, and Spark saves
+    whole stores now and then in the background, unless the session says
+    otherwise. Saving every store after every batch can take longer than the
+    batch's own work."""
     if spark.conf.get(STATE_STORE_CONF, None) is None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    if spark.conf.get(STATE_CHANGES_CONF, None) is None:
+        spark.conf.set(STATE_CHANGES_CONF, "true")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.plans import feed_sql, stream_jobs, stream_sql
 from shelfline.schema import FEED_COLUMNS, MESSAGE_SCHEMA
 from shelfline.sources.messages import json_messages
-from shelfline.sources.topic import append_records, file_topic, read_topic_stream
+from shelfline.sources.topic import append_records, file_topic, publish, read_topic_stream
 from shelfline.streaming import jobs
 from shelfline.streaming.sinks import await_finished
 from tests import brute
@@ -130,6 +130,18 @@ def test_latest_listing_state_survives_restart_and_late_rows(spark, tmp_path):
     assert not any("batch_id=0/" in f or "batch_id=1/" in f for f in listing.inputFiles())
 
 
+def test_a_batch_saves_its_changes_and_not_whole_state_stores(spark, tmp_path):
+    topic = file_topic("t", str(tmp_path / "topic"))
+    root, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+    for price in "12":
+        row = ("00000001", "s", "Store Only", "d", price, "1", f"2024-01-0{price}", "1")
+        publish(json_messages(spark.createDataFrame([row], FEED_COLUMNS)), topic)
+        await_finished(jobs.maintain_latest_listing(stream_jobs.decoded_stream(spark, topic), root, cp))
+    assert [r.retail_price for r in jobs.read_latest_listing(spark, root).collect()] == ["2"]
+    saved = {p.suffix for p in (tmp_path / "cp" / "state").rglob("[0-9]*.*")}
+    assert ".changelog" in saved and ".zip" not in saved
+
+
 def test_snapshots_while_the_stream_runs(spark, tmp_path):
     topic = file_topic("retail_feed_json", str(tmp_path / "topic"), records_per_file=1)
     rows = [_feed_row(f"1000000{i % 3}", "1", f"2024-01-{i * 7 % 9 + 10}-01", f"{i + 1}.00") for i in range(8)]
