listing_store_upsert_stream: parse each message body once

Symptom: The stream spent 888 CPU seconds per GB of input, much of it before rows were spread over the tasks.
Evidence: The filter for valid rows was moved before the decoding and the repartition, where its condition held over a hundred copies of the JSON parser; the fields were then parsed again.
Fix: The parsed object is exploded from the list that the parser returns, so a filter on its fields tests rows that are already parsed. All jobs that decode JSON messages get this.
Effect: at 1 GB of input CPU 1325 -> 1004 s, shuffle 1.52 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4619 -> 2975 s, shuffle 9.12 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 90 -> 93 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1654 -> 981 s, shuffle 1.52 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -77,8 +77,9 @@ def with_json_fields(
     """Columns ``keep`` plus one text column per top-level JSON field of
     the text column ``value``.
 
-    The body is parsed once, in its own projection (Catalyst does not
-    inline an expensive expression used several times). A number field
+    The body is parsed once: its object is exploded from the parsed list, so a
+    filter on the fields tests the rows that come out instead of parsing the
+    body again for each test. A number field
     comes back from the parser in canonical form (``10000000000.0`` as
     ``1.0E10``), so when the body holds an unquoted number the literal is
     taken from the source text instead. Absent fields, JSON nulls and
@@ -93,9 +94,10 @@ def with_json_fields(
         strict_json(body, schema).alias("__json"),
         has_number.alias("__has_number"),
     )
-    return staged.select(
+    objects = staged.select(*keep, "__flat", "__has_number", F.explode_outer(F.array(only_item("__json"))).alias("__object"))
+    return objects.select(
         *keep,
-        *[restore_number_literal(F.col("__flat"), only_item("__json")[f], f, F.col("__has_number")).alias(f)
+        *[restore_number_literal(F.col("__flat"), F.col("__object")[f], f, F.col("__has_number")).alias(f)
           for f in fields],
     )
 
