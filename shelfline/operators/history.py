listing_history: send each row to its day once

Symptom: Over a feed table of 0.04 GB the job wrote 716 MB of shuffle files and read 839 MB.
Evidence: Rows were already dealt out by listing and day for the first window, but a null-safe join on three columns made Spark deal them out again, and the window after the join once more.
Fix: Listing and day are one struct column that windows and join share, and version numbers come from the first windows, so the join needs no window after it. Windows still hold no more than one day of a listing.
Effect: at 1 GB of input CPU 1013 -> 971 s, shuffle 7.22 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3607 -> 3889 s, shuffle 42.91 -> 24.53 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1024 -> 833 s, shuffle 7.00 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -26,39 +26,40 @@ def listing_versions(valid: DataFrame) -> DataFrame:
     ``update_date`` the version's and ``replaced_date`` that of the next version,
     NULL for the last. Of rows with the same date only the greatest by the other
     columns counts. NULL is the lowest date."""
+    # A listing's day is one column, a struct and so never NULL: windows and join then
+    # share one dealing out of the rows.
     rows = valid.select(*KEY_COLUMNS, "create_date", F.struct(*_OTHERS).alias("__row")).groupBy(
-        *KEY_COLUMNS, "create_date").agg(F.max("__row").alias("__row")).withColumn("__day", F.substring("create_date", 1, 10))
-    date = F.col("create_date").asc_nulls_first()
-    day = Window.partitionBy(*KEY_COLUMNS, "__day").orderBy(date)
-    # Within a day only its first row can't tell whether it starts a version.
-    rows = rows.withColumns({"__first": F.row_number().over(day) == 1,
-                             "__new": ~F.col("__row").eqNullSafe(F.lag("__row").over(day))})
+        *KEY_COLUMNS, "create_date").agg(F.max("__row").alias("__row")).select(
+        F.struct(*KEY_COLUMNS, F.substring("create_date", 1, 10).alias("__date")).alias("__day"), "create_date", "__row")
+    day = Window.partitionBy("__day").orderBy(F.col("create_date").asc_nulls_first())
+    # Rows like the one before them go. Of those left, only a day's first can't tell whether it starts a version.
+    rows = rows.withColumn("__same", F.col("__row").eqNullSafe(F.lag("__row").over(day))).where(~F.col("__same")).select(
+        "__day", "create_date", "__row", F.row_number().over(day).alias("__no"),
+        F.lead(F.struct("create_date")).over(day).alias("__until"))
 
     dated = F.struct("create_date", "__row")
-    inner = F.when(F.col("__new") & ~F.col("__first"), F.struct("create_date"))
-    days = rows.groupBy(*KEY_COLUMNS, "__day").agg(
-        F.min(dated).alias("__from"), F.max(dated).alias("__to"), F.count(inner).alias("__inner"), F.min(inner).alias("__next"))
-    of_listing = Window.partitionBy(*KEY_COLUMNS).orderBy(F.col("__day").asc_nulls_first())
-    starts = F.lag(F.lit(True), 1, False).over(of_listing) & F.col("__from.__row").eqNullSafe(F.lag("__to.__row").over(of_listing))
-    days = days.withColumn("__starts", ~starts)
-    first_start = F.when(F.col("__starts"), F.struct("__from.create_date")).otherwise(F.col("__next"))
+    days = rows.groupBy("__day").agg(
+        F.min(dated).alias("__from"), F.max(dated).alias("__to"), F.max("__no").alias("__rows"), F.min("__until").alias("__next"))
+    of_listing = Window.partitionBy(*KEY_COLUMNS).orderBy(F.col("__date").asc_nulls_first())
+    goes_on = F.lag(F.lit(True), 1, False).over(of_listing) & F.col("__from.__row").eqNullSafe(F.lag("__to.__row").over(of_listing))
+    days = days.select("__day.*", "__from", "__to", "__rows", "__next").withColumn("__starts", (~goes_on).cast("int"))
+    first_start = F.when(F.col("__starts") == 1, F.struct("__from.create_date")).otherwise(F.col("__next"))
     before = of_listing.rowsBetween(Window.unboundedPreceding, -1)
     after = of_listing.rowsBetween(1, Window.unboundedFollowing)
     days = days.select(
-        *KEY_COLUMNS, "__day", "__starts",
+        F.struct(*KEY_COLUMNS, "__date").alias("__day"), "__starts",
         F.first("__from.create_date").over(of_listing).alias("__created"),
-        F.coalesce(F.sum(F.col("__inner") + F.col("__starts").cast("int")).over(before), F.lit(0)).alias("__versions"),
+        F.coalesce(F.sum(F.col("__rows") - 1 + F.col("__starts")).over(before), F.lit(0)).alias("__versions"),
         F.first(first_start, ignorenulls=True).over(after).alias("__later"))
 
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"d.{c}")) for c in (*KEY_COLUMNS, "__day")]
-    started = rows.alias("r").join(days.alias("d"), same).select("r.*", "__starts", "__created", "__versions", "__later").where(
-        F.when(F.col("__first"), F.col("__starts")).otherwise(F.col("__new")))
+    started = rows.join(days, "__day").where((F.col("__no") > 1) | (F.col("__starts") == 1))
     return started.select(
-        *KEY_COLUMNS, (F.col("__versions") + F.row_number().over(day)).cast("int").alias("version"),
+        *(f"__day.{k}" for k in KEY_COLUMNS),
+        (F.col("__versions") + F.col("__no") - 1 + F.col("__starts")).cast("int").alias("version"),
         *(F.col("__created").alias(c) if c == "create_date" else F.col(f"__row.{c}").alias(c)
           for c in FEED_COLUMNS if c not in KEY_COLUMNS),
         F.col("create_date").alias("update_date"),
-        F.coalesce(F.lead(F.struct("create_date")).over(day), "__later")["create_date"].alias("replaced_date"))
+        F.coalesce("__until", "__later")["create_date"].alias("replaced_date"))
 
 
 def daily_stock(valid: DataFrame) -> DataFrame:

@@ -90,6 +90,13 @@ def test_history_of_a_busy_listing(spark):
     assert listing_versions(feed.limit(0)).count() == daily_stock(feed.limit(0)).count() == 0
 
 
+def test_history_deals_out_rows_once_for_windows_and_join(spark):
+    # Each branch: rows by date, then by day; the days go to their listing and back.
+    plan = listing_versions(spark.createDataFrame(busy_listing(), FEED_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("Exchange hashpartitioning") == 2 + 4
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_consolidated_listing(spark, name):
     folder = data_dir(name)
