@@ -228,23 +228,23 @@ def usual_prices(prices: DataFrame, key: str = "product_id", price: str = "price
     """The exact median ``usual_price`` of the doubles in ``price`` per ``key``,
     the mean of the middle two if their number is even.
 
-    Prices are counted in narrow bands first. Only the bands that hold the middle
-    are then ordered by price, so no task sorts all prices of a product."""
+    Prices are counted and ordered within narrow bands, then the bands of a product
+    are put in order, so no task sorts all prices of a product."""
     p = F.col(price)
-    level = F.floor(F.log(F.abs(p)) * 64)  # each band is about 1.6 % wide
-    band = F.when(p > 0, F.struct(F.lit(1).alias("sign"), level.alias("level"))).when(
-        p < 0, F.struct(F.lit(-1).alias("sign"), (-level).alias("level"))).otherwise(
-        F.struct(F.lit(0).alias("sign"), F.lit(0).cast("long").alias("level")))
+    # Bands are about 1.6 % wide and numbered in the order of their prices, 0 for a price of 0 or none.
+    level = F.floor(F.log(F.abs(p)) * 64 + 100_000)  # above 0 for every double
+    band = F.coalesce(F.when(p < 0, -level).otherwise(level), F.lit(0))
     counts = prices.select(key, p.alias("price"), band.alias("band")).groupBy(key, "band", "price").agg(F.count("*").alias("n"))
+    # The places of a band's prices give its sum too, so counts are dealt out by band once.
+    ranked = counts.withColumn("place", F.sum("n").over(Window.partitionBy(key, "band").orderBy("price")))
     of_key = Window.partitionBy(key)
     upto = F.sum("n").over(of_key.orderBy("band"))
-    middle = (counts.groupBy(key, "band").agg(F.sum("n").alias("n"))
+    middle = (ranked.groupBy(key, "band").agg(F.max("place").alias("n"))
               .select(key, "band", "n", upto.alias("upto"), F.sum("n").over(of_key).alias("total"))
               .select(key, "band", (F.col("upto") - F.col("n")).alias("before"), "upto",
                       F.expr("(total + 1) div 2").alias("low"), F.expr("total div 2 + 1").alias("high"))
               .where("upto >= low and before < high"))
-    ranked = counts.join(middle, [key, "band"]).withColumn(
-        "last", F.col("before") + F.sum("n").over(Window.partitionBy(key, "band").orderBy("price")))
+    ranked = ranked.join(middle, [key, "band"]).withColumn("last", F.col("before") + F.col("place"))
     # Each middle place falls to one price; halves are added, as a sum could overflow.
     halves = [F.max(F.when(F.col(rank).between(F.col("last") - F.col("n") + 1, F.col("last")), F.col("price"))) / 2
               for rank in ("low", "high")]

@@ -155,6 +155,20 @@ def test_usual_price_with_hot_products_and_odd_prices(spark):
     assert price_outliers(spark.createDataFrame([], ", ".join(f"{c} string" for c in FEED_COLUMNS))).count() == 0
 
 
+def test_usual_price_leaves_out_missing_products_and_keeps_missing_prices(spark):
+    rows = [(None, 1.0), ("a", None), ("a", 2.0), ("b", None), ("b", 3.0), ("b", 4.0), ("c", 5.0), ("c", 5.0)]
+    got = usual_prices(spark.createDataFrame(rows, "product_id string, price double")).collect()
+    assert {tuple(r) for r in got} == {("a", None), ("b", 3.0), ("c", 5.0)}
+
+
+def test_usual_price_sends_counts_to_their_band_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # shows which exchanges are shared
+    plan = usual_prices(session.createDataFrame([("a", 2.0)], "product_id string, price double"))._jdf.queryExecution().executedPlan()
+    exchanges = [line for line in plan.toString().splitlines() if "- Exchange hashpartitioning" in line]
+    assert len(exchanges) == 5  # by price, by band, by product, the middle bands back, and the result
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 @pytest.mark.parametrize("max_lines", [37, 100_000])
 def test_compaction_keeps_every_line_in_few_files(spark, name, max_lines):
